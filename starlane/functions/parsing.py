@@ -10,6 +10,11 @@ quality reports and the loader agree on every value.
   commas are null unless the comma is declared as the separator.
 * date: text starting with ``yyyy-M-d`` (one or two digits for month and
   day) that names a real Gregorian day; anything after it is ignored.
+
+Each rule is written once as Spark SQL expression text (``*_sql``) over a
+column name, so a projection of a hundred typed columns is sent to Spark in
+a single call and compiled by Catalyst like any other expression; the
+``Column`` forms wrap the same text.
 """
 
 from __future__ import annotations
@@ -19,60 +24,78 @@ from pyspark.sql import functions as F
 
 from starlane.spec import DATE, DOUBLE, INT, STRING
 
-INT_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
-DOUBLE_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PREFIX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+INT_TEXT = "^([+-]?[0-9]+)([.][0-9]*)?$"
+DOUBLE_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DATE_PREFIX = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def parse_int(c: Column | str) -> Column:
-    text = F.trim(_col(c))
-    whole = F.regexp_extract(text, INT_TEXT, 1)
-    return F.when(whole != "", whole.try_cast("int"))
+def parse_int_sql(name: str) -> str:
+    whole = f"regexp_extract(trim({quote(name)}), '{INT_TEXT}', 1)"
+    return f"CASE WHEN {whole} != '' THEN try_cast({whole} AS INT) END"
 
 
-def parse_double(c: Column | str, decimal_separator: str = ".") -> Column:
-    text = F.trim(_col(c))
+def parse_double_sql(name: str, decimal_separator: str = ".") -> str:
+    text = f"trim({quote(name)})"
     if decimal_separator == ",":
-        text = F.when(~text.contains("."), F.regexp_replace(text, ",", "."))
-    return F.when(text.rlike(DOUBLE_TEXT), text.try_cast("double"))
+        text = f"CASE WHEN NOT contains({text}, '.') THEN replace({text}, ',', '.') END"
+    return f"CASE WHEN {text} RLIKE '{DOUBLE_TEXT}' THEN try_cast({text} AS DOUBLE) END"
 
 
-def parse_date(c: Column | str) -> Column:
-    head = F.regexp_extract(_col(c), DATE_PREFIX, 0)
-    return F.try_to_date(F.when(head != "", head), "yyyy-M-d")
+def parse_date_sql(name: str) -> str:
+    head = f"regexp_extract({quote(name)}, '{DATE_PREFIX}', 0)"
+    return f"try_to_date(CASE WHEN {head} != '' THEN {head} END, 'yyyy-M-d')"
 
 
-def parse_typed(c: Column | str, kind: str, decimal_separator: str = ".") -> Column:
+def parse_typed_sql(name: str, kind: str, decimal_separator: str = ".") -> str:
     if kind == INT:
-        return parse_int(c)
+        return parse_int_sql(name)
     if kind == DOUBLE:
-        return parse_double(c, decimal_separator)
+        return parse_double_sql(name, decimal_separator)
     if kind == DATE:
-        return parse_date(c)
-    return _col(c)
+        return parse_date_sql(name)
+    return quote(name)
+
+
+def default_sql(kind: str) -> str | None:
+    """The value that replaces a missing one: 0 for numbers, '' for text."""
+    return {INT: "0", DOUBLE: "CAST(0 AS DOUBLE)", STRING: "''"}.get(kind)
+
 
+def typed_sql(name: str, kind: str, fill: bool = True, decimal_separator: str = ".") -> str:
+    value = parse_typed_sql(name, kind, decimal_separator)
+    default = default_sql(kind) if fill else None
+    return value if default is None else f"coalesce({value}, {default})"
 
-def value_status(c: Column | str, kind: str, decimal_separator: str = ".") -> Column:
-    """``'null'``, ``'blank'`` (empty after trimming), ``'failure'`` or ``'parsed'``."""
-    raw = _col(c)
+
+def value_status_sql(name: str, kind: str, decimal_separator: str = ".") -> str:
+    """'null', 'blank' (empty after trimming), 'failure' or 'parsed'."""
+    c = quote(name)
     return (
-        F.when(raw.isNull(), F.lit("null"))
-        .when(F.trim(raw) == "", F.lit("blank"))
-        .when(parse_typed(raw, kind, decimal_separator).isNull(), F.lit("failure"))
-        .otherwise(F.lit("parsed"))
+        f"CASE WHEN {c} IS NULL THEN 'null' WHEN trim({c}) = '' THEN 'blank' "
+        f"WHEN ({parse_typed_sql(name, kind, decimal_separator)}) IS NULL THEN 'failure' ELSE 'parsed' END"
     )
 
 
-def default_for(kind: str) -> Column | None:
-    """The value that replaces a missing one: 0 for numbers, "" for text."""
-    if kind == INT:
-        return F.lit(0)
-    if kind == DOUBLE:
-        return F.lit(0.0)
-    if kind == STRING:
-        return F.lit("")
-    return None
+def parse_int(name: str) -> Column:
+    return F.expr(parse_int_sql(name))
+
+
+def parse_double(name: str, decimal_separator: str = ".") -> Column:
+    return F.expr(parse_double_sql(name, decimal_separator))
+
+
+def parse_date(name: str) -> Column:
+    return F.expr(parse_date_sql(name))
+
+
+def parse_typed(name: str, kind: str, decimal_separator: str = ".") -> Column:
+    return F.expr(parse_typed_sql(name, kind, decimal_separator))
+
+
+def value_status(name: str, kind: str, decimal_separator: str = ".") -> Column:
+    return F.expr(value_status_sql(name, kind, decimal_separator))

@@ -12,7 +12,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlane.functions.parsing import default_for, parse_typed
+from starlane.functions.parsing import quote, typed_sql
 from starlane.spec import Convention, TableSpec
 
 DEFAULT_CONVENTION = Convention()
@@ -57,18 +57,19 @@ def strip_name_tokens(df: DataFrame, globs) -> DataFrame:
     return df.toDF(*names)
 
 
-def typed_column(raw: str, convention: Convention, fill: bool | None = None) -> Column:
-    """The raw column parsed by its prefix type, missing values filled."""
-    kind = convention.type_of(raw)
-    value = parse_typed(F.col(raw), kind, convention.decimal_separator)
+def typed_expr(raw: str, convention: Convention, fill: bool | None = None) -> str:
+    """SQL text of the raw column parsed by its prefix type, missing values filled."""
     fill = convention.fill_missing if fill is None else fill
-    default = default_for(kind) if fill else None
-    return value if default is None else F.coalesce(value, default)
+    return typed_sql(raw, convention.type_of(raw), fill, convention.decimal_separator)
+
+
+def typed_column(raw: str, convention: Convention, fill: bool | None = None) -> Column:
+    return F.expr(typed_expr(raw, convention, fill))
 
 
 def cast_by_prefix(df: DataFrame, convention: Convention = DEFAULT_CONVENTION) -> DataFrame:
     """Parse each column by its prefix type; bad values become null."""
-    return df.select(*[typed_column(c, convention, fill=False).alias(c) for c in df.columns])
+    return df.selectExpr(*[f"{typed_expr(c, convention, fill=False)} AS {quote(c)}" for c in df.columns])
 
 
 def fill_typed_defaults(df: DataFrame, convention: Convention = DEFAULT_CONVENTION) -> DataFrame:
@@ -90,16 +91,19 @@ def normalize(
     df: DataFrame,
     spec: TableSpec | None = None,
     convention: Convention = DEFAULT_CONVENTION,
+    keep=(),
 ) -> DataFrame:
     """Select by ``spec``, expand and strip names, type by raw prefix, fill defaults.
 
     All in one projection.  Without a spec every column is kept and names are
-    expanded but not stripped.
+    expanded but not stripped.  Columns named in ``keep`` pass through as they
+    are, after the normalized ones.
     """
-    raw = spec.columns(df.columns) if spec is not None else list(df.columns)
+    source = [c for c in df.columns if c not in keep]
+    raw = spec.columns(source) if spec is not None else source
     strip = spec.strip_globs if spec is not None else ()
     names = output_names(raw, convention, strip)
-    return df.select(*[typed_column(c, convention).alias(n) for c, n in zip(raw, names)])
+    return df.selectExpr(*[f"{typed_expr(c, convention)} AS {quote(n)}" for c, n in zip(raw, names)], *[quote(k) for k in keep])
 
 
 def project_fact(df: DataFrame, keys: list[str], spec: TableSpec, raw_columns, convention=DEFAULT_CONVENTION) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlane.functions.parsing import parse_date, parse_typed
+from starlane.functions.parsing import parse_date, quote, value_status_sql
 from starlane.operators.columns import output_names
 from starlane.plans import flights as fl
 from starlane.plans.warehouse import airport_offers, dimension_rows
@@ -24,7 +24,7 @@ RAW_DATE_COLUMNS = ("dt_referencia", "dt_partida_real", "dt_chegada_real", "dt_s
 
 def parse_leg_dates(raw: DataFrame) -> DataFrame:
     """The four dates of each leg parsed, and how many non-empty values failed."""
-    parsed = {c: parse_date(F.col(c)) for c in RAW_DATE_COLUMNS}
+    parsed = {c: parse_date(c) for c in RAW_DATE_COLUMNS}
     bad = sum(
         (F.when(F.col(c).isNotNull() & (F.col(c) != "") & parsed[c].isNull(), 1).otherwise(0) for c in RAW_DATE_COLUMNS),
         F.lit(0),
@@ -37,78 +37,66 @@ def parse_leg_dates(raw: DataFrame) -> DataFrame:
     )
 
 
-def _unpivot_rows(metrics: DataFrame, columns: list[str], fields: list[str]) -> DataFrame:
-    """Turn one wide row of ``<field>__<i>`` values into one row per column."""
-    structs = [
-        F.struct(F.lit(c).alias("column"), F.lit(i + 1).alias("position"), *[F.col(f"{f}__{i}").alias(f) for f in fields])
-        for i, c in enumerate(columns)
-    ]
-    return metrics.select(F.inline(F.array(*structs)))
+def _cells(raw: DataFrame, columns: list[str], value) -> DataFrame:
+    """Unpivot to one ``(position, value)`` row per raw cell of ``columns``.
+
+    ``value(column_name)`` gives the SQL text of the value kept for a cell.  The rows are
+    generated inside the scan's task and aggregated map-side right after, so
+    the wide-to-long step never reaches the shuffle at full size.
+    """
+    cells = ", ".join(f"struct({i + 1} AS position, {value(c)} AS value)" for i, c in enumerate(columns))
+    return raw.selectExpr(f"inline(array({cells}))")
 
 
 def unparseable_value_counts(raw: DataFrame) -> DataFrame:
-    """Per non-string raw column: rows, nulls, blanks, parse failures and parsed values."""
+    """Per non-string raw column: rows, nulls, blanks, parse failures and parsed values.
+
+    Every cell is classified by the loader's own parsing rules, then counted
+    per (column, status) in one aggregation.
+    """
     conv = fl.CONVENTION
     typed = [c for c in fl.RAW_COLUMNS if conv.type_of(c) != STRING]
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(typed):
-        kind = conv.type_of(c)
-        v = F.col(c)
-        aggs += [
-            F.count_if(v.isNull()).alias(f"nulls__{i}"),
-            F.count_if(v.isNotNull() & (F.trim(v) == "")).alias(f"blanks__{i}"),
-            F.count_if(v.isNotNull() & (F.trim(v) != "") & parse_typed(v, kind, conv.decimal_separator).isNull()).alias(
-                f"failures__{i}"
-            ),
-        ]
-    wide = raw.agg(*aggs)
-    wide = wide.select("*", *[F.lit(conv.type_of(c)).alias(f"target_type__{i}") for i, c in enumerate(typed)])
-    wide = wide.select("*", *[F.col("rows").alias(f"rows__{i}") for i in range(len(typed))])
-    rows = _unpivot_rows(wide, typed, ["target_type", "rows", "nulls", "blanks", "failures"])
-    return rows.select(
-        "column",
-        "target_type",
-        "rows",
-        "nulls",
-        "blanks",
-        "failures",
-        (F.col("rows") - F.col("nulls") - F.col("blanks") - F.col("failures")).alias("parsed"),
+    cells = _cells(raw, typed, lambda c: value_status_sql(c, conv.type_of(c), conv.decimal_separator))
+    counts = cells.groupBy("position").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value") == "null").alias("nulls"),
+        F.count_if(F.col("value") == "blank").alias("blanks"),
+        F.count_if(F.col("value") == "failure").alias("failures"),
+        F.count_if(F.col("value") == "parsed").alias("parsed"),
+    )
+    names = _catalog(raw, typed, {c: conv.type_of(c) for c in typed})
+    return names.join(F.broadcast(counts), "position").select(
+        "column", "target_type", "rows", "nulls", "blanks", "failures", "parsed"
     )
 
 
+def _catalog(raw: DataFrame, columns: list[str], kinds: dict[str, str] | None = None) -> DataFrame:
+    """A small literal table of column names, positions and target types."""
+    rows = [(c, i + 1, (kinds or {}).get(c, "string")) for i, c in enumerate(columns)]
+    return raw.sparkSession.createDataFrame(rows, "column string, position int, target_type string")
+
+
 def raw_column_profile(raw: DataFrame) -> DataFrame:
     """Per raw column: nulls, empties, exact distinct values, longest value, padded values.
 
-    Counts and lengths come from one aggregation pass.  Exact distinct counts
-    come from unpivoting to (position, value) pairs, deduplicated map-side and
-    counted per position, so no column's values are ever gathered in one task.
+    Cells are unpivoted to (position, value) and counted per distinct value
+    map-side; a second aggregation per position derives every statistic, so
+    exact distinct counts never gather a column's values in one task.
     """
     cols = list(fl.RAW_COLUMNS)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c)
-        aggs += [
-            F.count_if(v.isNull()).alias(f"nulls__{i}"),
-            F.count_if(v == "").alias(f"empty__{i}"),
-            F.max(F.char_length(v)).alias(f"max_length__{i}"),
-            F.count_if((v != "") & (v != F.regexp_replace(v, r"^\s+|\s+$", ""))).alias(f"padded__{i}"),
-        ]
-    stats = _unpivot_rows(raw.agg(*aggs), cols, ["nulls", "empty", "max_length", "padded"])
-    pairs = raw.select(
-        F.inline(F.array(*[F.struct(F.lit(i + 1).alias("position"), F.col(c).alias("value")) for i, c in enumerate(cols)]))
-    ).where(F.col("value").isNotNull())
-    distinct = pairs.distinct().groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values"))
-    return (
-        stats.join(F.broadcast(distinct), "position", "left")
-        .select(
-            "column",
-            F.col("position").cast("int"),
-            "nulls",
-            "empty",
-            F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
-            F.col("max_length").cast("int"),
-            "padded",
-        )
+    per_value = _cells(raw, cols, quote).groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    v = F.col("value")
+    stats = per_value.groupBy("position").agg(
+        F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).cast("long").alias("nulls"),
+        F.sum(F.when(v == "", F.col("n")).otherwise(0)).cast("long").alias("empty"),
+        F.count(v).cast("long").alias("distinct_values"),
+        F.max(F.char_length(v)).cast("int").alias("max_length"),
+        F.sum(F.when((v != "") & (v != F.regexp_replace(v, r"^\s+|\s+$", "")), F.col("n")).otherwise(0))
+        .cast("long")
+        .alias("padded"),
+    )
+    return _catalog(raw, cols).join(F.broadcast(stats), "position").select(
+        "column", "position", "nulls", "empty", "distinct_values", "max_length", "padded"
     )
 
 
@@ -129,35 +117,36 @@ RESTATEMENT_BOOKKEEPING = ("id_arquivo", "nm_arquivo", "nr_linha", "dt_sistema")
 def restated_legs(raw: DataFrame) -> DataFrame:
     """Legs delivered in more than one file and the fields the files disagree on.
 
-    A column is unchanged when all its values of the leg are equal with null
-    equal to null: either all are null, or none is and min equals max.  That
-    needs only min, max and counts, all combined map-side.
+    First the legs with several files are found from two narrow columns.  Only
+    their rows are unpivoted to (leg, column, value); a column changed when it
+    holds more than one value, grouping null with null.
     """
-    compared = [c for c in fl.RAW_COLUMNS if c not in RESTATEMENT_BOOKKEEPING and c != "id_basica"]
-    aggs = [
-        F.count(F.lit(1)).alias("_n"),
-        F.count_distinct("id_arquivo").alias("_files"),
-        F.max(F.col("id_arquivo").isNull().cast("int")).alias("_null_file"),
-        F.array_sort(F.collect_set("nm_arquivo")).alias("arquivos"),
-    ]
-    for i, c in enumerate(compared):
-        aggs += [F.count(c).alias(f"_c{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-    per_leg = raw.groupBy("id_basica").agg(*aggs)
-    versions = F.col("_files") + F.col("_null_file")
-    changed = F.array(
-        *[
-            F.when(
-                ~((F.col(f"_c{i}") == 0) | ((F.col(f"_c{i}") == F.col("_n")) & (F.col(f"_lo{i}") == F.col(f"_hi{i}")))),
-                F.lit(c),
-            )
-            for i, c in sorted(enumerate(compared), key=lambda t: t[1])
-        ]
+    versions = (
+        raw.groupBy("id_basica")
+        .agg(
+            (F.count_distinct("id_arquivo") + F.max(F.col("id_arquivo").isNull().cast("int"))).cast("long").alias("versions"),
+            F.array_sort(F.collect_set("nm_arquivo")).alias("arquivos"),
+        )
+        .where(F.col("versions") > 1)
+    )
+    compared = sorted(c for c in fl.RAW_COLUMNS if c not in RESTATEMENT_BOOKKEEPING and c != "id_basica")
+    rows = raw.join(versions.select("id_basica"), "id_basica", "left_semi")
+    structs = ", ".join(f"struct('{c}' AS column, {quote(c)} AS value)" for c in compared)
+    cells = rows.selectExpr("id_basica", f"inline(array({structs}))")
+    changed = (
+        cells.groupBy("id_basica", "column", "value")
+        .agg(F.lit(1).alias("_one"))
+        .groupBy("id_basica", "column")
+        .agg(F.count(F.lit(1)).alias("_values"))
+        .where(F.col("_values") > 1)
+        .groupBy("id_basica")
+        .agg(F.array_sort(F.collect_list("column")).alias("changed"))
     )
-    return per_leg.where(versions > 1).select(
+    return versions.join(changed, "id_basica", "left").select(
         "id_basica",
-        versions.cast("long").alias("versions"),
+        "versions",
         "arquivos",
-        F.array_compact(changed).alias("changed"),
+        F.coalesce(F.col("changed"), F.array().cast("array<string>")).alias("changed"),
     )
 
 

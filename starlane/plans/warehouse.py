@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from starlane.functions.dates import date_series, half_year, period_label, year_month_code
 from starlane.functions.geo import place_search_key
-from starlane.operators.columns import normalize, output_names, typed_column
+from starlane.functions.parsing import quote
+from starlane.operators.columns import normalize, output_names, typed_expr
 from starlane.operators.dimensions import add_surrogate_key, dedupe_by_key
 from starlane.operators.geo import geocode, nearest_places
 from starlane.operators.keys import lookup_date_keys, resolve_keys
@@ -87,11 +88,11 @@ def airport_offers(raw: DataFrame, with_role: bool = True) -> DataFrame:
         cols = spec.columns(list(fl.RAW_COLUMNS))
         names = output_names(cols, fl.CONVENTION, spec.strip_globs)
         by_name = dict(zip(names, cols))
-        fields = [typed_column(by_name[n], fl.CONVENTION).alias(n) for n in fl.AIRPORT_FIELDS]
+        fields = [f"{typed_expr(by_name[n], fl.CONVENTION)} AS {quote(n)}" for n in fl.AIRPORT_FIELDS]
         if with_role:
-            fields = [F.lit(role).alias("role"), *fields]
-        structs.append(F.struct(*fields))
-    return raw.select(F.inline(F.array(*structs)))
+            fields = [f"'{role}' AS role", *fields]
+        structs.append(f"struct({', '.join(fields)})")
+    return raw.selectExpr(f"inline(array({', '.join(structs)}))")
 
 
 def place_columns() -> list[str]:
