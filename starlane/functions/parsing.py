@@ -42,7 +42,7 @@ def parse_int_sql(name: str) -> str:
 def parse_double_sql(name: str, decimal_separator: str = ".") -> str:
     text = f"trim({quote(name)})"
     if decimal_separator == ",":
-        text = f"CASE WHEN NOT contains({text}, '.') THEN replace({text}, ',', '.') END"
+        text = f"CASE WHEN contains({text}, ',') AND NOT contains({text}, '.') THEN replace({text}, ',', '.') ELSE {text} END"
     return f"CASE WHEN {text} RLIKE '{DOUBLE_TEXT}' THEN try_cast({text} AS DOUBLE) END"
 
 

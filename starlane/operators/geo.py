@@ -106,8 +106,10 @@ def nearest_places(
     )
     offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k")) for i, j, k in _OFFSETS])
 
+    # Each round's pending points depend on the previous round twice, so the
+    # plan would double per round; checkpointing both sets keeps it flat.
+    pending = cut_lineage(pending)
     found = []
-    cached = []
     size = start_cell
     while True:
         last = size >= 2.0
@@ -136,13 +138,11 @@ def nearest_places(
             .select(lat, lon, "_b.place_id", "_b.distance_km", "_b.cc", "_b._chord")
         )
         accepted = best if last else best.where(F.col("_chord") <= size * (1 - 1e-9))
-        accepted = accepted.drop("_chord").persist()
-        cached.append(accepted)
+        accepted = cut_lineage(accepted.drop("_chord"))
         found.append(accepted)
         if last:
             break
-        pending = pending.join(accepted.select(lat, lon), [lat, lon], "left_anti").persist()
-        cached.append(pending)
+        pending = cut_lineage(pending.join(accepted.select(lat, lon), [lat, lon], "left_anti"))
         if pending.isEmpty():
             break
         size = min(2.0, size * 2)
@@ -150,7 +150,4 @@ def nearest_places(
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)
-    result = cut_lineage(result)
-    for df in cached:
-        df.unpersist()
     return result

@@ -184,16 +184,18 @@ def aircraft_usage_per_year(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_registrations_per_airline_year(fact: DataFrame, calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact legs and a HyperLogLog++ estimate of distinct registrations per airline and year.
+def approx_distinct_registrations_per_airline_year(fact: DataFrame, calendar: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact legs and an estimate of distinct registrations per airline and year.
 
-    The sketch merges map-side, so no registration list is shuffled; ``rsd``
-    of 1% keeps estimates well inside 5%.
+    The estimate is a DataSketches HLL sketch (``hll_sketch_agg``): it merges
+    map-side, so no registration list is shuffled, keeps small sets as exact
+    hash coupons (a small fleet is counted exactly) and, with ``lg_k`` 14,
+    has about 0.8% relative standard error on large ones.
     """
     f = with_dates(fact, calendar, "decolagem")
     return f.groupBy("id_companhia", F.year("data_decolagem").cast("int").alias("ano")).agg(
         F.count(F.lit(1)).alias("voos"),
-        F.approx_count_distinct(_registration(), rsd).cast("double").alias("matriculas_aprox"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_registration(), lg_k)).cast("double").alias("matriculas_aprox"),
     )
 
 

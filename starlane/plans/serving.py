@@ -17,7 +17,15 @@ from starlane.plans import loads
 from starlane.sources.catalog import register_external_tables, register_views
 from starlane.sources.storage import scratch_path
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Headed, RFC 4180 quoting, and outer blanks kept: the feed's names carry them.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def register_serving_catalog(spark: SparkSession, root: str, db: str, view_db: str) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:
     """Overwrite a static table; CSV gets a header line."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -20,7 +23,7 @@ def write_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write only when no table exists at ``path``; an existing one is left untouched."""
     writer = df.write.mode("ignore").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     writer.save(path)
 
 
@@ -29,5 +32,5 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: Str
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_OPTIONS)
     return reader.load(path)
