@@ -16,8 +16,8 @@ from starlane.operators.columns import normalize
 from starlane.operators.dimensions import insert_new_members
 from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
-from starlane.sources.archives import archive_inventory, read_archive_rows
-from starlane.sources.storage import scratch_path
+from starlane.sources.archives import archive_inventory, land_months, read_archive_rows
+from starlane.sources.storage import cut_lineage, scratch_path
 from starlane.sources.tables import read_table, write_if_absent, write_table
 from starlane.spec import TableSpec
 
@@ -35,6 +35,25 @@ def archive_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
     return inventory(read_archives(spark, folder))
 
 
+def landed_rows(archives: DataFrame) -> DataFrame:
+    """Per month, the data rows of its latest readable delivery, tagged with
+    ``year``, ``month``, the archive ``path`` and the ``line_number``."""
+    latest = inventory(archives).where(F.col("readable") & ~F.col("superseded")).select("path")
+    return read_archive_rows(archives.join(latest, "path", "left_semi"), fl.RAW_SCHEMA)
+
+
+def land_monthly_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every month's latest readable delivery as raw rows partitioned by
+    year and month (re-landing a month replaces only that month); return the
+    landed table."""
+    from starlane.plans.jobs import read_archives
+
+    path = f"{scratch_path(spark, 'raw_zone')}/basica"
+    rows = landed_rows(read_archives(spark, folder))
+    land_months(rows.select(*fl.RAW_COLUMNS, "year", "month"), path)
+    return spark.read.parquet(path).select(*fl.RAW_COLUMNS, "year", "month")
+
+
 # ---- insert-only merge of deliveries ---------------------------------------
 
 DELIVERY_NAME = r"basica([0-9]{4})-([0-9]{2})"
@@ -97,17 +116,25 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFrame, root: str) -> DataFrame:
     """Load the latest readable delivery of every month not yet loaded from it.
 
-    Returns the fact as stored (``year`` and ``month`` partitions kept).
+    The chosen archives are unzipped once into the raw zone (``root/raw``,
+    partitioned by year and month, a re-delivered month replacing only its own
+    partition); dimensions and fact are then built from those landed months.
     Months whose chosen archive is unchanged are not touched; a month with a
-    newer delivery has its fact partition replaced; dimension members are
-    only ever inserted.
+    newer delivery has its fact partition replaced; dimension members are only
+    ever inserted.  Returns the fact as stored, ``year`` and ``month`` kept.
     """
-    inv = inventory(archives)
+    inv = cut_lineage(inventory(archives))
     chosen = inv.where(F.col("readable") & ~F.col("superseded")).select("path", "year", "month")
     loaded = _read_or_none(spark, f"{root}/_deliveries")
     todo = chosen if loaded is None else chosen.join(loaded, ["path", "year", "month"], "left_anti")
+    todo = cut_lineage(todo)
     rows = read_archive_rows(archives.join(todo.select("path"), "path", "left_semi"), fl.RAW_SCHEMA)
-    raw = rows.select(*fl.RAW_COLUMNS, "year", "month")
+    land_months(rows.select(*fl.RAW_COLUMNS, "year", "month"), f"{root}/raw")
+    raw = (
+        spark.read.parquet(f"{root}/raw")
+        .join(F.broadcast(todo.select("year", "month")), ["year", "month"], "left_semi")
+        .select(*fl.RAW_COLUMNS, "year", "month")
+    )
 
     calendar_path = f"{root}/dim_datas"
     write_if_absent(wh.calendar_dimension(spark), calendar_path)
@@ -128,8 +155,7 @@ def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
         new.write.mode("append").parquet(path)
         dims[name] = read_table(spark, path)
 
-    legs = _normalized_with_month(raw)
-    status = wh.fact_with_status(legs, calendar, dims)
+    status = wh.fact_with_status(_normalized_with_month(raw), calendar, dims)
     fact = status.where(F.col("reason").isNull()).select(*fl.FACT_COLUMNS, "year", "month")
     (
         fact.write.mode("overwrite")

@@ -57,6 +57,11 @@ def parse_leg_dates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.parse_leg_dates(read_legs(spark, folder))
 
 
+def normalize_raw_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole raw feed typed by prefix, names expanded, missing values filled."""
+    return wh.normalize_legs(read_legs(spark, folder))
+
+
 def unparseable_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, blank, unparseable and parsed values per typed raw column."""
     return quality.unparseable_value_counts(read_legs(spark, folder))

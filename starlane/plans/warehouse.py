@@ -19,6 +19,7 @@ from starlane.operators.dimensions import add_surrogate_key, dedupe_by_key
 from starlane.operators.geo import geocode, nearest_places
 from starlane.operators.keys import lookup_date_keys, resolve_keys
 from starlane.plans import flights as fl
+from starlane.sources.storage import cut_lineage
 from starlane.spec import TableSpec
 
 
@@ -127,8 +128,12 @@ def locate_airports(members: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 
 def airport_dimension(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Every airport seen at either end, one row per id, located on the map."""
-    members = dedupe_by_key(airport_offers(raw, with_role=False), ["id"])
+    """Every airport seen at either end, one row per id, located on the map.
+
+    The members (one small row per airport) are materialized once, since the
+    place lookup, the point lookup and the final join all read them.
+    """
+    members = cut_lineage(dedupe_by_key(airport_offers(raw, with_role=False), ["id"]))
     return locate_airports(members, gazetteer)
 
 
