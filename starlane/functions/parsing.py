@@ -35,15 +35,27 @@ def quote(name: str) -> str:
 
 
 def parse_int_sql(name: str) -> str:
-    whole = f"regexp_extract(trim({quote(name)}), '{INT_TEXT}', 1)"
-    return f"CASE WHEN {whole} != '' THEN try_cast({whole} AS INT) END"
+    """Plain integers take the cast directly; only text with a fraction, which
+    the cast refuses, goes through the pattern that drops the fraction."""
+    text = f"trim({quote(name)})"
+    whole = f"regexp_extract({text}, '{INT_TEXT}', 1)"
+    slow = f"CASE WHEN contains({text}, '.') AND {whole} != '' THEN try_cast({whole} AS INT) END"
+    return f"coalesce(CASE WHEN translate({text}, '0123456789+-', '') = '' THEN try_cast({text} AS INT) END, {slow})"
 
 
 def parse_double_sql(name: str, decimal_separator: str = ".") -> str:
+    """Decimal or scientific text only.
+
+    Text made only of digits, signs, points and exponent letters is handed to
+    the cast, which accepts exactly the decimal forms among such text; what it
+    would also accept beyond the rule (``NaN``, ``Infinity``, type suffixes,
+    hexadecimal) always holds another character, so a character check replaces
+    a regular expression per value.
+    """
     text = f"trim({quote(name)})"
     if decimal_separator == ",":
         text = f"CASE WHEN contains({text}, ',') AND NOT contains({text}, '.') THEN replace({text}, ',', '.') ELSE {text} END"
-    return f"CASE WHEN {text} RLIKE '{DOUBLE_TEXT}' THEN try_cast({text} AS DOUBLE) END"
+    return f"CASE WHEN translate({text}, '0123456789+-.eE', '') = '' THEN try_cast({text} AS DOUBLE) END"
 
 
 def parse_date_sql(name: str) -> str:

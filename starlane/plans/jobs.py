@@ -16,23 +16,13 @@ from pyspark.sql import functions as F
 from starlane.operators.aggregates import cap_rows
 from starlane.operators.columns import normalize, select_by_pattern
 from starlane.operators.dimensions import number_in_order
+from starlane.operators.partitioning import spread
 from starlane.plans import flights as fl
 from starlane.plans import quality, reports
 from starlane.plans import warehouse as wh
 from starlane.operators.geo import nearest_places
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
-
-    A large feed is split by the scan itself and passes through untouched;
-    a small unsplittable file (one row group) would otherwise parse all its
-    columns in a single task before the first shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_legs(spark: SparkSession, folder: str) -> DataFrame:
     """The raw feed with its 110 columns in the feed's order."""
     return spread(spark.read.parquet(f"{folder}/legs_raw.parquet").select(*fl.RAW_COLUMNS))

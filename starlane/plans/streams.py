@@ -24,6 +24,7 @@ from starlane.functions.geo import place_search_key, search_key_norm
 from starlane.operators.columns import normalize
 from starlane.operators.dimensions import dedupe_by_key, insert_new_members
 from starlane.operators.geo import best_candidates, nearest_places
+from starlane.operators.partitioning import spread
 from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
 from starlane.sources.storage import scratch_path
@@ -127,38 +128,31 @@ def start_incremental_load(spark: SparkSession, raw: DataFrame, gazetteer: DataF
     then resolve against all members so far.  Every table is written as a
     ``batch_id=N`` folder that a replay overwrites with the same rows.
     """
-    builders = {
-        "dim_empresas": wh.airline_dimension,
-        "dim_aeronaves": wh.aircraft_dimension,
-        "dim_digito_identificador": wh.identifier_dimension,
-    }
-
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        legs = wh.normalize_legs(spread(batch)).persist()
         dims = {}
-        for name, build in builders.items():
+        for name, spec in PLAIN.items():
             path = f"{root}/{name}"
             earlier = read_batches(spark, path, before=batch_id)
-            fresh = build(batch)
+            fresh = dedupe_by_key(wh.dimension_rows_from_legs(legs, spec), ["id"])
             new = fresh if earlier is None else insert_new_members(earlier.drop("batch_id"), fresh).select(*fresh.columns)
             write_batch(new, path, batch_id)
             dims[name] = read_batches(spark, path, before=batch_id + 1).drop("batch_id")
         path = f"{root}/dim_aerodromos"
         earlier = read_batches(spark, path, before=batch_id)
-        offers = dedupe_by_key(wh.airport_offers(batch, with_role=False), ["id"])
+        offers = dedupe_by_key(wh.airport_offers_from_legs(legs, with_role=False), ["id"])
         if earlier is not None:
             offers = offers.join(earlier.select("id"), "id", "left_anti")
         write_batch(wh.locate_airports(offers, gazetteer), path, batch_id)
         dims["dim_aerodromos"] = read_batches(spark, path, before=batch_id + 1).drop("batch_id")
-        status = wh.fact_with_status(wh.normalize_legs(batch), calendar, dims).persist()
+        status = wh.fact_with_status(legs, calendar, dims)
         write_batch(status.where(F.col("reason").isNull()).select(*fl.FACT_COLUMNS), f"{root}/fact_voos", batch_id)
         write_batch(
             status.where(F.col("reason").isNotNull()).select("id_basica", "id_arquivo", "nome_arquivo", "reason"),
             f"{root}/rejected_legs",
             batch_id,
         )
-        status.unpersist()
-        batch.unpersist()
+        legs.unpersist()
 
     return run_incremental(raw, load, f"{root}/_checkpoints/incremental", every)
 
@@ -218,8 +212,11 @@ def stream_flight_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "stream_fact")
     calendar = _calendar(spark, root)
     located = located_keys(read_gazetteer(spark, folder))
-    _await(start_plain_dimensions(raw_stream(spark, folder), root))
-    _await(start_airport_dimension(raw_stream(spark, folder), located, root))
+    # the four dimension streams run side by side; the fact stream then finds
+    # every member it waits for
+    dims = start_plain_dimensions(raw_stream(spark, folder), root)
+    dims.append(start_airport_dimension(raw_stream(spark, folder), located, root))
+    _await(dims)
     located.unpersist()
     _await(start_fact_stream(spark, raw_stream(spark, folder), root, calendar))
     return read_table(spark, f"{root}/fact_voos")

@@ -66,6 +66,15 @@ def extract_dimension(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return dedupe_by_key(dimension_rows(raw, spec), ["id"])
 
 
+def dimension_rows_from_legs(legs: DataFrame, spec: TableSpec) -> DataFrame:
+    """Like ``dimension_rows`` but from already normalized legs: a column's
+    typed value depends only on its raw prefix, so the table is a projection
+    of the normalized feed, renamed by the spec."""
+    raw = spec.columns(list(fl.RAW_COLUMNS))
+    names = output_names(raw, fl.CONVENTION, spec.strip_globs)
+    return legs.select(*[F.col(fl.CONVENTION.expand(c)).alias(n) for c, n in zip(raw, names)])
+
+
 def airline_dimension(raw: DataFrame) -> DataFrame:
     return extract_dimension(raw, fl.AIRLINES)
 
@@ -96,6 +105,20 @@ def airport_offers(raw: DataFrame, with_role: bool = True) -> DataFrame:
     return raw.selectExpr(f"inline(array({', '.join(structs)}))")
 
 
+def airport_offers_from_legs(legs: DataFrame, with_role: bool = True) -> DataFrame:
+    """``airport_offers`` over already normalized legs."""
+    structs = []
+    for role, spec in (("origem", fl.AIRPORTS_ORIGIN), ("destino", fl.AIRPORTS_DESTINATION)):
+        cols = spec.columns(list(fl.RAW_COLUMNS))
+        names = output_names(cols, fl.CONVENTION, spec.strip_globs)
+        by_name = dict(zip(names, cols))
+        fields = [F.col(fl.CONVENTION.expand(by_name[n])).alias(n) for n in fl.AIRPORT_FIELDS]
+        if with_role:
+            fields = [F.lit(role).alias("role"), *fields]
+        structs.append(F.struct(*fields))
+    return legs.select(F.inline(F.array(*structs)))
+
+
 def place_columns() -> list[str]:
     return ["nome_municipio", "sigla_uf", "nome_pais"]
 

@@ -41,6 +41,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder, so a lost executor
-    costs a re-read instead of re-running an iterative plan."""
+    costs a re-read instead of re-running an iterative plan.
+
+    The frame is cached for the duration of the checkpoint: a reliable
+    checkpoint otherwise computes its input twice, once for the action and
+    once more to write the files.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
