@@ -8,12 +8,15 @@ shared with the Spark code, so a mistake in one shows up as a difference.
 
 from starlane.plans.flights import RAW_COLUMNS
 
-_INT = "coalesce(try_cast(nullif(regexp_extract(trim({c}), '^([+-]?[0-9]+)([.][0-9]*)?$', 1), '') AS INTEGER), 0)"
-_DATE = "try_strptime(nullif(regexp_extract({c}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}', 0), ''), '%Y-%m-%d')::DATE"
-_DOUBLE = (
-    "coalesce(CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
-    "THEN try_cast(trim({c}) AS DOUBLE) END, 0.0)"
+# The typing rules as DuckDB templates over a column {c}: parsed value or NULL, then filled.
+_INT_PARSED = "try_cast(nullif(regexp_extract(trim({c}), '^([+-]?[0-9]+)([.][0-9]*)?$', 1), '') AS INTEGER)"
+_DOUBLE_PARSED = (
+    "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN try_cast(trim({c}) AS DOUBLE) END"
 )
+_DATE = "try_strptime(nullif(regexp_extract({c}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}', 0), ''), '%Y-%m-%d')::DATE"
+_INT = f"coalesce({_INT_PARSED}, 0)"
+_DOUBLE = f"coalesce({_DOUBLE_PARSED}, 0.0)"
 
 _DATES = ", ".join(
     _DATE.format(c=c) + f" AS {a}"
@@ -100,3 +103,184 @@ SELECT {_INT.format(c='id_basica')} AS id_basica, {_INT.format(c='id_arquivo')}
          ELSE 'data_sistema out of range'
        END AS reason
 FROM t WHERE NOT ({_IN_RANGE}) OR dp IS NULL OR dc IS NULL OR dr IS NULL OR ds IS NULL"""
+
+# Normalized fields of the legs the fact keeps, for the traffic reports.
+_RANGE = "DATE '2000-01-01' AND DATE '2020-12-31'"
+_LEGS = f"""legs AS (
+  SELECT {_INT.format(c='id_aerodromo_origem')} AS o, {_INT.format(c='id_aerodromo_destino')} AS d,
+         {_INT.format(c='id_empresa')} AS cia, {_INT.format(c='id_equipamento')} AS aer, {_INT.format(c='id_di')} AS di,
+         dp, dc, dr, ds,
+         {_DOUBLE.format(c='nr_assentos_ofertados')} AS assentos, {_DOUBLE.format(c='nr_passag_pagos')} AS pagos,
+         {_DOUBLE.format(c='nr_ask')} AS ask, {_DOUBLE.format(c='nr_rpk')} AS rpk,
+         {_DOUBLE.format(c='kg_carga_paga')} AS carga_paga, {_DOUBLE.format(c='kg_carga_gratis')} AS carga_gratis,
+         {_DOUBLE.format(c='kg_correio')} AS correio, {_DOUBLE.format(c='nr_horas_voadas')} AS horas,
+         coalesce(ds_matricula, '') AS matricula, coalesce(ds_natureza_etapa, '') AS natureza,
+         coalesce(nm_pais_origem, '') AS pais_o, coalesce(nm_pais_destino, '') AS pais_d,
+         coalesce(sg_uf_origem, '') AS uf_o, coalesce(sg_uf_destino, '') AS uf_d
+  FROM (SELECT *, {_DATES} FROM legs_raw) t
+  WHERE {_IN_RANGE}
+)"""
+
+FLIGHTS_PER_ROUTE_MONTH = f"""WITH {_LEGS}
+SELECT o AS id_aerodromo_decolagem, d AS id_aerodromo_pouso, date_trunc('month', dp)::DATE AS mes,
+       count(*) AS voos, sum(assentos) AS assentos, sum(pagos) AS passageiros
+FROM legs GROUP BY 1, 2, 3"""
+
+AIRPORT_MOVEMENTS_DAILY = f"""WITH {_LEGS}, ends AS (
+  SELECT o AS a, dp AS dia, 1 AS p, 0 AS c FROM legs UNION ALL SELECT d, dc, 0, 1 FROM legs
+)
+SELECT a AS id_aerodromo, dia AS data, sum(p)::BIGINT AS partidas, sum(c)::BIGINT AS chegadas,
+       count(*)::BIGINT AS movimentos
+FROM ends GROUP BY 1, 2"""
+
+BUSIEST_AIRPORTS_PER_YEAR = f"""WITH {_LEGS}, ends AS (
+  SELECT o AS a, year(dp) AS y FROM legs UNION ALL SELECT d, year(dc) FROM legs
+), m AS (SELECT y, a, count(*) AS n FROM ends GROUP BY 1, 2),
+r AS (SELECT y, a, n, row_number() OVER (PARTITION BY y ORDER BY n DESC, a) AS pos FROM m)
+SELECT CAST(y AS INTEGER) AS ano, CAST(pos AS INTEGER) AS posicao, a AS id_aerodromo, n AS movimentos
+FROM r WHERE pos <= 10"""
+
+TOP_ROUTES_PER_AIRLINE = f"""WITH {_LEGS}, r AS (SELECT cia, o, d, count(*) AS n FROM legs GROUP BY 1, 2, 3),
+k AS (SELECT *, row_number() OVER (PARTITION BY cia ORDER BY n DESC, o, d) AS pos FROM r)
+SELECT cia AS id_companhia, CAST(pos AS INTEGER) AS posicao, o AS id_aerodromo_decolagem,
+       d AS id_aerodromo_pouso, n AS voos
+FROM k WHERE pos <= 5"""
+
+DOMESTIC_INTERNATIONAL_MONTHLY = f"""WITH {_LEGS}, c AS (
+  SELECT date_trunc('month', dp)::DATE AS mes, natureza, count(*) AS voos FROM legs GROUP BY 1, 2
+)
+SELECT mes, natureza AS descricao_natureza_etapa, voos, voos / sum(voos) OVER (PARTITION BY mes) AS share FROM c"""
+
+SEATS_OFFERED_PER_AIRLINE_MONTH = f"""WITH {_LEGS}
+SELECT cia AS id_companhia, date_trunc('month', dp)::DATE AS mes, count(*) AS voos, sum(assentos) AS assentos
+FROM legs GROUP BY 1, 2"""
+
+LOAD_FACTOR_PER_AIRLINE_YEAR = f"""WITH {_LEGS}
+SELECT cia AS id_companhia, CAST(year(dp) AS INTEGER) AS ano, sum(ask) AS ask, sum(rpk) AS rpk,
+       CASE WHEN sum(ask) <> 0 THEN sum(rpk) / sum(ask) END AS load_factor
+FROM legs GROUP BY 1, 2"""
+
+CARGO_MAIL_PER_ROUTE_YEAR = f"""WITH {_LEGS}
+SELECT o AS id_aerodromo_decolagem, d AS id_aerodromo_pouso, CAST(year(dp) AS INTEGER) AS ano, count(*) AS voos,
+       sum(carga_paga) AS carga_paga_kg, sum(carga_gratis) AS carga_gratis_kg, sum(correio) AS correio_kg
+FROM legs GROUP BY 1, 2, 3"""
+
+LEGS_BY_WEEKDAY_AND_HALF = f"""WITH {_LEGS}
+SELECT dayname(dp) AS nome_dia_semana,
+       (CASE WHEN quarter(dp) <= 2 THEN 1 ELSE 2 END)::VARCHAR || 'º half' AS nome_semestre,
+       (dayofweek(dp) + 1)::DOUBLE AS numero_semana, count(*) AS voos
+FROM legs GROUP BY 1, 2, 3"""
+
+COUNTRY_PAIR_FLOWS_YEAR = f"""WITH {_LEGS}
+SELECT CAST(year(dp) AS INTEGER) AS ano, pais_o AS nome_pais_origem, pais_d AS nome_pais_destino, count(*) AS voos
+FROM legs GROUP BY 1, 2, 3"""
+
+STATE_PAIR_FLOWS_YEAR = f"""WITH {_LEGS}
+SELECT CAST(year(dp) AS INTEGER) AS ano, uf_o AS sigla_uf_origem, uf_d AS sigla_uf_destino, count(*) AS voos,
+       sum(assentos) AS assentos
+FROM legs WHERE uf_o <> '' AND uf_d <> '' GROUP BY 1, 2, 3"""
+
+AIRCRAFT_USAGE_PER_YEAR = f"""WITH {_LEGS}
+SELECT aer AS id_aeronave, CAST(year(dp) AS INTEGER) AS ano, count(*) AS voos, sum(horas) AS horas,
+       count(DISTINCT CASE WHEN matricula <> '' THEN matricula END) AS matriculas
+FROM legs GROUP BY 1, 2"""
+
+OVERNIGHT_LEGS_PER_MONTH = f"""WITH {_LEGS}
+SELECT date_trunc('month', dp)::DATE AS mes, count(*) AS voos, count(*) FILTER (WHERE dc > dp) AS pernoite,
+       count(*) FILTER (WHERE dc < dp) AS antes, (count(*) FILTER (WHERE dc > dp)) / count(*) AS share_pernoite
+FROM legs GROUP BY 1"""
+
+LEGS_PER_CATEGORY_YEAR = f"""WITH {_LEGS}, c AS (SELECT di, CAST(year(dp) AS INTEGER) AS ano, count(*) AS voos FROM legs GROUP BY 1, 2)
+SELECT di AS id_digito_identificador, ano, voos, voos / sum(voos) OVER (PARTITION BY ano) AS share FROM c"""
+
+ROUTE_FIRST_LAST_SERVICE = f"""WITH {_LEGS}
+SELECT o AS id_aerodromo_decolagem, d AS id_aerodromo_pouso, min(dp) AS primeiro_voo, max(dp) AS ultimo_voo,
+       count(*) AS voos, count(DISTINCT cia) AS companhias
+FROM legs GROUP BY 1, 2"""
+
+AIRLINE_ACTIVE_MONTHS = f"""WITH {_LEGS}
+SELECT cia AS id_companhia, min(date_trunc('month', dp))::DATE AS primeiro_mes,
+       max(date_trunc('month', dp))::DATE AS ultimo_mes, count(DISTINCT date_trunc('month', dp)) AS meses_ativos,
+       count(*) AS voos
+FROM legs GROUP BY 1"""
+
+_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+# Airport fields of both ends of every leg, typed and filled.
+_ENDS = ", ".join(
+    f"{_INT.format(c='id_aerodromo_' + end)} AS id_{end}, coalesce(sg_icao_{end}, '') AS icao_{end}, "
+    f"coalesce(sg_iata_{end}, '') AS iata_{end}, coalesce(nm_aerodromo_{end}, '') AS nome_{end}, "
+    f"coalesce(nm_municipio_{end}, '') AS mun_{end}, coalesce(sg_uf_{end}, '') AS uf_{end}, "
+    f"coalesce(nm_regiao_{end}, '') AS reg_{end}, coalesce(nm_pais_{end}, '') AS pais_{end}, "
+    f"coalesce(nm_continente_{end}, '') AS cont_{end}"
+    for end in ("origem", "destino")
+)
+STACKED_AIRPORT_ROLES = f"""WITH e AS (SELECT {_ENDS} FROM legs_raw)
+SELECT 'origem' AS role, id_origem AS id, icao_origem AS sigla_icao, iata_origem AS sigla_iata, nome_origem AS nome,
+       mun_origem AS nome_municipio, uf_origem AS sigla_uf, reg_origem AS nome_regiao, pais_origem AS nome_pais,
+       cont_origem AS nome_continente FROM e
+UNION ALL
+SELECT 'destino', id_destino, icao_destino, iata_destino, nome_destino, mun_destino, uf_destino, reg_destino,
+       pais_destino, cont_destino FROM e"""
+
+# The winning candidate per normalized key, taken whole (its coordinates may be NULL).
+_BEST = f"""best AS (
+  SELECT k, place_id, latitude, longitude FROM (
+    SELECT lower({_TRIM.format(c='search_key')}) AS k, place_id, latitude, longitude,
+           row_number() OVER (PARTITION BY lower({_TRIM.format(c='search_key')}) ORDER BY match_rank, place_id) AS rn
+    FROM gazetteer) g
+  WHERE rn = 1
+)"""
+
+GEOCODED_PLACES = f"""WITH e AS (SELECT {_ENDS} FROM legs_raw), places AS (
+  SELECT DISTINCT mun_origem AS m, uf_origem AS u, pais_origem AS p FROM e
+  UNION SELECT DISTINCT mun_destino, uf_destino, pais_destino FROM e
+), {_BEST}
+SELECT m AS nome_municipio, u AS sigla_uf, p AS nome_pais, m || ', ' || u || ' - ' || p AS search_key,
+       b.place_id, b.latitude, b.longitude
+FROM places LEFT JOIN best b ON b.k = lower({_TRIM.format(c="m || ', ' || u || ' - ' || p")})"""
+
+GEOCODE_MISSES = f"""WITH e AS (SELECT {_ENDS} FROM legs_raw), ends AS (
+  SELECT id_origem AS id, mun_origem AS m, uf_origem AS u, pais_origem AS p FROM e
+  UNION ALL SELECT id_destino, mun_destino, uf_destino, pais_destino FROM e
+), usage AS (SELECT m, u, p, count(DISTINCT id) AS airports, count(*) AS ends FROM ends GROUP BY 1, 2, 3), {_BEST}
+SELECT m AS nome_municipio, u AS sigla_uf, p AS nome_pais, m || ', ' || u || ' - ' || p AS search_key, airports, ends
+FROM usage LEFT JOIN best b ON b.k = lower({_TRIM.format(c="m || ', ' || u || ' - ' || p")})
+WHERE b.latitude IS NULL OR b.longitude IS NULL"""
+
+FACT_RECONCILIATION = f"""WITH t AS (SELECT *, {_DATES} FROM legs_raw), f AS (
+  SELECT coalesce(nm_arquivo, '') AS nome_arquivo, count(*) AS raw_rows,
+         count(*) FILTER (WHERE {_IN_RANGE}) AS fact_rows
+  FROM t GROUP BY 1
+), d AS (
+  SELECT coalesce(nm_arquivo, '') AS nome_arquivo, count(*) AS distinct_rows
+  FROM (SELECT DISTINCT * FROM legs_raw) x GROUP BY 1
+)
+SELECT f.nome_arquivo, raw_rows, fact_rows, raw_rows - fact_rows AS rejected_rows, raw_rows - distinct_rows AS repeated_rows
+FROM f JOIN d USING (nome_arquivo)"""
+
+_PREFIX_TYPES = (("id", "int"), ("nr_", "double"), ("lt_", "double"), ("kg_", "double"), ("km_", "double"), ("dt_", "date"))
+
+
+def _kind(column: str) -> str | None:
+    return next((k for p, k in _PREFIX_TYPES if column.startswith(p)), None)
+
+
+_PARSED = {"int": _INT_PARSED, "double": _DOUBLE_PARSED, "date": _DATE}
+
+UNPARSEABLE_VALUE_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", '{_kind(c)}' AS target_type, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE trim({c}) = '') AS blanks, "
+    f"count(*) FILTER (WHERE trim({c}) <> '' AND ({_PARSED[_kind(c)].format(c=c)}) IS NULL) AS failures, "
+    f"count(*) FILTER (WHERE ({_PARSED[_kind(c)].format(c=c)}) IS NOT NULL) AS parsed FROM legs_raw"
+    for c in RAW_COLUMNS
+    if _kind(c)
+)
+
+RAW_COLUMN_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", {i + 1} AS position, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {c} = '') AS empty, count(DISTINCT {c}) AS distinct_values, "
+    f"CAST(max(length({c})) AS INTEGER) AS max_length, "
+    f"count(*) FILTER (WHERE {c} <> '' AND {c} <> {_TRIM.format(c=c)}) AS padded FROM legs_raw"
+    for i, c in enumerate(RAW_COLUMNS)
+)

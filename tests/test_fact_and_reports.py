@@ -41,7 +41,30 @@ def duck(sf001):
         (jobs.calendar_table, sql_checks.CALENDAR_2000_2020),
         (jobs.late_rows_by_file, sql_checks.LATE_ROWS_BY_FILE),
         (jobs.rejected_legs, sql_checks.REJECTED_LEGS),
+        (jobs.flights_per_route_month, sql_checks.FLIGHTS_PER_ROUTE_MONTH),
+        (jobs.airport_movements_daily, sql_checks.AIRPORT_MOVEMENTS_DAILY),
+        (jobs.busiest_airports_per_year, sql_checks.BUSIEST_AIRPORTS_PER_YEAR),
+        (jobs.top_routes_per_airline, sql_checks.TOP_ROUTES_PER_AIRLINE),
+        (jobs.domestic_international_monthly, sql_checks.DOMESTIC_INTERNATIONAL_MONTHLY),
+        (jobs.seats_offered_per_airline_month, sql_checks.SEATS_OFFERED_PER_AIRLINE_MONTH),
+        (jobs.load_factor_per_airline_year, sql_checks.LOAD_FACTOR_PER_AIRLINE_YEAR),
+        (jobs.cargo_mail_per_route_year, sql_checks.CARGO_MAIL_PER_ROUTE_YEAR),
+        (jobs.legs_by_weekday_and_half, sql_checks.LEGS_BY_WEEKDAY_AND_HALF),
+        (jobs.country_pair_flows_year, sql_checks.COUNTRY_PAIR_FLOWS_YEAR),
+        (jobs.state_pair_flows_year, sql_checks.STATE_PAIR_FLOWS_YEAR),
+        (jobs.aircraft_usage_per_year, sql_checks.AIRCRAFT_USAGE_PER_YEAR),
+        (jobs.overnight_legs_per_month, sql_checks.OVERNIGHT_LEGS_PER_MONTH),
+        (jobs.legs_per_category_year, sql_checks.LEGS_PER_CATEGORY_YEAR),
+        (jobs.route_first_last_service, sql_checks.ROUTE_FIRST_LAST_SERVICE),
+        (jobs.airline_active_months, sql_checks.AIRLINE_ACTIVE_MONTHS),
+        (jobs.stack_airport_roles, sql_checks.STACKED_AIRPORT_ROLES),
+        (jobs.geocode_places, sql_checks.GEOCODED_PLACES),
+        (jobs.geocode_misses, sql_checks.GEOCODE_MISSES),
+        (jobs.fact_reconciliation, sql_checks.FACT_RECONCILIATION),
+        (jobs.unparseable_value_counts, sql_checks.UNPARSEABLE_VALUE_COUNTS),
+        (jobs.raw_column_profile, sql_checks.RAW_COLUMN_PROFILE),
     ],
+    ids=lambda v: getattr(v, "__name__", "sql"),
 )
 def test_job_equals_reference_sql(spark, sf001, duck, job, sql):
     assert _bag(job(spark, sf001).collect()) == _bag(duck.execute(sql).fetchall())
