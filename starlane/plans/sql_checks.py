@@ -284,3 +284,35 @@ RAW_COLUMN_PROFILE = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE {c} <> '' AND {c} <> {_TRIM.format(c=c)}) AS padded FROM legs_raw"
     for i, c in enumerate(RAW_COLUMNS)
 )
+
+_DIM_FIELDS = {
+    "empresas": ("id_empresa", ("sg_empresa_icao", "sg_empresa_iata", "nm_empresa", "ds_tipo_empresa")),
+    "aeronaves": ("id_equipamento", ("sg_equipamento_icao",)),
+    "digito_identificador": ("id_di", ("cd_di", "ds_di", "ds_grupo_di")),
+}
+
+DIMENSION_ATTRIBUTE_CONFLICTS = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{name}' AS dimension, id, count(DISTINCT t) AS variants, count(*) AS rows FROM ("
+        f"SELECT {_INT.format(c=key)} AS id, row({', '.join(f'coalesce({a}, {chr(39)}{chr(39)})' for a in attrs)}) AS t "
+        f"FROM legs_raw) x GROUP BY id HAVING count(DISTINCT t) > 1"
+        for name, (key, attrs) in _DIM_FIELDS.items()
+    ]
+    + [
+        f"SELECT 'aerodromos' AS dimension, id, count(DISTINCT t) AS variants, count(*) AS rows FROM ("
+        f"SELECT id_origem AS id, row(icao_origem, iata_origem, nome_origem, mun_origem, uf_origem, reg_origem, pais_origem, cont_origem) AS t FROM e "
+        f"UNION ALL SELECT id_destino, row(icao_destino, iata_destino, nome_destino, mun_destino, uf_destino, reg_destino, pais_destino, cont_destino) FROM e"
+        f") x GROUP BY id HAVING count(DISTINCT t) > 1"
+    ]
+)
+DIMENSION_ATTRIBUTE_CONFLICTS = f"WITH e AS (SELECT {_ENDS} FROM legs_raw)\n" + DIMENSION_ATTRIBUTE_CONFLICTS
+
+_COMPARED = sorted(c for c in RAW_COLUMNS if c not in ("id_basica", "id_arquivo", "nm_arquivo", "nr_linha", "dt_sistema"))
+
+RESTATED_LEGS = f"""SELECT id_basica,
+       count(DISTINCT id_arquivo) + max((id_arquivo IS NULL)::INT) AS versions,
+       list_sort(list_distinct(list(nm_arquivo) FILTER (WHERE nm_arquivo IS NOT NULL))) AS arquivos,
+       list_filter([{', '.join(f"CASE WHEN count(DISTINCT {c}) + max(({c} IS NULL)::INT) > 1 THEN '{c}' END" for c in _COMPARED)}],
+                   lambda x: x IS NOT NULL) AS changed
+FROM legs_raw GROUP BY id_basica
+HAVING count(DISTINCT id_arquivo) + max((id_arquivo IS NULL)::INT) > 1"""

@@ -63,6 +63,8 @@ def duck(sf001):
         (jobs.fact_reconciliation, sql_checks.FACT_RECONCILIATION),
         (jobs.unparseable_value_counts, sql_checks.UNPARSEABLE_VALUE_COUNTS),
         (jobs.raw_column_profile, sql_checks.RAW_COLUMN_PROFILE),
+        (jobs.dimension_attribute_conflicts, sql_checks.DIMENSION_ATTRIBUTE_CONFLICTS),
+        (jobs.restated_legs, sql_checks.RESTATED_LEGS),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
