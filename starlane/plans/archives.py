@@ -16,7 +16,7 @@ from starlane.operators.columns import normalize
 from starlane.operators.dimensions import insert_new_members
 from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
-from starlane.sources.archives import archive_inventory, land_months, read_archive_rows
+from starlane.sources.archives import archive_inventory, inspect_archives, land_months, mark_superseded, read_archive_rows
 from starlane.sources.storage import cut_lineage, scratch_path
 from starlane.sources.tables import read_table, write_if_absent, write_table
 from starlane.spec import TableSpec
@@ -123,7 +123,7 @@ def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
     newer delivery has its fact partition replaced; dimension members are only
     ever inserted.  Returns the fact as stored, ``year`` and ``month`` kept.
     """
-    inv = cut_lineage(inventory(archives))
+    inv = cut_lineage(mark_superseded(_inspected(spark, archives, root)))
     chosen = inv.where(F.col("readable") & ~F.col("superseded")).select("path", "year", "month")
     loaded = _read_or_none(spark, f"{root}/_deliveries")
     todo = chosen if loaded is None else chosen.join(loaded, ["path", "year", "month"], "left_anti")
@@ -167,6 +167,17 @@ def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
     return read_table(spark, f"{root}/fact_voos")
 
 
+def _inspected(spark: SparkSession, archives: DataFrame, root: str) -> DataFrame:
+    """Inspection results of every archive, unzipping only paths not seen by
+    an earlier run; the results are kept in ``root/_inspected``."""
+    path = f"{root}/_inspected"
+    known = _read_or_none(spark, path)
+    fresh_archives = archives if known is None else archives.join(known.select("path"), "path", "left_anti")
+    fresh = inspect_archives(fresh_archives, HEADER)
+    fresh.write.mode("append").parquet(path)
+    return read_table(spark, path)
+
+
 def _normalized_with_month(raw: DataFrame) -> DataFrame:
     return normalize(raw, None, fl.CONVENTION, keep=("year", "month"))
 

@@ -97,15 +97,12 @@ def with_archive_month(df: DataFrame) -> DataFrame:
     )
 
 
-def archive_inventory(archives: DataFrame, header: str) -> DataFrame:
-    """One row per archive: month, delivery, readability, header check, line count
-    and whether a later readable delivery of the same month supersedes it."""
+def inspect_archives(archives: DataFrame, header: str) -> DataFrame:
+    """Per archive: month, delivery, landing time, readability, header check and
+    data line count.  This is the expensive part of an inventory (it unzips
+    every archive), so callers can keep its result and inspect only new paths."""
     info = archives.select("path", "content").mapInPandas(_inspect, _INFO_SCHEMA)
     inv = with_archive_month(archives.select("path", "modification_time")).join(info, "path")
-    later = Window.partitionBy("year", "month").orderBy(F.col("modification_time").desc(), F.col("path").desc())
-    latest = F.first(F.when(F.col("readable"), F.struct("modification_time", "path")), ignorenulls=True).over(
-        later.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
     return inv.select(
         "path",
         "year",
@@ -115,10 +112,28 @@ def archive_inventory(archives: DataFrame, header: str) -> DataFrame:
         "readable",
         (F.col("readable") & (F.col("first_line") == F.lit(header))).alias("header_ok"),
         F.col("data_lines").cast("long").alias("data_lines"),
-        (latest.isNotNull() & ((latest.modification_time > F.col("modification_time")) | ((latest.modification_time == F.col("modification_time")) & (latest.path > F.col("path"))))).alias("superseded"),
     )
 
 
+def mark_superseded(inspected: DataFrame) -> DataFrame:
+    """Add ``superseded``: another readable archive of the same month landed
+    later (ties broken by path).  A window over archive metadata only."""
+    order = Window.partitionBy("year", "month").orderBy(F.col("landed_at").desc(), F.col("path").desc())
+    latest = F.first(F.when(F.col("readable"), F.struct("landed_at", "path")), ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    later = (latest.landed_at > F.col("landed_at")) | (
+        (latest.landed_at == F.col("landed_at")) & (latest.path > F.col("path"))
+    )
+    return inspected.withColumn("superseded", latest.isNotNull() & later)
+
+
+def archive_inventory(archives: DataFrame, header: str) -> DataFrame:
+    """One row per archive: month, delivery, readability, header check, line count
+    and whether a later readable delivery of the same month supersedes it."""
+    return mark_superseded(inspect_archives(archives, header))
+
+
 def read_archive_rows(archives: DataFrame, schema: StructType) -> DataFrame:
     """The data lines of every readable archive as rows of ``schema`` (all strings),
     tagged with ``path``, ``year``, ``month`` and ``line_number``.
