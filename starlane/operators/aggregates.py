@@ -56,7 +56,30 @@ def safe_ratio(num: Column, den: Column) -> Column:
 def cap_rows(df: DataFrame, order_by, n: int = 100_000) -> DataFrame:
     """The first ``n`` rows in a repeatable order (ascending, nulls first).
 
-    A global sort with a limit runs as a per-partition top-n followed by one
-    merge of at most ``n`` rows per partition.
+    ``orderBy().limit(n)`` would send every partition's own top ``n`` rows to
+    one task, which for a large ``n`` and many partitions is most of the
+    data.  Instead the rows are sorted globally (range partitioned, so
+    partition ``p`` holds only rows before those of ``p + 1``), each row's
+    position is its partition's offset plus its index inside the partition,
+    and rows from position ``n`` on are dropped.  Only one count per
+    partition is ever gathered in a single task.
     """
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        # the low 33 bits of this id count rows within their partition
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    position = F.col("_offset") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    return (
+        ordered.join(F.broadcast(offsets), "_part")
+        .where(position < n)
+        .select(*df.columns)
+    )

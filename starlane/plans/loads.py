@@ -135,3 +135,37 @@ def build_star_schema_job(spark: SparkSession, folder: str) -> DataFrame:
     """One batch run from the raw feed to all six warehouse tables."""
     raw, gazetteer = _read(spark, folder)
     return build_star_schema(spark, raw, gazetteer, scratch_path(spark, "warehouse"))
+
+
+def fact_key_integrity(fact: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per foreign key of the fact: its dimension, fact rows, and orphan rows
+    whose key has no member (zero for a consistent warehouse).
+
+    Each check is a left join of the key column to the dimension's distinct
+    keys, broadcast after a size check, counting all rows and unmatched rows
+    in one aggregation; the nine checks are one union.
+    """
+    from starlane.operators.keys import broadcast_if_small
+
+    keys = {
+        name: broadcast_if_small(df.select(F.col("id").alias("_member")).distinct()) for name, df in tables.items()
+    }
+    out = None
+    for lk in fl.LOOKUPS:
+        part = (
+            fact.select(lk.foreign_key)
+            .join(keys[lk.dimension], F.col(lk.foreign_key) == F.col("_member"), "left")
+            .agg(F.count(F.lit(1)).alias("fact_rows"), F.count_if(F.col("_member").isNull()).alias("orphan_rows"))
+            .select(F.lit(lk.foreign_key).alias("foreign_key"), F.lit(lk.dimension).alias("dimension"), "fact_rows", "orphan_rows")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def fact_key_integrity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then check every fact key against its stored dimension."""
+    raw, gazetteer = _read(spark, folder)
+    root = scratch_path(spark, "warehouse")
+    build_star_schema(spark, raw, gazetteer, root)
+    tables = {name: read_table(spark, f"{root}/{name}") for name in fl.TABLES if name != "fact_voos"}
+    return fact_key_integrity(read_table(spark, f"{root}/fact_voos"), tables)

@@ -31,8 +31,13 @@ def register_external_tables(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(db)}")
     for name in names:
         location = f"{root}/{name}".replace("'", "\\'")
-        columns = f"({_ddl(schemas[name])})" if schemas and name in schemas else ""
-        options = "OPTIONS (header 'true', escape '\"')" if fmt == "csv" else ""
+        declared = bool(schemas and name in schemas)
+        columns = f"({_ddl(schemas[name])})" if declared else ""
+        options = ""
+        if fmt == "csv":
+            # a declared schema is used as given; otherwise types are inferred from the files
+            infer = "" if declared else ", inferSchema 'true'"
+            options = f"OPTIONS (header 'true', escape '\"'{infer})"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {quote(db)}.{quote(name)} {columns} USING {fmt} {options} LOCATION '{location}'"
         )

@@ -116,3 +116,17 @@ def test_dimensions_have_unique_ids_and_member_zero(spark, odd):
         assert dim.where("id = 0").count() == 1
     dim = wh.aircraft_dimension(raw)
     assert dim.where(F.col("sigla_icao").isNull()).count() == 0
+
+
+def test_cap_rows_matches_brute_force(spark):
+    from starlane.operators.aggregates import cap_rows
+
+    random.seed(3)
+    rows = [(random.randint(0, 50), random.choice(["a", "b", None]), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, s string, i int").repartition(7)
+    ordered = sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or "", r[2]))
+    for n in (0, 1, 10, 999, 3000, 5000):
+        got = sorted((tuple(r) for r in cap_rows(df, ["k", "s", "i"], n).collect()), key=repr)
+        assert got == sorted(ordered[:n], key=repr)
+    plan = cap_rows(df, ["k", "s", "i"], 10)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" not in plan

@@ -156,12 +156,16 @@ def test_top_routes_and_exact_distincts(spark, fact, calendar):
     assert usage.agg(F.sum("voos")).first()[0] == fact.count()
 
 
-def test_cap_serving_rows_orders_and_limits(spark, tiny):
+def test_cap_serving_rows_keeps_the_first_rows(spark, tiny):
     capped = jobs.cap_serving_rows(spark, tiny, limit=50).collect()
-    full = jobs.flight_geo_dataset(spark, tiny)
-    assert len(capped) == 50
-    first = sorted(full.collect(), key=lambda r: (r.Decolagem, r.Pouso, r.Aeronave, r.Tipo_linha, r.Assentos_ofertados))[0]
-    assert (capped[0].Decolagem, capped[0].Pouso) == (first.Decolagem, first.Pouso)
+    full = jobs.flight_geo_dataset(spark, tiny).collect()
+    order = list(jobs.SERVING_ORDER) + [c for c in fl.SERVING_COLUMNS if c not in jobs.SERVING_ORDER]
+
+    def key(r):
+        return tuple((r[c] is not None, r[c] if r[c] is not None else 0) for c in order)
+
+    expected = sorted(full, key=key)[:50]
+    assert sorted(map(key, capped)) == sorted(map(key, expected))
 
 
 def test_serving_dataset_sides(spark, tiny):

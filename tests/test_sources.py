@@ -107,3 +107,21 @@ def test_star_schema_and_catalog_are_idempotent(spark, tiny, scratch):
         "dim_aerodromos": 12, "dim_datas": 13, "fact_voos": 51,
     }
     assert {k: v[1] for k, v in got.items()} == first
+
+
+def test_fact_key_integrity_finds_orphans(spark, tiny, scratch):
+    raw = spark.read.parquet(f"{tiny}/legs_raw.parquet")
+    gaz = spark.read.parquet(f"{tiny}/gazetteer.parquet")
+    loads.build_star_schema(spark, raw, gaz, scratch)
+    from starlane.sources.tables import read_table
+
+    tables = {n: read_table(spark, f"{scratch}/{n}") for n in fl.TABLES if n != "fact_voos"}
+    fact = read_table(spark, f"{scratch}/fact_voos")
+    clean = {r.foreign_key: (r.fact_rows, r.orphan_rows) for r in loads.fact_key_integrity(fact, tables).collect()}
+    assert set(clean) == set(fl.FACT_KEYS) and all(o == 0 and n == fact.count() for n, o in clean.values())
+    # drop one airline from its dimension: exactly its legs become orphans
+    victim = fact.first().id_companhia
+    tables["dim_empresas"] = tables["dim_empresas"].where(F.col("id") != victim)
+    broken = {r.foreign_key: r.orphan_rows for r in loads.fact_key_integrity(fact, tables).collect()}
+    assert broken["id_companhia"] == fact.where(F.col("id_companhia") == victim).count() > 0
+    assert sum(v for k, v in broken.items() if k != "id_companhia") == 0
