@@ -74,7 +74,9 @@ def test_job_equals_reference_sql(spark, sf001, duck, job, sql):
 
 @pytest.fixture(scope="module")
 def fact(spark, sf001):
-    return jobs.flight_fact(spark, sf001).persist()
+    cached = jobs.flight_fact(spark, sf001).persist()
+    yield cached
+    cached.unpersist()
 
 
 @pytest.fixture(scope="module")

@@ -31,6 +31,8 @@ def test_numbering_gathers_only_bucket_sizes(spark, sf001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
+    # a fact cached by another test would stand in for the scan
+    spark.catalog.clearCache()
     plan = _plan(jobs.flights_per_airline_year(spark, sf001))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert schema.startswith("struct<id_empresa:string,dt_referencia:string,dt_partida_real:string,dt_chegada_real:string,dt_si")
