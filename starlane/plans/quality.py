@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlane.functions.parsing import parse_date, quote, value_status_sql
-from starlane.operators.columns import output_names
 from starlane.plans import flights as fl
 from starlane.plans.warehouse import airport_offers, dimension_rows
 from starlane.spec import STRING
@@ -192,7 +191,3 @@ def dimension_attribute_conflicts(raw: DataFrame) -> DataFrame:
         )
         out = per_id if out is None else out.unionByName(per_id)
     return out
-
-
-def dimension_names(spec) -> list[str]:
-    return output_names(spec.columns(list(fl.RAW_COLUMNS)), fl.CONVENTION, spec.strip_globs)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from starlane.functions.dates import date_series, half_year, period_label, year_month_code
 from starlane.functions.geo import place_search_key
 from starlane.functions.parsing import quote
-from starlane.operators.columns import normalize, output_names, typed_expr
+from starlane.operators.columns import normalize, output_names, project_fact, typed_expr
 from starlane.operators.dimensions import add_surrogate_key, dedupe_by_key
 from starlane.operators.geo import geocode, nearest_places
-from starlane.operators.keys import lookup_date_keys, resolve_keys
+from starlane.operators.keys import join_roles, lookup_date_keys, resolve_keys
 from starlane.plans import flights as fl
 from starlane.sources.storage import cut_lineage
 from starlane.spec import TableSpec
@@ -198,8 +198,10 @@ def fact_with_status(
 
 
 def flight_fact(legs: DataFrame, calendar: DataFrame, dims: dict[str, DataFrame] | None = None) -> DataFrame:
-    """One row per normalized leg whose nine lookups match, keys first."""
-    return fact_with_status(legs, calendar, dims).where(F.col("reason").isNull()).select(*fl.FACT_COLUMNS)
+    """One row per normalized leg whose nine lookups match: the keys, then the
+    columns the fact spec keeps, in raw order."""
+    loaded = fact_with_status(legs, calendar, dims).where(F.col("reason").isNull())
+    return project_fact(loaded, list(fl.FACT_KEYS), fl.FACT, fl.RAW_COLUMNS, fl.CONVENTION)
 
 
 def kept_legs(legs: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -215,36 +217,26 @@ def rejected_legs(legs: DataFrame, calendar: DataFrame, dims: dict[str, DataFram
 
 
 def flight_geo_dataset(fact: DataFrame, airlines: DataFrame, airports: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The 16-column serving dataset: take-off feeds the origin columns, landing the destination ones."""
-    from starlane.operators.keys import broadcast_if_small
-
-    cal = broadcast_if_small(calendar.select("id", "data"))
-    air = broadcast_if_small(airlines.select("id", "nome"))
-    ports = broadcast_if_small(
-        airports.select("id", "nome_municipio", "nome_pais", "latitude", "longitude", "alpha2code")
-    )
-
-    def end(prefix: str):
-        return ports.select(
-            F.col("id").alias(f"_{prefix}_id"),
-            F.col("nome_municipio").alias(f"Cidade_{prefix}"),
-            F.col("nome_pais").alias(f"Pais_{prefix}"),
-            F.col("latitude").alias(f"Latitude_{prefix}"),
-            F.col("longitude").alias(f"Longitude_{prefix}"),
-            F.col("alpha2code").alias(f"Alpha2Code_{prefix}"),
-        )
+    """The 16-column serving dataset: take-off feeds the origin columns, landing the destination ones.
 
+    Airline, calendar and airport are joined by role; each dimension is
+    size-checked once and broadcast to the fact.
+    """
     f = fact.select(
         "id_companhia", "id_aerodromo_decolagem", "id_aerodromo_pouso", "id_data_decolagem", "id_data_pouso",
         F.col("descricao_modelo").alias("Aeronave"),
         F.col("descricao_natureza_tipo_linha").alias("Tipo_linha"),
         F.col("numero_assentos_ofertados").alias("Assentos_ofertados"),
     )
-    out = (
-        f.join(air.select(F.col("id").alias("_cia"), F.col("nome").alias("Companhia")), F.col("id_companhia") == F.col("_cia"))
-        .join(cal.select(F.col("id").alias("_dd"), F.col("data").alias("Decolagem")), F.col("id_data_decolagem") == F.col("_dd"))
-        .join(cal.select(F.col("id").alias("_dp"), F.col("data").alias("Pouso")), F.col("id_data_pouso") == F.col("_dp"))
-        .join(end("origem"), F.col("id_aerodromo_decolagem") == F.col("_origem_id"))
-        .join(end("destino"), F.col("id_aerodromo_pouso") == F.col("_destino_id"))
+    f = join_roles(f, airlines, {"companhia": ("id_companhia", {"Companhia": "nome"})})
+    f = join_roles(f, calendar, {"decolagem": ("id_data_decolagem", {"Decolagem": "data"}), "pouso": ("id_data_pouso", {"Pouso": "data"})})
+    place = {"Cidade": "nome_municipio", "Pais": "nome_pais", "Latitude": "latitude", "Longitude": "longitude", "Alpha2Code": "alpha2code"}
+    f = join_roles(
+        f,
+        airports,
+        {
+            "origem": ("id_aerodromo_decolagem", {f"{k}_origem": v for k, v in place.items()}),
+            "destino": ("id_aerodromo_pouso", {f"{k}_destino": v for k, v in place.items()}),
+        },
     )
-    return out.select(*fl.SERVING_COLUMNS)
+    return f.select(*fl.SERVING_COLUMNS)
