@@ -168,14 +168,13 @@ def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
 
 
 def _inspected(spark: SparkSession, archives: DataFrame, root: str) -> DataFrame:
-    """Inspection results of every archive, unzipping only paths not seen by
-    an earlier run; the results are kept in ``root/_inspected``."""
+    """Inspection results of the given archives, unzipping only paths not seen
+    by an earlier run; results are kept in ``root/_inspected``."""
     path = f"{root}/_inspected"
     known = _read_or_none(spark, path)
     fresh_archives = archives if known is None else archives.join(known.select("path"), "path", "left_anti")
-    fresh = inspect_archives(fresh_archives, HEADER)
-    fresh.write.mode("append").parquet(path)
-    return read_table(spark, path)
+    inspect_archives(fresh_archives, HEADER).write.mode("append").parquet(path)
+    return read_table(spark, path).join(archives.select("path"), "path", "left_semi")
 
 
 def _normalized_with_month(raw: DataFrame) -> DataFrame:
@@ -193,7 +192,7 @@ def rebuild_restated_months_job(spark: SparkSession, folder: str) -> DataFrame:
     archives = read_archives(spark, folder)
     gazetteer = read_gazetteer(spark, folder)
     root = scratch_path(spark, "restated")
-    inv = inventory(archives)
+    inv = _inspected(spark, archives, root)
     first = inv.where(F.col("readable")).groupBy("year", "month").agg(
         F.min(F.struct("landed_at", "path")).alias("_f")
     ).select(F.col("_f.path").alias("path"))
