@@ -101,12 +101,17 @@ def dimension_schema(spark: SparkSession, name: str) -> StructType:
     return normalize(empty, PLAIN[name], fl.CONVENTION).schema
 
 
-def start_fact_stream(spark: SparkSession, raw: DataFrame, root: str, calendar: DataFrame, every: str | None = None):
+FACT_SALTS = 8
+
+
+def start_fact_stream(spark: SparkSession, raw: DataFrame, root: str, calendar: DataFrame, every: str | None = None, salts: int = FACT_SALTS):
     """Stream the fact, joining the raw stream with the dimension streams.
 
     Dates are looked up in the static calendar first (a failing date drops
     the leg, as in batch), then each entity key waits in join state for its
-    member's row in the dimension's stream.
+    member's row in the dimension's stream.  The joins are salted (see
+    ``stream_resolve_keys``) so a hot airline or airport does not put its
+    share of all legs in one state partition.
     """
     legs = wh.normalize_legs(raw)
     cal = F.broadcast(calendar.select("data", "id"))
@@ -117,7 +122,9 @@ def start_fact_stream(spark: SparkSession, raw: DataFrame, root: str, calendar:
     for lk in fl.ENTITY_LOOKUPS:
         path = f"{root}/{lk.dimension}"
         streams[lk.foreign_key] = read_stream(spark, path, dimension_schema(spark, lk.dimension)).select("id")
-    fact = stream_resolve_keys(legs, streams, fl.ENTITY_LOOKUPS).select(*fl.FACT_COLUMNS)
+    fact = stream_resolve_keys(
+        legs, streams, fl.ENTITY_LOOKUPS, salts=salts, salt_by=("id_basica", "id_arquivo", "numero_linha")
+    ).select(*fl.FACT_COLUMNS)
     return append_to_files(fact, f"{root}/fact_voos", f"{root}/_checkpoints/fact_voos", every=every)
 
 

@@ -55,20 +55,32 @@ def append_to_files(sdf: DataFrame, path: str, checkpoint: str, fmt: str = "parq
     return with_trigger(writer, every).start(path)
 
 
-def stream_resolve_keys(sdf: DataFrame, dim_streams: dict[str, DataFrame], lookups) -> DataFrame:
+def stream_resolve_keys(sdf: DataFrame, dim_streams: dict[str, DataFrame], lookups, salts: int = 1, salt_by=()) -> DataFrame:
     """Chain one stream-stream inner join per lookup, adding each foreign key.
 
     Each dimension stream is projected to its match column and key.  With no
     watermark, a fact row waits in join state until its member arrives, and
     a member waits for later facts; both sides' state grows with the data.
+
+    With ``salts`` > 1 the join key is (key, salt): a fact row's salt is a
+    hash of its ``salt_by`` columns and every member is repeated once per
+    salt, so a hot key (one airline with a third of the legs) is held in
+    ``salts`` state partitions instead of one, while each leg still meets
+    exactly one copy of its member.
     """
     out = sdf
+    if salts > 1:
+        out = out.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(salts)).cast("int"))
     for lk in lookups:
         side = dim_streams[lk.foreign_key].select(
             F.col(lk.dim_column).alias(f"_m_{lk.foreign_key}"), F.col(lk.key).alias(lk.foreign_key)
         )
-        out = out.join(side, F.col(lk.fact_column) == F.col(f"_m_{lk.foreign_key}"), "inner").drop(f"_m_{lk.foreign_key}")
-    return out
+        cond = F.col(lk.fact_column) == F.col(f"_m_{lk.foreign_key}")
+        if salts > 1:
+            side = side.withColumn(f"_s_{lk.foreign_key}", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+            cond = cond & (F.col("_salt") == F.col(f"_s_{lk.foreign_key}"))
+        out = out.join(side, cond, "inner").drop(f"_m_{lk.foreign_key}", f"_s_{lk.foreign_key}")
+    return out.drop("_salt") if salts > 1 else out
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:

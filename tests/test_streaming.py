@@ -139,3 +139,19 @@ def test_running_counts_equal_batch_counts(spark, feed, scratch, tiny):
     legs = wh.normalize_legs(raw)
     expected = legs.groupBy("id_empresa", F.trunc("data_referencia", "month").alias("mes")).agg(F.count(F.lit(1)).alias("legs"))
     assert _bag(got.collect()) == _bag(expected.collect())
+
+
+def test_salted_key_resolution_matches_plain(spark):
+    from starlane.spec import KeyLookup
+    from starlane.streaming.loaders import stream_resolve_keys
+
+    # one hot airline holds most legs; the other key has a missing member
+    legs = spark.createDataFrame(
+        [(i, 7 if i % 10 else 8, i % 3) for i in range(300)], "leg int, airline int, line int"
+    )
+    dims = {"fk": spark.createDataFrame([(7,), (9,)], "id int")}
+    lookups = (KeyLookup("d", "fk", "airline"),)
+    plain = stream_resolve_keys(legs, dims, lookups)
+    salted = stream_resolve_keys(legs, dims, lookups, salts=8, salt_by=("leg", "line"))
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    assert salted.count() == 270
