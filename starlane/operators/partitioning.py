@@ -13,5 +13,10 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise run every per-row step in a single task.  The round-robin
     shuffle is skew-free whatever the keys.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (such as remote clients) keep the input as it is
+        return df
+    return df.repartition(cores) if parts < cores else df

@@ -67,7 +67,7 @@ def test_insert_new_members_never_changes_known(spark):
 
 
 def test_merge_in_delivery_order_equals_sequential_merges(spark):
-    # deliveries given out of order; names without year-month go last
+    # made-up deliveries, given out of order; names without year-month go last
     rows = [
         (1, "late", "basica2001-02.txt"),
         (1, "first", "basica2001-01.txt"),

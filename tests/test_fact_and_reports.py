@@ -104,6 +104,7 @@ def test_fact_with_dimensions_equals_self_resolved(spark, sf001, fact, calendar)
 
 
 def test_repeated_rows_stay_and_null_ids_are_member_zero(spark, calendar):
+    # made-up legs for the test: two identical rows and one with a system date past the calendar
     base = {c: None for c in fl.RAW_COLUMNS}
     base.update(id_basica="1", dt_referencia="2005-01-01", dt_partida_real="2005-01-01",
                 dt_chegada_real="2005-01-02", dt_sistema="2005-02-01 00:00:00", nm_arquivo="basica2005-01.txt")

@@ -43,6 +43,7 @@ def test_nearest_places_small_start_cell_still_exact(spark):
 
 
 def test_geocode_best_rank_then_place_and_misses_kept(spark):
+    # a made-up gazetteer: two rank-1 candidates, one spelled in other case and padded
     gaz = spark.createDataFrame(
         [(5, "Lisboa,  - PORTUGAL", 1, 1.0, 2.0, "PT"), (3, " lisboa,  - portugal ", 1, 3.0, 4.0, "PT"),
          (1, "Lisboa,  - PORTUGAL", 2, 5.0, 6.0, "PT"), (9, "Porto, X - PORTUGAL", 1, None, None, None)],

@@ -83,6 +83,7 @@ def test_dimension_csv_roundtrip(spark, tiny, scratch):
     raw = spark.read.parquet(f"{tiny}/legs_raw.parquet")
     gaz = spark.read.parquet(f"{tiny}/gazetteer.parquet")
     airports = wh.airport_dimension(raw, gaz)
+    # a made-up airport with quotes, separators, accents, an empty state and no coordinates
     odd_row = spark.createDataFrame(
         [(99999, "", "", 'Aero "Quote"; x, y', "São", "", "", "PAÍS", "", None, None, "")], airports.schema
     )
