@@ -64,7 +64,7 @@ def insert_new_members(existing: DataFrame, incoming: DataFrame, key: str = "id"
 
 
 def number_in_order(df: DataFrame, column: str, out: str = "numero", bucket_bits: int = 20) -> DataFrame:
-    """Number the distinct values of an integer column 1..n in ascending order.
+    """Number the distinct non-null values of an integer column 1..n in ascending order.
 
     A plain ``row_number()`` over an unpartitioned window runs in one task.
     Instead values are cut into buckets of ``2**bucket_bits`` consecutive
@@ -74,7 +74,7 @@ def number_in_order(df: DataFrame, column: str, out: str = "numero", bucket_bits
     ``2**(32 - bucket_bits)`` rows for 32-bit values, which bounds the
     broadcast of the offsets.
     """
-    values = df.select(F.col(column)).distinct().withColumn(
+    values = df.select(F.col(column)).where(F.col(column).isNotNull()).distinct().withColumn(
         "_bucket", F.shiftright(F.col(column).cast("long"), bucket_bits)
     )
     sizes = values.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

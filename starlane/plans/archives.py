@@ -121,7 +121,9 @@ def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
     partition); dimensions and fact are then built from those landed months.
     Months whose chosen archive is unchanged are not touched; a month with a
     newer delivery has its fact partition replaced; dimension members are only
-    ever inserted.  Returns the fact as stored, ``year`` and ``month`` kept.
+    ever inserted.  ``archives`` may be the whole landing listing or only new
+    deliveries.  Returns the fact as served (see ``current_fact``), with
+    ``year``, ``month`` and the source ``archive`` kept.
     """
     inv = cut_lineage(mark_superseded(_inspected(spark, archives, root)))
     chosen = inv.where(F.col("readable") & ~F.col("superseded")).select("path", "year", "month")
@@ -129,11 +131,15 @@ def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
     todo = chosen if loaded is None else chosen.join(loaded, ["path", "year", "month"], "left_anti")
     todo = cut_lineage(todo)
     rows = read_archive_rows(archives.join(todo.select("path"), "path", "left_semi"), fl.RAW_SCHEMA)
-    land_months(rows.select(*fl.RAW_COLUMNS, "year", "month"), f"{root}/raw")
+    land_months(rows.select(*fl.RAW_COLUMNS, "year", "month", F.col("path").alias("archive")), f"{root}/raw")
+    # A re-delivered month's partition is replaced only if the new delivery
+    # lands rows; reading through the month's current archive also drops the
+    # old rows when it lands none (a header-only delivery).
+    current = F.broadcast(todo.select("year", "month", F.col("path").alias("archive")))
     raw = (
         spark.read.parquet(f"{root}/raw")
-        .join(F.broadcast(todo.select("year", "month")), ["year", "month"], "left_semi")
-        .select(*fl.RAW_COLUMNS, "year", "month")
+        .join(current, ["year", "month", "archive"], "left_semi")
+        .select(*fl.RAW_COLUMNS, "year", "month", "archive")
     )
 
     calendar_path = f"{root}/dim_datas"
@@ -156,15 +162,32 @@ def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
         dims[name] = read_table(spark, path)
 
     status = wh.fact_with_status(_normalized_with_month(raw), calendar, dims)
-    fact = status.where(F.col("reason").isNull()).select(*fl.FACT_COLUMNS, "year", "month")
+    fact = status.where(F.col("reason").isNull()).select(*fl.FACT_COLUMNS, "archive", "year", "month")
     (
         fact.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
         .parquet(f"{root}/fact_voos")
     )
-    chosen.write.mode("overwrite").parquet(f"{root}/_deliveries")
-    return read_table(spark, f"{root}/fact_voos")
+    # months this run did not see keep the delivery an earlier run recorded
+    deliveries = chosen if loaded is None else chosen.unionByName(
+        loaded.join(chosen.select("year", "month"), ["year", "month"], "left_anti")
+    )
+    cut_lineage(deliveries).write.mode("overwrite").parquet(f"{root}/_deliveries")
+    return current_fact(spark, root)
+
+
+def current_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact as served: per month, only rows of its current delivery.
+
+    A month whose new delivery loaded no rows (all rejected, or header only)
+    keeps its old partition on disk, but the deliveries table no longer names
+    that archive, so those rows are not served.
+    """
+    deliveries = read_table(spark, f"{root}/_deliveries").select("year", "month", F.col("path").alias("archive"))
+    return read_table(spark, f"{root}/fact_voos").join(
+        F.broadcast(deliveries), ["year", "month", "archive"], "left_semi"
+    )
 
 
 def _inspected(spark: SparkSession, archives: DataFrame, root: str) -> DataFrame:
@@ -178,7 +201,7 @@ def _inspected(spark: SparkSession, archives: DataFrame, root: str) -> DataFrame
 
 
 def _normalized_with_month(raw: DataFrame) -> DataFrame:
-    return normalize(raw, None, fl.CONVENTION, keep=("year", "month"))
+    return normalize(raw, None, fl.CONVENTION, keep=("year", "month", "archive"))
 
 
 def rebuild_restated_months_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from starlane.operators.geo import best_candidates, nearest_places
 from starlane.operators.partitioning import spread
 from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
-from starlane.sources.storage import scratch_path
+from starlane.sources.storage import ensure_folder, scratch_path
 from starlane.sources.tables import read_table, write_if_absent
 from starlane.streaming.loaders import (
     append_to_files,
@@ -121,6 +121,9 @@ def start_fact_stream(spark: SparkSession, raw: DataFrame, root: str, calendar:
     streams = {}
     for lk in fl.ENTITY_LOOKUPS:
         path = f"{root}/{lk.dimension}"
+        # a dimension stream that has not committed a batch yet has no folder;
+        # an empty one lets the fact stream start and wait for its members
+        ensure_folder(spark, path)
         streams[lk.foreign_key] = read_stream(spark, path, dimension_schema(spark, lk.dimension)).select("id")
     fact = stream_resolve_keys(
         legs, streams, fl.ENTITY_LOOKUPS, salts=salts, salt_by=("id_basica", "id_arquivo", "numero_linha")

@@ -53,3 +53,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder (and parents) on whatever file system ``path``
+    names, through the session's Hadoop configuration; an existing folder is
+    left as it is."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        fs.mkdirs(hadoop_path)

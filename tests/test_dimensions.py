@@ -50,7 +50,8 @@ def test_dedupe_by_key_is_repeatable(spark):
 def test_number_in_order_matches_brute_force(spark):
     random.seed(7)
     values = [random.randint(-3000, 3000) for _ in range(2000)] + [0, 0, 5, 5]
-    df = spark.createDataFrame([(v,) for v in values], "k int")
+    # nulls are not numbered and leave no gap
+    df = spark.createDataFrame([(v,) for v in values] + [(None,), (None,)], "k int")
     # small buckets so the numbering crosses many of them
     got = {r.k: r.numero for r in number_in_order(df, "k", "numero", bucket_bits=6).collect()}
     expected = {v: i + 1 for i, v in enumerate(sorted(set(values)))}

@@ -126,3 +126,29 @@ def test_fact_key_integrity_finds_orphans(spark, tiny, scratch):
     broken = {r.foreign_key: r.orphan_rows for r in loads.fact_key_integrity(fact, tables).collect()}
     assert broken["id_companhia"] == fact.where(F.col("id_companhia") == victim).count() > 0
     assert sum(v for k, v in broken.items() if k != "id_companhia") == 0
+
+
+def test_header_only_redelivery_empties_its_month(spark, data_root, scratch):
+    from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
+    import datetime as dt
+
+    folder = f"{data_root}/sf0.01"
+    archives = spark.read.parquet(f"{folder}/archives.parquet")
+    gaz = spark.read.parquet(f"{folder}/gazetteer.parquet")
+    first = arch.rebuild_months(spark, archives, gaz, scratch)
+    before = {(r.year, r.month): r["count"] for r in first.groupBy("year", "month").count().collect()}
+    target = max(before.items(), key=lambda kv: kv[1])[0]
+    target = type("Month", (), {"year": target[0], "month": target[1]})
+    # a made-up later delivery of that month holding only the header line
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr(f"basica{target.year}-{target.month:02d}.txt", (";".join(fl.RAW_COLUMNS) + "\r\n").encode("iso-8859-1"))
+    content = buf.getvalue()
+    schema = StructType([StructField("path", StringType()), StructField("modification_time", TimestampNTZType()),
+                         StructField("length", LongType()), StructField("content", BinaryType())])
+    path = f"/landing/basica/{target.year}/basica{target.year}-{target.month:02d}_009.zip"
+    extra = spark.createDataFrame([(path, dt.datetime(2030, 1, 1), len(content), content)], schema)
+    after = arch.rebuild_months(spark, extra, gaz, scratch)
+    months = {(r.year, r.month): r["count"] for r in after.groupBy("year", "month").count().collect()}
+    assert (target.year, target.month) not in months
+    assert months == {k: v for k, v in before.items() if k != (target.year, target.month)}

@@ -97,9 +97,7 @@ def test_fact_stream_waits_for_late_dimensions(spark, feed, scratch, tiny):
     gaz = spark.read.parquet(f"{tiny}/gazetteer.parquet")
     calendar = wh.calendar_dimension(spark)
     located = streams.located_keys(gaz)
-    # the dimension tables exist but hold nothing yet
-    for name in ("dim_empresas", "dim_aeronaves", "dim_digito_identificador", "dim_aerodromos"):
-        os.makedirs(f"{root}/{name}")
+    # no dimension stream has run yet: the fact stream starts first
     _deliver(paths, 4)
     _run(streams.start_fact_stream(spark, streams.raw_stream(spark, folder, 2), root, calendar))
     assert read_table(spark, f"{root}/fact_voos").count() == 0
