@@ -55,7 +55,12 @@ def parse_double_sql(name: str, decimal_separator: str = ".") -> str:
     text = f"trim({quote(name)})"
     if decimal_separator == ",":
         text = f"CASE WHEN contains({text}, ',') AND NOT contains({text}, '.') THEN replace({text}, ',', '.') ELSE {text} END"
-    return f"CASE WHEN translate({text}, '0123456789+-.eE', '') = '' THEN try_cast({text} AS DOUBLE) END"
+    value = f"try_cast({text} AS DOUBLE)"
+    # an exponent too large for a double casts to infinity, which is not a figure
+    return (
+        f"CASE WHEN translate({text}, '0123456789+-.eE', '') = '' AND abs({value}) < CAST('Infinity' AS DOUBLE) "
+        f"THEN {value} END"
+    )
 
 
 def parse_date_sql(name: str) -> str:

@@ -92,6 +92,8 @@ def nearest_places(
         y.alias("_y"),
         z.alias("_z"),
     )
+    if start_cell is not None and start_cell <= 0:
+        raise ValueError("start_cell must be positive")
     if start_cell is None:
         n = max(cands.count(), 1)
         # about one place per cell on the sphere's surface

@@ -12,7 +12,7 @@ from starlane.plans.flights import RAW_COLUMNS
 _INT_PARSED = "try_cast(nullif(regexp_extract(trim({c}), '^([+-]?[0-9]+)([.][0-9]*)?$', 1), '') AS INTEGER)"
 _DOUBLE_PARSED = (
     "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
-    "THEN try_cast(trim({c}) AS DOUBLE) END"
+    "AND isfinite(try_cast(trim({c}) AS DOUBLE)) THEN try_cast(trim({c}) AS DOUBLE) END"
 )
 _DATE = "try_strptime(nullif(regexp_extract({c}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}', 0), ''), '%Y-%m-%d')::DATE"
 _INT = f"coalesce({_INT_PARSED}, 0)"

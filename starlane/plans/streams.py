@@ -66,9 +66,8 @@ def located_keys(gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def airport_members_stream(raw: DataFrame, located: DataFrame) -> DataFrame:
-    """New airports of a raw stream, each once, located on the map."""
-    members = stream_dedupe(wh.airport_offers(raw, with_role=False), ["id"])
+def locate_with(members: DataFrame, located: DataFrame) -> DataFrame:
+    """Airport members with coordinates and country code from a ``located_keys`` table."""
     key = search_key_norm(place_search_key(F.col("nome_municipio"), F.col("sigla_uf"), F.col("nome_pais")))
     return (
         members.withColumn("_key", key)
@@ -77,6 +76,11 @@ def airport_members_stream(raw: DataFrame, located: DataFrame) -> DataFrame:
     )
 
 
+def airport_members_stream(raw: DataFrame, located: DataFrame) -> DataFrame:
+    """New airports of a raw stream, each once, located on the map."""
+    return locate_with(stream_dedupe(wh.airport_offers(raw, with_role=False), ["id"]), located)
+
+
 def start_plain_dimensions(raw: DataFrame, root: str, every: str | None = None) -> list:
     """One insert-only stream per plain dimension, checkpointed per table."""
     queries = []
@@ -134,26 +138,30 @@ def start_fact_stream(spark: SparkSession, raw: DataFrame, root: str, calendar:
 def start_incremental_load(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame, root: str, calendar: DataFrame, every: str | None = None):
     """Load every table from each micro-batch: new members first, then facts and rejects.
 
-    A dimension gains the members no earlier batch wrote; the batch's legs
-    then resolve against all members so far.  Every table is written as a
+    A dimension gains the members no earlier batch wrote (new airports are
+    located through a table of every gazetteer key, built once per start);
+    the batch's legs then resolve against all members so far.  Every table is written as a
     ``batch_id=N`` folder that a replay overwrites with the same rows.
     """
+    located = located_keys(gazetteer)
+
+    def new_members(path: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Members of ``rows`` whose ids no batch before ``batch_id`` wrote, one per id."""
+        earlier = read_batches(spark, path, before=batch_id)
+        if earlier is None:
+            return dedupe_by_key(rows, ["id"])
+        return insert_new_members(earlier, rows).select(*rows.columns)
+
     def load(batch: DataFrame, batch_id: int) -> None:
         legs = wh.normalize_legs(spread(batch)).persist()
         dims = {}
         for name, spec in PLAIN.items():
             path = f"{root}/{name}"
-            earlier = read_batches(spark, path, before=batch_id)
-            fresh = dedupe_by_key(wh.dimension_rows_from_legs(legs, spec), ["id"])
-            new = fresh if earlier is None else insert_new_members(earlier.drop("batch_id"), fresh).select(*fresh.columns)
-            write_batch(new, path, batch_id)
+            write_batch(new_members(path, wh.dimension_rows_from_legs(legs, spec), batch_id), path, batch_id)
             dims[name] = read_batches(spark, path, before=batch_id + 1).drop("batch_id")
         path = f"{root}/dim_aerodromos"
-        earlier = read_batches(spark, path, before=batch_id)
-        offers = dedupe_by_key(wh.airport_offers_from_legs(legs, with_role=False), ["id"])
-        if earlier is not None:
-            offers = offers.join(earlier.select("id"), "id", "left_anti")
-        write_batch(wh.locate_airports(offers, gazetteer), path, batch_id)
+        offers = wh.airport_offers_from_legs(legs, with_role=False)
+        write_batch(locate_with(new_members(path, offers, batch_id), located), path, batch_id)
         dims["dim_aerodromos"] = read_batches(spark, path, before=batch_id + 1).drop("batch_id")
         status = wh.fact_with_status(legs, calendar, dims)
         write_batch(status.where(F.col("reason").isNull()).select(*fl.FACT_COLUMNS), f"{root}/fact_voos", batch_id)

@@ -41,7 +41,9 @@ def _member_text(content: bytes) -> str | None:
             if len(names) != 1:
                 return None
             return zf.read(names[0]).decode(ENCODING)
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, KeyError):
+    except Exception:
+        # any archive that cannot be opened and read (bad or truncated zip,
+        # encrypted member, unsupported compression) counts as unreadable
         return None
 
 

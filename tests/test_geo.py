@@ -67,3 +67,11 @@ def test_airport_dimension_rules(spark, sf001):
     # no coordinates means an empty country code
     assert dim.where(F.col("latitude").isNull() & (F.col("alpha2code") != "")).count() == 0
     assert dim.where(F.col("alpha2code").isNull()).count() == 0
+
+
+def test_nearest_places_rejects_a_non_positive_cell(spark):
+    import pytest
+
+    pdf = spark.createDataFrame([(1, 0.0, 0.0, "A")], "place_id long, latitude double, longitude double, cc string")
+    with pytest.raises(ValueError):
+        nearest_places(pdf.select("latitude", "longitude"), pdf, start_cell=0.0)

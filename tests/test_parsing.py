@@ -19,9 +19,9 @@ def test_int_rule(spark):
 
 
 def test_double_rule(spark):
-    values = ["1.5", "1,5", "NaN", "16777217", " 4140 ", "", None, "Infinity", "-0.25", "1e3"]
+    values = ["1.5", "1,5", "NaN", "16777217", " 4140 ", "", None, "Infinity", "-0.25", "1e3", "1e400", "-1e400", "1.5d"]
     got = [r[0] for r in _one_col(spark, values).select(parse_double("v")).collect()]
-    assert got == [1.5, None, None, 16777217.0, 4140.0, None, None, None, -0.25, 1000.0]
+    assert got == [1.5, None, None, 16777217.0, 4140.0, None, None, None, -0.25, 1000.0, None, None, None]
 
 
 def test_decimal_comma_option(spark):

@@ -152,3 +152,24 @@ def test_header_only_redelivery_empties_its_month(spark, data_root, scratch):
     months = {(r.year, r.month): r["count"] for r in after.groupBy("year", "month").count().collect()}
     assert (target.year, target.month) not in months
     assert months == {k: v for k, v in before.items() if k != (target.year, target.month)}
+
+
+def test_unsupported_zip_counts_as_unreadable(spark):
+    from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
+    import datetime as dt
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("basica2001-01.txt", "x")
+    raw = bytearray(buf.getvalue())
+    # a made-up archive claiming a compression method the reader does not support
+    for offset in (8, raw.rfind(b"PK\x01\x02") + 10):
+        raw[offset:offset + 2] = (9).to_bytes(2, "little")
+    schema = StructType([StructField("path", StringType()), StructField("modification_time", TimestampNTZType()),
+                         StructField("length", LongType()), StructField("content", BinaryType())])
+    archives = spark.createDataFrame(
+        [("/landing/basica/2001/basica2001-01_000.zip", dt.datetime(2001, 2, 1), len(raw), bytes(raw))], schema
+    )
+    row = arch.inventory(archives).first()
+    assert (row.readable, row.header_ok, row.data_lines) == (False, False, 0)
+    assert read_archive_rows(archives, fl.RAW_SCHEMA).count() == 0
