@@ -16,7 +16,14 @@ from starlane.operators.columns import normalize
 from starlane.operators.dimensions import insert_new_members
 from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
-from starlane.sources.archives import archive_inventory, inspect_archives, land_months, mark_superseded, read_archive_rows
+from starlane.sources.archives import (
+    archive_inventory,
+    inspect_archives,
+    land_months,
+    latest_deliveries,
+    mark_superseded,
+    read_archive_rows,
+)
 from starlane.sources.storage import cut_lineage, scratch_path
 from starlane.sources.tables import read_table, write_if_absent, write_table
 from starlane.spec import TableSpec
@@ -38,7 +45,7 @@ def archive_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
 def landed_rows(archives: DataFrame) -> DataFrame:
     """Per month, the data rows of its latest readable delivery, tagged with
     ``year``, ``month``, the archive ``path`` and the ``line_number``."""
-    latest = inventory(archives).where(F.col("readable") & ~F.col("superseded")).select("path")
+    latest = latest_deliveries(inventory(archives)).select("path")
     return read_archive_rows(archives.join(latest, "path", "left_semi"), fl.RAW_SCHEMA)
 
 
@@ -49,9 +56,9 @@ def land_monthly_archives(spark: SparkSession, folder: str) -> DataFrame:
     from starlane.plans.jobs import read_archives
 
     path = f"{scratch_path(spark, 'raw_zone')}/basica"
-    rows = landed_rows(read_archives(spark, folder))
-    land_months(rows.select(*fl.RAW_COLUMNS, "year", "month"), path)
-    return spark.read.parquet(path).select(*fl.RAW_COLUMNS, "year", "month")
+    rows = landed_rows(read_archives(spark, folder)).select(*fl.RAW_COLUMNS, "year", "month")
+    land_months(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*fl.RAW_COLUMNS, "year", "month")
 
 
 # ---- insert-only merge of deliveries ---------------------------------------
@@ -113,31 +120,42 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def archive_id(path: F.Column, landed_at: F.Column) -> F.Column:
+    """One delivery's identity: its path and landing time (a re-upload to the
+    same path is a new delivery)."""
+    return F.concat(path, F.lit("#"), landed_at.cast("string"))
+
+
 def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFrame, root: str) -> DataFrame:
     """Load the latest readable delivery of every month not yet loaded from it.
 
-    The chosen archives are unzipped once into the raw zone (``root/raw``,
-    partitioned by year and month, a re-delivered month replacing only its own
-    partition); dimensions and fact are then built from those landed months.
-    Months whose chosen archive is unchanged are not touched; a month with a
-    newer delivery has its fact partition replaced; dimension members are only
-    ever inserted.  ``archives`` may be the whole landing listing or only new
-    deliveries.  Returns the fact as served (see ``current_fact``), with
-    ``year``, ``month`` and the source ``archive`` kept.
+    ``archives`` is a binary-file listing: all deliveries or only new ones;
+    deliveries seen by earlier runs still count when choosing a month's
+    latest.  Chosen archives are unzipped once into the raw zone
+    (``root/raw``, partitioned by year and month); dimensions and fact are
+    built from those months.  A month with a newer delivery has its fact
+    partition replaced; months whose delivery is unchanged are not touched;
+    dimension members are only ever inserted.  Returns the fact as served
+    (see ``current_fact``), with ``year``, ``month`` and ``archive`` kept.
     """
     inv = cut_lineage(mark_superseded(_inspected(spark, archives, root)))
-    chosen = inv.where(F.col("readable") & ~F.col("superseded")).select("path", "year", "month")
+    chosen = latest_deliveries(inv).withColumn("archive", archive_id(F.col("path"), F.col("landed_at")))
     loaded = _read_or_none(spark, f"{root}/_deliveries")
-    todo = chosen if loaded is None else chosen.join(loaded, ["path", "year", "month"], "left_anti")
+    todo = chosen if loaded is None else chosen.join(loaded.select("archive"), "archive", "left_anti")
     todo = cut_lineage(todo)
-    rows = read_archive_rows(archives.join(todo.select("path"), "path", "left_semi"), fl.RAW_SCHEMA)
-    land_months(rows.select(*fl.RAW_COLUMNS, "year", "month", F.col("path").alias("archive")), f"{root}/raw")
+
+    listing = archives.join(todo.select("path", "landed_at"), (archives.path == todo.path) & (archives.modification_time == todo.landed_at), "left_semi")
+    rows = read_archive_rows(listing, fl.RAW_SCHEMA).join(
+        todo.select("path", "archive"), "path"
+    )
+    landed = rows.select(*fl.RAW_COLUMNS, "archive", "year", "month")
+    land_months(landed, f"{root}/raw")
     # A re-delivered month's partition is replaced only if the new delivery
     # lands rows; reading through the month's current archive also drops the
     # old rows when it lands none (a header-only delivery).
-    current = F.broadcast(todo.select("year", "month", F.col("path").alias("archive")))
+    current = F.broadcast(todo.select("year", "month", "archive"))
     raw = (
-        spark.read.parquet(f"{root}/raw")
+        spark.read.schema(landed.schema).parquet(f"{root}/raw")
         .join(current, ["year", "month", "archive"], "left_semi")
         .select(*fl.RAW_COLUMNS, "year", "month", "archive")
     )
@@ -174,30 +192,36 @@ def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
         loaded.join(chosen.select("year", "month"), ["year", "month"], "left_anti")
     )
     cut_lineage(deliveries).write.mode("overwrite").parquet(f"{root}/_deliveries")
-    return current_fact(spark, root)
+    return current_fact(spark, root, fact.schema)
 
 
-def current_fact(spark: SparkSession, root: str) -> DataFrame:
+def current_fact(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """The stored fact as served: per month, only rows of its current delivery.
 
     A month whose new delivery loaded no rows (all rejected, or header only)
-    keeps its old partition on disk, but the deliveries table no longer names
-    that archive, so those rows are not served.
+    keeps its old partition on disk, since a rebuild deletes nothing it did
+    not write itself; the deliveries table no longer names that archive, so
+    those rows are not served.
     """
-    deliveries = read_table(spark, f"{root}/_deliveries").select("year", "month", F.col("path").alias("archive"))
-    return read_table(spark, f"{root}/fact_voos").join(
-        F.broadcast(deliveries), ["year", "month", "archive"], "left_semi"
-    )
+    deliveries = read_table(spark, f"{root}/_deliveries").select("year", "month", "archive")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root}/fact_voos").join(F.broadcast(deliveries), ["year", "month", "archive"], "left_semi")
 
 
 def _inspected(spark: SparkSession, archives: DataFrame, root: str) -> DataFrame:
-    """Inspection results of the given archives, unzipping only paths not seen
-    by an earlier run; results are kept in ``root/_inspected``."""
+    """Inspection results of every archive this root has been given, unzipping
+    only deliveries (path and landing time) not seen by an earlier run; kept in
+    ``root/_inspected``."""
     path = f"{root}/_inspected"
     known = _read_or_none(spark, path)
-    fresh_archives = archives if known is None else archives.join(known.select("path"), "path", "left_anti")
+    fresh_archives = archives
+    if known is not None:
+        seen = known.select(F.col("path").alias("_p"), F.col("landed_at").alias("_t"))
+        fresh_archives = archives.join(
+            seen, (archives.path == seen._p) & (archives.modification_time == seen._t), "left_anti"
+        )
     inspect_archives(fresh_archives, HEADER).write.mode("append").parquet(path)
-    return read_table(spark, path).join(archives.select("path"), "path", "left_semi")
+    return read_table(spark, path)
 
 
 def _normalized_with_month(raw: DataFrame) -> DataFrame:
@@ -215,7 +239,7 @@ def rebuild_restated_months_job(spark: SparkSession, folder: str) -> DataFrame:
     archives = read_archives(spark, folder)
     gazetteer = read_gazetteer(spark, folder)
     root = scratch_path(spark, "restated")
-    inv = _inspected(spark, archives, root)
+    inv = inventory(archives)
     first = inv.where(F.col("readable")).groupBy("year", "month").agg(
         F.min(F.struct("landed_at", "path")).alias("_f")
     ).select(F.col("_f.path").alias("path"))

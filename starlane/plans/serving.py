@@ -10,23 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from starlane.plans import flights as fl
 from starlane.plans import loads
 from starlane.sources.catalog import register_external_tables, register_views
+from starlane.sources.feed import read_dimension
 from starlane.sources.storage import scratch_path
-
-# Headed, RFC 4180 quoting, and outer blanks kept: the feed's names carry them.
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
+from starlane.sources.tables import write_table
 
 def register_serving_catalog(spark: SparkSession, root: str, db: str, view_db: str) -> DataFrame:
     """Register the six tables under ``root`` and their views; return
@@ -56,18 +47,12 @@ def register_serving_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    write_table(df, path, "csv")
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV table with its declared schema; empty strings come back as ''."""
-    df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
-    return df.select(
-        *[
-            F.coalesce(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
-            for f in schema.fields
-        ]
-    )
+    return read_dimension(spark, path, schema, "csv")
 
 
 def dimension_csv_roundtrip(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-ARCHIVE_NAME = r"basica([0-9]{4})-([0-9]{2})_([0-9]+)\.zip$"
+# basicaYYYY-MM_NNN.zip; the delivery number may be missing
+ARCHIVE_NAME = r"basica([0-9]{4})-([0-9]{2})(?:_([0-9]+))?\.zip$"
 LINES_PER_CHUNK = 20_000
 ENCODING = "iso-8859-1"
 
@@ -153,8 +154,11 @@ def read_archive_rows(archives: DataFrame, schema: StructType) -> DataFrame:
 
 
 def latest_deliveries(inventory: DataFrame) -> DataFrame:
-    """Per month, the latest readable archive (by landing time, then path)."""
-    return inventory.where(F.col("readable") & ~F.col("superseded")).select("path", "year", "month")
+    """Per month, the latest readable archive (by landing time, then path);
+    archives whose name gives no month are never chosen."""
+    return inventory.where(
+        F.col("readable") & ~F.col("superseded") & F.col("year").isNotNull() & F.col("month").isNotNull()
+    ).select("path", "landed_at", "year", "month")
 
 
 def land_months(rows: DataFrame, root: str, fmt: str = "parquet") -> None:

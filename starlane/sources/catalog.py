@@ -30,6 +30,10 @@ def register_external_tables(
     """One catalog table ``db.name`` over the files at ``root/name`` for each name."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(db)}")
     for name in names:
+        table = f"{quote(db)}.{quote(name)}"
+        if spark.catalog.tableExists(f"{db}.{name}") and _location(spark, table) != _qualified(spark, f"{root}/{name}"):
+            # registered over another folder before: dropping an external table keeps its files
+            spark.sql(f"DROP TABLE {table}")
         location = f"{root}/{name}".replace("'", "\\'")
         declared = bool(schemas and name in schemas)
         columns = f"({_ddl(schemas[name])})" if declared else ""
@@ -38,9 +42,19 @@ def register_external_tables(
             # a declared schema is used as given; otherwise types are inferred from the files
             infer = "" if declared else ", inferSchema 'true'"
             options = f"OPTIONS (header 'true', escape '\"'{infer})"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quote(db)}.{quote(name)} {columns} USING {fmt} {options} LOCATION '{location}'"
-        )
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {columns} USING {fmt} {options} LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {table}")
+
+
+def _location(spark: SparkSession, table: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").select("data_type").take(1)
+    return rows[0][0].rstrip("/") if rows else None
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(hadoop_path).toString()).rstrip("/")
 
 
 def register_views(spark: SparkSession, db: str, view_db: str, names) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from starlane.sources.archives import read_archive_rows
+from starlane.sources.tables import CSV_OPTIONS
 
 RAW_OPTIONS = {
     "sep": ";",
@@ -59,9 +60,7 @@ def read_dimension(spark: SparkSession, path: str, schema: StructType, fmt: str
     reader = spark.readStream if streaming else spark.read
     reader = reader.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.options(
-            header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
-        )
+        reader = reader.options(**CSV_OPTIONS)
     df = reader.load(path)
     if fmt != "csv":
         return df

@@ -48,6 +48,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     once more to write the files.
     """
     checkpoint_root(df.sparkSession)
+    if df.storageLevel.useMemory or df.storageLevel.useDisk:
+        # the caller's own cache stays as it is
+        return df.checkpoint(eager=True)
     cached = df.persist()
     try:
         return cached.checkpoint(eager=True)
@@ -55,12 +58,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def table_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds a finished write (Spark's ``_SUCCESS``
+    marker), as opposed to nothing or the remains of a failed write."""
+    marker, fs = _file_system(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(marker))
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create an empty folder (and parents) on whatever file system ``path``
     names, through the session's Hadoop configuration; an existing folder is
     left as it is."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     if not fs.exists(hadoop_path):
         fs.mkdirs(hadoop_path)

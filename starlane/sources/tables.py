@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Headed, RFC 4180 quoting, UTF-8, and outer blanks kept: the feed's names carry them.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:
@@ -20,11 +28,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=())
 
 
 def write_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write only when no table exists at ``path``; an existing one is left untouched."""
-    writer = df.write.mode("ignore").format(fmt)
-    if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
-    writer.save(path)
+    """Write only when no finished table exists at ``path``; a finished one is
+    left untouched, while the remains of a failed write are replaced."""
+    from starlane.sources.storage import table_complete
+
+    if not table_complete(df.sparkSession, path):
+        write_table(df, path, fmt)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
