@@ -173,3 +173,34 @@ def test_unsupported_zip_counts_as_unreadable(spark):
     row = arch.inventory(archives).first()
     assert (row.readable, row.header_ok, row.data_lines) == (False, False, 0)
     assert read_archive_rows(archives, fl.RAW_SCHEMA).count() == 0
+
+
+def _archive_frame(spark, entries):
+    from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
+
+    schema = StructType([StructField("path", StringType()), StructField("modification_time", TimestampNTZType()),
+                         StructField("length", LongType()), StructField("content", BinaryType())])
+    return spark.createDataFrame([(p, t, len(c), c) for p, t, c in entries], schema)
+
+
+def _zip(name, text):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr(name, text.encode("iso-8859-1"))
+    return buf.getvalue()
+
+
+def test_rebuild_with_only_header_deliveries_is_empty_not_an_error(spark, data_root, scratch):
+    import datetime as dt
+
+    header = ";".join(fl.RAW_COLUMNS) + "\r\n"
+    # made-up deliveries holding only the header line; one name lacks a delivery number
+    archives = _archive_frame(spark, [
+        ("/landing/basica/2001/basica2001-01_000.zip", dt.datetime(2001, 2, 1), _zip("basica2001-01.txt", header)),
+        ("/landing/basica/2001/basica2001-02.zip", dt.datetime(2001, 3, 1), _zip("basica2001-02.txt", header)),
+    ])
+    inv = {r.path: r for r in arch.inventory(archives).collect()}
+    assert inv["/landing/basica/2001/basica2001-02.zip"].month == 2
+    assert inv["/landing/basica/2001/basica2001-02.zip"].delivery is None
+    gaz = spark.read.parquet(f"{data_root}/sf0.001/gazetteer.parquet")
+    assert arch.rebuild_months(spark, archives, gaz, scratch).count() == 0
