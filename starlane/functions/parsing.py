@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from starlane.spec import DATE, DOUBLE, INT, STRING
 
 INT_TEXT = "^([+-]?[0-9]+)([.][0-9]*)?$"
-DOUBLE_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_PREFIX = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
 

@@ -62,24 +62,29 @@ def cap_rows(df: DataFrame, order_by, n: int = 100_000) -> DataFrame:
     partition ``p`` holds only rows before those of ``p + 1``), each row's
     position is its partition's offset plus its index inside the partition,
     and rows from position ``n`` on are dropped.  Only one count per
-    partition is ever gathered in a single task.
+    partition is ever gathered in a single task.  The sorted rows are cached
+    while the cut is taken, so the counts and the rows they number come from
+    one partitioning; the result (at most ``n`` rows) is checkpointed and the
+    cache released.
     """
+    from starlane.sources.storage import cut_lineage
+
     ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).select(
         "*",
         F.spark_partition_id().alias("_part"),
         # the low 33 bits of this id count rows within their partition
         F.monotonically_increasing_id().alias("_row"),
-    )
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    position = F.col("_offset") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
-    return (
-        ordered.join(F.broadcast(offsets), "_part")
-        .where(position < n)
-        .select(*df.columns)
-    )
+    ).persist()
+    try:
+        sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+        offsets = sizes.select(
+            "_part",
+            F.coalesce(
+                F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ).alias("_offset"),
+        )
+        position = F.col("_offset") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+        kept = ordered.join(F.broadcast(offsets), "_part").where(position < n).select(*df.columns)
+        return cut_lineage(kept)
+    finally:
+        ordered.unpersist()

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starlane.functions.geo import place_search_key, search_key_norm
 from starlane.operators.columns import normalize
@@ -140,37 +140,52 @@ def start_incremental_load(spark: SparkSession, raw: DataFrame, gazetteer: DataF
 
     A dimension gains the members no earlier batch wrote (new airports are
     located through a table of every gazetteer key, built once per start);
-    the batch's legs then resolve against all members so far.  Every table is written as a
+    the batch's legs then resolve against all members so far.  Each batch
+    also writes the ids known so far per dimension, so the next batch reads
+    one snapshot instead of every earlier batch.  Every table is written as a
     ``batch_id=N`` folder that a replay overwrites with the same rows.
     """
     located = located_keys(gazetteer)
 
-    def new_members(path: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Members of ``rows`` whose ids no batch before ``batch_id`` wrote, one per id."""
-        earlier = read_batches(spark, path, before=batch_id)
-        if earlier is None:
-            return dedupe_by_key(rows, ["id"])
-        return insert_new_members(earlier, rows).select(*rows.columns)
+    def known_before(name: str, batch_id: int) -> DataFrame | None:
+        """Ids written by batches before ``batch_id``: the previous batch's
+        snapshot, so a batch reads one small table however long the history."""
+        if batch_id == 0:
+            return None
+        snapshot = read_batches(spark, f"{root}/_known/{name}/batch_id={batch_id - 1}")
+        if snapshot is not None:
+            return snapshot
+        earlier = read_batches(spark, f"{root}/{name}", before=batch_id)
+        return None if earlier is None else earlier.select("id")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         legs = wh.normalize_legs(spread(batch)).persist()
-        dims = {}
-        for name, spec in PLAIN.items():
-            path = f"{root}/{name}"
-            write_batch(new_members(path, wh.dimension_rows_from_legs(legs, spec), batch_id), path, batch_id)
-            dims[name] = read_batches(spark, path, before=batch_id + 1).drop("batch_id")
-        path = f"{root}/dim_aerodromos"
-        offers = wh.airport_offers_from_legs(legs, with_role=False)
-        write_batch(locate_with(new_members(path, offers, batch_id), located), path, batch_id)
-        dims["dim_aerodromos"] = read_batches(spark, path, before=batch_id + 1).drop("batch_id")
-        status = wh.fact_with_status(legs, calendar, dims)
-        write_batch(status.where(F.col("reason").isNull()).select(*fl.FACT_COLUMNS), f"{root}/fact_voos", batch_id)
-        write_batch(
-            status.where(F.col("reason").isNotNull()).select("id_basica", "id_arquivo", "nome_arquivo", "reason"),
-            f"{root}/rejected_legs",
-            batch_id,
-        )
-        legs.unpersist()
+        status = None
+        try:
+            ids = {}
+            offers = {name: wh.dimension_rows_from_legs(legs, spec) for name, spec in PLAIN.items()}
+            offers["dim_aerodromos"] = wh.airport_offers_from_legs(legs, with_role=False)
+            for name, rows in offers.items():
+                known = known_before(name, batch_id)
+                new = dedupe_by_key(rows, ["id"]) if known is None else insert_new_members(known, rows).select(*rows.columns)
+                if name == "dim_aerodromos":
+                    new = locate_with(new, located)
+                write_batch(new, f"{root}/{name}", batch_id)
+                members = read_batches(spark, f"{root}/{name}/batch_id={batch_id}").select("id")
+                current = members if known is None else known.unionByName(members)
+                write_batch(current, f"{root}/_known/{name}", batch_id)
+                ids[name] = read_batches(spark, f"{root}/_known/{name}/batch_id={batch_id}")
+            status = wh.fact_with_status(legs, calendar, ids).persist()
+            write_batch(status.where(F.col("reason").isNull()).select(*fl.FACT_COLUMNS), f"{root}/fact_voos", batch_id)
+            write_batch(
+                status.where(F.col("reason").isNotNull()).select("id_basica", "id_arquivo", "nome_arquivo", "reason"),
+                f"{root}/rejected_legs",
+                batch_id,
+            )
+        finally:
+            if status is not None:
+                status.unpersist()
+            legs.unpersist()
 
     return run_incremental(raw, load, f"{root}/_checkpoints/incremental", every)
 
@@ -185,6 +200,18 @@ def start_leg_counts(raw: DataFrame, root: str, every: str | None = None):
 
 # ---- jobs over a folder ------------------------------------------------------
 
+def _written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table a stream writes, read with its schema, so a stream that never
+    committed a batch gives an empty table rather than an error."""
+    ensure_folder(spark, path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def fact_schema(spark: SparkSession) -> StructType:
+    empty = spark.createDataFrame([], fl.RAW_SCHEMA)
+    return wh.flight_fact(wh.normalize_legs(empty), wh.calendar_dimension(spark, "2000-01-01", "2000-01-01")).schema
+
+
 def _calendar(spark: SparkSession, root: str) -> DataFrame:
     write_if_absent(wh.calendar_dimension(spark), f"{root}/dim_datas")
     return read_table(spark, f"{root}/dim_datas")
@@ -194,7 +221,7 @@ def plain_dimensions_result(spark: SparkSession, root: str) -> DataFrame:
     """The three plain dimension tables as ``dimension, id, attributes``."""
     out = None
     for name in PLAIN:
-        t = read_table(spark, f"{root}/{name}")
+        t = _written(spark, f"{root}/{name}", dimension_schema(spark, name))
         attrs = [c for c in t.columns if c != "id"]
         part = t.select(F.lit(SHORT_NAMES[name]).alias("dimension"), "id", F.concat_ws("|", *attrs).alias("attributes"))
         out = part if out is None else out.unionByName(part)
@@ -220,7 +247,7 @@ def stream_airport_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
     located = located_keys(read_gazetteer(spark, folder))
     _await(start_airport_dimension(raw_stream(spark, folder), located, root))
     located.unpersist()
-    return read_table(spark, f"{root}/dim_aerodromos")
+    return _written(spark, f"{root}/dim_aerodromos", dimension_schema(spark, "dim_aerodromos"))
 
 
 def stream_flight_fact_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,7 +264,7 @@ def stream_flight_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     _await(dims)
     located.unpersist()
     _await(start_fact_stream(spark, raw_stream(spark, folder), root, calendar))
-    return read_table(spark, f"{root}/fact_voos")
+    return _written(spark, f"{root}/fact_voos", fact_schema(spark))
 
 
 def incremental_warehouse_load_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,10 +273,13 @@ def incremental_warehouse_load_job(spark: SparkSession, folder: str) -> DataFram
     root = scratch_path(spark, "incremental")
     calendar = _calendar(spark, root)
     _await(start_incremental_load(spark, raw_stream(spark, folder), read_gazetteer(spark, folder), root, calendar))
-    return read_table(spark, f"{root}/fact_voos").select(*fl.FACT_COLUMNS)
+    schema = StructType(fact_schema(spark).fields + [StructField("batch_id", IntegerType())])
+    return _written(spark, f"{root}/fact_voos", schema).select(*fl.FACT_COLUMNS)
 
 
 def stream_leg_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "leg_counts")
     _await(start_leg_counts(raw_stream(spark, folder), root))
-    return latest_snapshot(spark, f"{root}/leg_counts").select("id_empresa", "mes", "legs")
+    ensure_folder(spark, f"{root}/leg_counts")
+    schema = StructType.fromDDL("id_empresa int, mes date, legs bigint, batch_id int")
+    return latest_snapshot(spark, f"{root}/leg_counts", schema).select("id_empresa", "mes", "legs")

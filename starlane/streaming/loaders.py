@@ -117,8 +117,9 @@ def running_counts(sdf: DataFrame, keys, path: str, checkpoint: str, every: str
     return with_trigger(writer, every).start()
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The most recent snapshot stored by ``running_counts``."""
-    df = spark.read.parquet(path)
+def latest_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The most recent snapshot stored by ``running_counts`` (with ``schema``,
+    including ``batch_id``, an empty folder reads as no counts)."""
+    df = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     last = df.agg(F.max("batch_id").alias("_last"))
     return df.join(F.broadcast(last), F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")
