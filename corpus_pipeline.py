@@ -14,11 +14,16 @@ from starlane.llm import decontamination, language, mixing, sharding, simhash
 from starlane.llm.tables import stored
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text beside the whole row, so that no column of a table meets one that an operator adds."""
+    return docs.select(F.struct("*").alias("_row"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters, or unlike every language that the labelled ones have."""
     centroids = language.fit_centroids(docs)
-    found = language.identify_language(docs, centroids, min_similarity=0.05)
-    return found.where(~F.col("rejected")).select(docs.columns)
+    found = language.identify_language(_packed(docs), centroids, min_similarity=0.05)
+    return found.where(~F.col("rejected")).select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,10 +33,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts; documents with nothing else go."""
-    found = decontamination.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), window=10)
+    found = decontamination.find_passages(_packed(docs), spark.read.parquet(f"{folder}/benchmark.parquet"), window=10)
     text = decontamination.text_without(F.col("text"), F.col("spans"))
-    cut = found.withColumn("text", text).where((F.size("spans") == 0) | (F.trim("text") != ""))
-    return cut.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    cut = found.select("_row", "spans", text.alias("text")).where((F.size("spans") == 0) | (F.trim("text") != ""))
+    changed = F.col("_row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return cut.select(F.when(F.size("spans") > 0, changed).otherwise(F.col("_row")).alias("_row")).select("_row.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -174,6 +174,11 @@ def mix_sources(
 
 
 def repeated(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with each document as often as ``mix`` takes it; ids must be unique and not null."""
-    taken = mix.where("copies > 0").select(F.col(id_col).alias("_id"), F.array_repeat(F.lit(1), F.col("copies").cast("int")).alias("_times"))
-    return docs.join(taken, docs[id_col] == taken["_id"]).withColumn("_time", F.explode("_times")).drop("_id", "_times", "_time")
+    """``docs`` with each document as often as ``mix`` takes it.
+
+    Rows that share an id, or have none, are all taken as often as the one of
+    them that is taken most.
+    """
+    most = mix.groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
+    taken = docs.join(most, docs[id_col].eqNullSafe(most["_id"]))
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).drop("_id", "_copies", "_copy")
