@@ -60,18 +60,18 @@ def fit_centroids(
     """Centroids of ``clusters`` groups of texts for each language in ``labelled``.
 
     They are fitted on at most ``rows_per_language`` documents of a language,
-    those whose ids have the smallest hashes.  Rows without a text or a
-    language teach nothing.
+    those whose ids have the smallest hashes.  Rows without an id, a language or
+    any letters teach nothing.
     """
     order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     chosen = usable.select(id_col, lang_col).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= rows_per_language)
     ids = chosen.select(F.col(id_col).alias("_id")).distinct()
     rows = usable.join(F.broadcast(ids), F.col(id_col) == F.col("_id")).select(lang_col, F.col(text_col).cast("binary")).collect()
-    rows.sort()
+    rows = sorted((lang, bytes(text)) for lang, text in rows if _has_letters(text))
     if not rows:
         return Centroids([], np.ones(FEATURES, np.float32), np.zeros((0, FEATURES), np.float32))
-    counts = np.log1p([ngram_counts(bytes(text)) for _, text in rows])
+    counts = np.log1p([ngram_counts(text) for _, text in rows])
     weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     vectors, names = _unit(counts * weights), np.array([lang for lang, _ in rows])
     found = {lang: _clusters(vectors[names == lang], clusters) for lang in np.unique(names)}
