@@ -119,7 +119,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     apart = language.held_out(F.col("doc_id"), 3, 1)
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.where(~apart).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels.where(~apart))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select(
         "doc_id", apart.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted")

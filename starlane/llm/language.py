@@ -7,10 +7,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlane.llm.tables import without
+from starlane.llm.tables import sampled_ids, without
 
 UNKNOWN = "und"
 FEATURES = 1 << 13
@@ -63,12 +63,9 @@ def fit_centroids(
     those whose ids have the smallest hashes.  Rows without an id, a language or
     any letters teach nothing.
     """
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    chosen = usable.select(id_col, lang_col).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= rows_per_language)
-    ids = chosen.select(F.col(id_col).alias("_id")).distinct()
-    rows = usable.join(F.broadcast(ids), F.col(id_col) == F.col("_id")).select(lang_col, F.col(text_col).cast("binary")).collect()
-    rows = sorted((lang, bytes(text)) for lang, text in rows if _has_letters(text))
+    ids = sampled_ids(labelled.where(F.col(text_col).isNotNull()), id_col, lang_col, rows_per_language)
+    rows = labelled.join(F.broadcast(ids), F.col(id_col) == F.col("_id")).select("_group", F.col(text_col).cast("binary")).collect()
+    rows = sorted((lang, bytes(text)) for lang, text in rows if text and _has_letters(text))
     if not rows:
         return Centroids([], np.ones(FEATURES, np.float32), np.zeros((0, FEATURES), np.float32))
     counts = np.log1p([ngram_counts(text) for _, text in rows])

@@ -9,10 +9,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlane.llm.tables import without
+from starlane.llm.tables import sampled_ids, without
 
 #: Symbols that words turn into.
 OTHER, END, INSULT, THREAT, TARGET, NEGATION, REPORT = range(7)
@@ -119,17 +119,18 @@ def learn_insults(texts: list[str], toxic: np.ndarray, min_places: int = 8, min_
     return [max(found, key=len) for found in alike.values()]
 
 
-def fit_toxicity(labelled: DataFrame, rows_per_label: int = 2000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Learn insults, and how clause weights turn into a score, from texts labelled 0 or 1.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> ToxicityModel:
+    """Learn insults, and how clause weights turn into a score, from ``labels`` of 0 or 1.
 
     At most ``rows_per_label`` documents of each label are used, those whose ids
-    have the smallest hashes.  Rows without text or label teach nothing.
+    have the smallest hashes.  They are drawn from the labels alone, so no text
+    is read but theirs.  Null labels and texts teach nothing.
     """
-    usable = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
-    order = Window.partitionBy(label_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = usable.select(id_col, label_col).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= rows_per_label)
-    ids = F.broadcast(chosen.select(F.col(id_col).alias("_id")).distinct())
-    rows = sorted(map(tuple, usable.join(ids, F.col(id_col) == F.col("_id")).select(text_col, label_col).collect()))
+    ids = sampled_ids(labels.where(F.col(label_col).isin(0, 1)), id_col, label_col, rows_per_label)
+    known = docs.where(F.col(text_col).isNotNull()).join(F.broadcast(ids), F.col(id_col) == F.col("_id"))
+    rows = sorted(map(tuple, known.select(text_col, "_group").collect()))
     texts, toxic = [text for text, _ in rows], np.array([label for _, label in rows], int)
     insults = learn_insults(texts, toxic)
     symbols = Symbols(insults)

@@ -311,7 +311,7 @@ def test_grammar_weighs_clauses():
 def test_toxicity_of_unseen_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id")
     apart = language.held_out(F.col("doc_id"), 3, 1)
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.where(~apart))).where(apart)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, docs.where(~apart))).where(apart)
     table = Counter((r.toxic, r.toxicity >= 0.7) for r in scored.select("toxic", "toxicity").collect())
     assert table[1, True] >= 0.88 * (table[1, True] + table[1, False])
     assert table[0, True] <= 0.01 * (table[0, True] + table[0, False])
@@ -319,6 +319,6 @@ def test_toxicity_of_unseen_texts(spark, data_root):
 
 def test_toxicity_of_odd_rows(spark, odd_docs):
     labelled = odd_docs.withColumn("toxic", F.lit(None).cast("int"))
-    scored = toxicity.score_toxicity(odd_docs, toxicity.fit_toxicity(labelled)).collect()
+    scored = toxicity.score_toxicity(odd_docs, toxicity.fit_toxicity(odd_docs, labelled)).collect()
     assert len(scored) == len(ODD) and all(0 <= r.toxicity <= 1 for r in scored)
-    assert toxicity.score_toxicity(odd_docs.limit(0), toxicity.fit_toxicity(labelled)).count() == 0
+    assert toxicity.score_toxicity(odd_docs.limit(0), toxicity.fit_toxicity(odd_docs, labelled)).count() == 0
