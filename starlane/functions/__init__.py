@@ -3,45 +3,3 @@
 Every function returns a ``pyspark.sql.Column`` built from Spark's own
 functions, so the work stays inside the JVM and whole-stage code generation.
 """
-
-from starlane.functions.dates import (
-    date_names,
-    date_parts,
-    date_series,
-    half_year,
-    period_label,
-    year_month_code,
-)
-from starlane.functions.geo import (
-    EARTH_RADIUS_KM,
-    great_circle_km,
-    place_search_key,
-    search_key_norm,
-    unit_vector,
-)
-from starlane.functions.parsing import (
-    parse_date,
-    parse_double,
-    parse_int,
-    parse_typed,
-    value_status,
-)
-
-__all__ = [
-    "EARTH_RADIUS_KM",
-    "date_names",
-    "date_parts",
-    "date_series",
-    "great_circle_km",
-    "half_year",
-    "parse_date",
-    "parse_double",
-    "parse_int",
-    "parse_typed",
-    "period_label",
-    "place_search_key",
-    "search_key_norm",
-    "unit_vector",
-    "value_status",
-    "year_month_code",
-]

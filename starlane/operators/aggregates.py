@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlane.sources.storage import cut_lineage
+
 
 def month_start(c: Column) -> Column:
     return F.trunc(c, "month")
@@ -58,33 +60,26 @@ def cap_rows(df: DataFrame, order_by, n: int = 100_000) -> DataFrame:
 
     ``orderBy().limit(n)`` would send every partition's own top ``n`` rows to
     one task, which for a large ``n`` and many partitions is most of the
-    data.  Instead the rows are sorted globally (range partitioned, so
-    partition ``p`` holds only rows before those of ``p + 1``), each row's
-    position is its partition's offset plus its index inside the partition,
-    and rows from position ``n`` on are dropped.  Only one count per
-    partition is ever gathered in a single task.  The sorted rows are cached
-    while the cut is taken, so the counts and the rows they number come from
-    one partitioning; the result (at most ``n`` rows) is checkpointed and the
-    cache released.
+    data.  Instead the rows are counted by value of the first column.  Values
+    before the one where the limit falls are kept whole, and that one is cut by
+    the next column in the same way.  As soon as it has no more than ``n`` rows
+    they are stored, so later columns don't read ``df`` again.  Until then ``df``
+    must give the same rows each time.
     """
-    from starlane.sources.storage import cut_lineage
-
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        # the low 33 bits of this id count rows within their partition
-        F.monotonically_increasing_id().alias("_row"),
-    ).persist()
-    try:
-        sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-        offsets = sizes.select(
-            "_part",
-            F.coalesce(
-                F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ).alias("_offset"),
-        )
-        position = F.col("_offset") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
-        kept = ordered.join(F.broadcast(offsets), "_part").where(position < n).select(*df.columns)
-        return cut_lineage(kept)
-    finally:
-        ordered.unpersist()
+    if not order_by:
+        return df.limit(n)
+    column = F.col(order_by[0])
+    counts = df.groupBy(column.alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    until = F.sum("_rows").over(Window.orderBy(F.col("_value").asc_nulls_first()))
+    cut = counts.withColumn("_until", until).where(F.col("_until") >= n).orderBy("_until").first()
+    if cut is None:
+        return df
+    value, size, reached = cut
+    before = F.lit(False) if value is None else column.isNull() | (column < F.lit(value))
+    same, left = column.eqNullSafe(F.lit(value)), n - (reached - size)
+    if size == left:
+        return df.where(before | same)
+    tied = df.where(same)
+    if size <= n:
+        tied = cut_lineage(tied)
+    return df.where(before).unionByName(cap_rows(tied, order_by[1:], left))

@@ -63,10 +63,6 @@ def typed_expr(raw: str, convention: Convention, fill: bool | None = None) -> st
     return typed_sql(raw, convention.type_of(raw), fill, convention.decimal_separator)
 
 
-def typed_column(raw: str, convention: Convention, fill: bool | None = None) -> Column:
-    return F.expr(typed_expr(raw, convention, fill))
-
-
 def cast_by_prefix(df: DataFrame, convention: Convention = DEFAULT_CONVENTION) -> DataFrame:
     """Parse each column by its prefix type; bad values become null."""
     return df.selectExpr(*[f"{typed_expr(c, convention, fill=False)} AS {quote(c)}" for c in df.columns])

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starlane.operators.columns import normalize
-from starlane.operators.dimensions import insert_new_members
 from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
+from starlane.plans.loads import insert_members, write_calendar, write_dimensions
 from starlane.sources.archives import (
     archive_inventory,
     inspect_archives,
@@ -24,8 +23,9 @@ from starlane.sources.archives import (
     mark_superseded,
     read_archive_rows,
 )
-from starlane.sources.storage import cut_lineage, scratch_path
-from starlane.sources.tables import read_table, write_if_absent, write_table
+from starlane.sources.feed import RAW_OPTIONS
+from starlane.sources.storage import cut_lineage, list_folders, scratch_path
+from starlane.sources.tables import read_if_present, read_table
 from starlane.spec import TableSpec
 
 HEADER = ";".join(fl.RAW_COLUMNS)
@@ -46,7 +46,7 @@ def landed_rows(archives: DataFrame) -> DataFrame:
     """Per month, the data rows of its latest readable delivery, tagged with
     ``year``, ``month``, the archive ``path`` and the ``line_number``."""
     latest = latest_deliveries(inventory(archives)).select("path")
-    return read_archive_rows(archives.join(latest, "path", "left_semi"), fl.RAW_SCHEMA)
+    return read_archive_rows(archives.join(F.broadcast(latest), "path", "left_semi"), fl.RAW_SCHEMA)
 
 
 def land_monthly_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,31 +94,49 @@ def merge_in_delivery_order(rows: DataFrame, key: str = "id", delivery: str = "n
     return rows.groupBy(key).agg(best).select(key, *[F.col(f"_b.{c}").alias(c) for c in attrs])
 
 
-def merge_new_airlines_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Airline dimension after merging every monthly delivery in order, insert-only."""
-    from starlane.plans.jobs import read_legs
-
+def merge_airlines(raw: DataFrame, path: str) -> DataFrame:
+    """Merge the airlines of all deliveries in ``raw``, in order, into the table at
+    ``path``; airlines that it has stay as they are."""
     spec = TableSpec(
         "airlines_by_delivery",
         allow=(*fl.AIRLINES.allow, "nm_arquivo"),
         deny=fl.AIRLINES.deny,
         strip=fl.AIRLINES.allow,
     )
-    rows = normalize(read_legs(spark, folder), spec, fl.CONVENTION)
+    rows = normalize(raw, spec, fl.CONVENTION)
     merged = merge_in_delivery_order(rows, "id", "nome_arquivo")
-    path = f"{scratch_path(spark, 'merged_airlines')}/dim_empresas"
-    write_table(merged, path)
-    return read_table(spark, path)
+    return insert_members(merged, path)
 
 
-# ---- month-by-month rebuild ------------------------------------------------
+def merge_new_airlines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Airline dimension after merging every monthly delivery in order, insert-only."""
+    from starlane.plans.jobs import read_legs
+
+    return merge_airlines(read_legs(spark, folder), f"{scratch_path(spark, 'merged_airlines')}/dim_empresas")
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
+# ---- landing as text
+
+def land_month_files(spark: SparkSession, archives: DataFrame, root: str) -> str:
+    """Land each month's latest readable delivery as one text file; return their folder.
+
+    Files are as delivered: ``;``-separated ISO-8859-1 with a header line.  A
+    delivery has a folder of its own under ``root``, which appears when the
+    write has finished, so a delivery that is there isn't landed again.
+    """
+    latest = latest_deliveries(inventory(archives)).select("path", F.regexp_extract("path", r"([^/]+?)(\.zip)?$", 1).alias("archive"))
+    landed = [folder.rpartition("archive=")[2] for folder in list_folders(spark, f"{root}/year=*/month=*/archive=*")]
+    new = cut_lineage(latest.where(~F.col("archive").isin(landed)) if landed else latest)
+    rows = read_archive_rows(archives.join(F.broadcast(new), "path", "left_semi"), fl.RAW_SCHEMA).join(F.broadcast(new), "path")
+    one_file_each = rows.repartition("year", "month").sortWithinPartitions("year", "month", "line_number")
+    (
+        one_file_each.select(*fl.RAW_COLUMNS, "year", "month", "archive")
+        .write.mode("append").partitionBy("year", "month", "archive").options(**RAW_OPTIONS).csv(root)
+    )
+    return root
+
+
+# ---- month-by-month rebuild ------------------------------------------------
 
 def archive_id(path: F.Column, landed_at: F.Column) -> F.Column:
     """One delivery's identity: its path and landing time (a re-upload to the
@@ -131,7 +149,8 @@ def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
 
     ``archives`` is a binary-file listing: all deliveries or only new ones;
     deliveries seen by earlier runs still count when choosing a month's
-    latest.  Chosen archives are unzipped once into the raw zone
+    latest.  One that was seen but isn't in this listing is left for a later
+    run, and its month is served from the delivery it was last loaded from.  Chosen archives are unzipped once into the raw zone
     (``root/raw``, partitioned by year and month); dimensions and fact are
     built from those months.  A month with a newer delivery has its fact
     partition replaced; months whose delivery is unchanged are not touched;
@@ -140,13 +159,14 @@ def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
     """
     inv = cut_lineage(mark_superseded(_inspected(spark, archives, root)))
     chosen = latest_deliveries(inv).withColumn("archive", archive_id(F.col("path"), F.col("landed_at")))
-    loaded = _read_or_none(spark, f"{root}/_deliveries")
+    loaded = read_if_present(spark, f"{root}/_deliveries")
     todo = chosen if loaded is None else chosen.join(loaded.select("archive"), "archive", "left_anti")
-    todo = cut_lineage(todo)
+    here = archives.select(F.col("path"), F.col("modification_time").alias("landed_at")).distinct()
+    todo = cut_lineage(todo.join(here, ["path", "landed_at"], "left_semi"))
 
-    listing = archives.join(todo.select("path", "landed_at"), (archives.path == todo.path) & (archives.modification_time == todo.landed_at), "left_semi")
+    listing = archives.join(F.broadcast(todo.select("path", "landed_at")), (archives.path == todo.path) & (archives.modification_time == todo.landed_at), "left_semi")
     rows = read_archive_rows(listing, fl.RAW_SCHEMA).join(
-        todo.select("path", "archive"), "path"
+        F.broadcast(todo.select("path", "archive")), "path"
     )
     landed = rows.select(*fl.RAW_COLUMNS, "archive", "year", "month")
     land_months(landed, f"{root}/raw")
@@ -160,25 +180,8 @@ def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
         .select(*fl.RAW_COLUMNS, "year", "month", "archive")
     )
 
-    calendar_path = f"{root}/dim_datas"
-    write_if_absent(wh.calendar_dimension(spark), calendar_path)
-    calendar = read_table(spark, calendar_path)
-
-    builders = {
-        "dim_empresas": lambda: wh.airline_dimension(raw),
-        "dim_aeronaves": lambda: wh.aircraft_dimension(raw),
-        "dim_digito_identificador": lambda: wh.identifier_dimension(raw),
-        "dim_aerodromos": lambda: wh.airport_dimension(raw, gazetteer),
-    }
-    dims = {}
-    for name, build in builders.items():
-        path = f"{root}/{name}"
-        existing = _read_or_none(spark, path)
-        fresh = build()
-        new = fresh if existing is None else insert_new_members(existing, fresh).select(*fresh.columns)
-        new.write.mode("append").parquet(path)
-        dims[name] = read_table(spark, path)
-
+    calendar = write_calendar(spark, root)
+    dims = write_dimensions(spark, raw, gazetteer, root)
     status = wh.fact_with_status(_normalized_with_month(raw), calendar, dims)
     fact = status.where(F.col("reason").isNull()).select(*fl.FACT_COLUMNS, "archive", "year", "month")
     (
@@ -187,9 +190,9 @@ def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
         .partitionBy("year", "month")
         .parquet(f"{root}/fact_voos")
     )
-    # months this run did not see keep the delivery an earlier run recorded
-    deliveries = chosen if loaded is None else chosen.unionByName(
-        loaded.join(chosen.select("year", "month"), ["year", "month"], "left_anti")
+    # months that this run did not load keep the delivery an earlier run recorded
+    deliveries = todo if loaded is None else todo.unionByName(
+        loaded.join(todo.select("year", "month"), ["year", "month"], "left_anti")
     )
     cut_lineage(deliveries).write.mode("overwrite").parquet(f"{root}/_deliveries")
     return current_fact(spark, root, fact.schema)
@@ -213,7 +216,7 @@ def _inspected(spark: SparkSession, archives: DataFrame, root: str) -> DataFrame
     only deliveries (path and landing time) not seen by an earlier run; kept in
     ``root/_inspected``."""
     path = f"{root}/_inspected"
-    known = _read_or_none(spark, path)
+    known = read_if_present(spark, path)
     fresh_archives = archives
     if known is not None:
         seen = known.select(F.col("path").alias("_p"), F.col("landed_at").alias("_t"))
@@ -243,6 +246,6 @@ def rebuild_restated_months_job(spark: SparkSession, folder: str) -> DataFrame:
     first = inv.where(F.col("readable")).groupBy("year", "month").agg(
         F.min(F.struct("landed_at", "path")).alias("_f")
     ).select(F.col("_f.path").alias("path"))
-    rebuild_months(spark, archives.join(first, "path", "left_semi"), gazetteer, root)
+    rebuild_months(spark, archives.join(F.broadcast(first), "path", "left_semi"), gazetteer, root)
     fact = rebuild_months(spark, archives, gazetteer, root)
     return fact.select(*fl.FACT_COLUMNS)

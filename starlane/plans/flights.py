@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starlane.spec import Convention, KeyLookup, StarSpec, TableSpec
+from starlane.spec import Convention, KeyLookup, TableSpec
 
 # The 110 columns of a monthly flight-leg file, in the feed's fixed order.
 RAW_COLUMNS: tuple[str, ...] = (
@@ -91,14 +91,6 @@ DATE_LOOKUPS = tuple(lk for lk in LOOKUPS if lk.dimension == "dim_datas")
 # Order in which failing date lookups are reported for a rejected leg.
 DATE_CHECK_ORDER = ("data_partida_real", "data_chegada_real", "data_referencia", "data_sistema")
 
-FLIGHTS = StarSpec(
-    raw_columns=RAW_COLUMNS,
-    dimensions=(AIRLINES, AIRCRAFT, IDENTIFIERS, AIRPORTS_ORIGIN, AIRPORTS_DESTINATION),
-    fact=FACT,
-    lookups=LOOKUPS,
-    convention=CONVENTION,
-)
-
 FACT_KEYS = tuple(lk.foreign_key for lk in LOOKUPS)
 FACT_REST = tuple(CONVENTION.expand(c) for c in FACT.columns(list(RAW_COLUMNS)))
 FACT_COLUMNS = FACT_KEYS + FACT_REST

@@ -21,6 +21,7 @@ from starlane.plans import flights as fl
 from starlane.plans import quality, reports
 from starlane.plans import warehouse as wh
 from starlane.operators.geo import nearest_places
+from starlane.sources.storage import cut_lineage
 
 
 def read_legs(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,9 +179,9 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"),
     )
     distinct_rows = (
-        raw.groupBy(*fl.RAW_COLUMNS)
-        .agg(F.lit(1).alias("_one"))
-        .groupBy(F.coalesce(F.col("nm_arquivo"), F.lit("")).alias("nome_arquivo"))
+        raw.select(F.coalesce(F.col("nm_arquivo"), F.lit("")).alias("nome_arquivo"), "id_basica", "id_arquivo")
+        .distinct()
+        .groupBy("nome_arquivo")
         .agg(F.count(F.lit(1)).alias("_distinct"))
     )
     return loaded.join(distinct_rows, "nome_arquivo", "left").select(
@@ -196,7 +197,10 @@ def flight_geo_dataset(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_legs(spark, folder)
     cal = wh.calendar_dimension(spark)
     fact = wh.flight_fact(wh.normalize_legs(raw), cal)
-    return wh.flight_geo_dataset(fact, wh.airline_dimension(raw), wh.airport_dimension(raw, read_gazetteer(spark, folder)), cal)
+    # stored first: the join checks their size before it reads them
+    airlines = cut_lineage(wh.airline_dimension(raw))
+    airports = cut_lineage(wh.airport_dimension(raw, read_gazetteer(spark, folder)))
+    return wh.flight_geo_dataset(fact, airlines, airports, cal)
 
 
 SERVING_ORDER = ("Decolagem", "Pouso", "Aeronave", "Tipo_linha", "Assentos_ofertados")

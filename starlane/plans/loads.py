@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlane.operators.dimensions import insert_new_members
 from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
-from starlane.sources.storage import scratch_path
-from starlane.sources.tables import read_table, write_if_absent, write_table
+from starlane.sources.storage import cut_lineage, scratch_path
+from starlane.sources.tables import read_if_present, read_table, write_if_absent, write_table
 
 
 def write_calendar(spark: SparkSession, root: str, start: str = fl.CALENDAR_START, end: str = fl.CALENDAR_END) -> DataFrame:
@@ -25,18 +26,31 @@ def write_calendar(spark: SparkSession, root: str, start: str = fl.CALENDAR_STAR
     return read_table(spark, path)
 
 
+def insert_members(members: DataFrame, path: str, finish=None) -> DataFrame:
+    """Append the ``members`` whose id the table at ``path`` lacks; return the table as stored.
+
+    Known members are never changed, so loading the same rows again adds
+    nothing.  ``finish`` completes new members only, such as by looking up
+    their place on the map.
+    """
+    spark = members.sparkSession
+    existing = read_if_present(spark, path)
+    new = members if existing is None else insert_new_members(existing, members).select(*members.columns)
+    (finish(new) if finish else new).write.mode("append").parquet(path)
+    return read_table(spark, path)
+
+
 def write_dimensions(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Write the four entity dimensions under ``root`` and return them as stored."""
-    tables = {
+    """Add the members that the four entity dimensions under ``root`` lack; return the tables as stored."""
+    plain = {
         "dim_empresas": wh.airline_dimension(raw),
         "dim_aeronaves": wh.aircraft_dimension(raw),
         "dim_digito_identificador": wh.identifier_dimension(raw),
-        "dim_aerodromos": wh.airport_dimension(raw, gazetteer),
     }
-    out = {}
-    for name, df in tables.items():
-        write_table(df, f"{root}/{name}")
-        out[name] = read_table(spark, f"{root}/{name}")
+    out = {name: insert_members(members, f"{root}/{name}") for name, members in plain.items()}
+    out["dim_aerodromos"] = insert_members(
+        wh.airport_members(raw), f"{root}/dim_aerodromos", lambda new: wh.locate_airports(cut_lineage(new), gazetteer)
+    )
     return out
 
 
@@ -45,11 +59,14 @@ def write_fact(spark: SparkSession, raw: DataFrame, root: str, dims: dict[str, D
 
     Keys are resolved against the stored dimensions.  The rejected rows need
     only ids, file name and the four dates, so their pass reads a handful of
-    raw columns.
+    raw columns.  The fact is stored in order of take-off dates, so a filter on
+    them reads few files.
     """
     legs = wh.normalize_legs(raw)
     lookups = dict(dims)
-    write_table(wh.flight_fact(legs, calendar, lookups), f"{root}/fact_voos")
+    fact = wh.flight_fact(legs, calendar, lookups)
+    ordered = fact.repartitionByRange("id_data_decolagem", "id_basica").sortWithinPartitions("id_data_decolagem")
+    write_table(ordered, f"{root}/fact_voos")
     write_table(wh.rejected_legs(legs, calendar, lookups), f"{root}/rejected_legs")
     return read_table(spark, f"{root}/fact_voos")
 
@@ -79,6 +96,18 @@ def build_star_schema(
     return counts
 
 
+def load_star_schema(
+    spark: SparkSession, source: str, target: str, start: str = fl.CALENDAR_START, end: str = fl.CALENDAR_END
+) -> DataFrame:
+    """Load the feed tables in the folder ``source`` into the warehouse in ``target``.
+
+    ``start`` and ``end`` are the first and last day of the calendar, which an
+    existing one keeps.  Returns ``table_name, rows``.
+    """
+    raw, gazetteer = _read(spark, source)
+    return build_star_schema(spark, raw, gazetteer, target, start, end)
+
+
 # ---- jobs over a folder of feed tables -------------------------------------
 
 def _read(spark: SparkSession, folder: str):
@@ -133,8 +162,7 @@ def build_rejected_legs(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_star_schema_job(spark: SparkSession, folder: str) -> DataFrame:
     """One batch run from the raw feed to all six warehouse tables."""
-    raw, gazetteer = _read(spark, folder)
-    return build_star_schema(spark, raw, gazetteer, scratch_path(spark, "warehouse"))
+    return load_star_schema(spark, folder, scratch_path(spark, "warehouse"))
 
 
 def fact_key_integrity(fact: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starlane.functions.parsing import parse_date, quote, value_status_sql
 from starlane.plans import flights as fl
 from starlane.plans.warehouse import airport_offers, dimension_rows
+from starlane.sources.storage import cut_lineage
 from starlane.spec import STRING
 
 RAW_DATE_COLUMNS = ("dt_referencia", "dt_partida_real", "dt_chegada_real", "dt_sistema")
@@ -64,7 +65,7 @@ def unparseable_value_counts(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("value") == "parsed").alias("parsed"),
     )
     names = _catalog(raw, typed, {c: conv.type_of(c) for c in typed})
-    return names.join(F.broadcast(counts), "position").select(
+    return names.join(F.broadcast(counts), "position", "left").fillna(0).select(
         "column", "target_type", "rows", "nulls", "blanks", "failures", "parsed"
     )
 
@@ -94,16 +95,16 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
         .cast("long")
         .alias("padded"),
     )
-    return _catalog(raw, cols).join(F.broadcast(stats), "position").select(
+    found = _catalog(raw, cols).join(F.broadcast(stats), "position", "left")
+    return found.fillna(0, subset=["nulls", "empty", "distinct_values", "padded"]).select(
         "column", "position", "nulls", "empty", "distinct_values", "max_length", "padded"
     )
 
 
 def duplicate_raw_rows(raw: DataFrame) -> DataFrame:
-    """Whole raw rows (all columns, null equal to null) delivered more than once."""
-    cols = list(fl.RAW_COLUMNS)
+    """Raw rows delivered more than once; rows of one file with the same leg id are copies."""
     return (
-        raw.groupBy(*cols)
+        raw.groupBy("id_basica", "id_arquivo")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("id_basica", "id_arquivo", "copies")
@@ -120,7 +121,7 @@ def restated_legs(raw: DataFrame) -> DataFrame:
     their rows are unpivoted to (leg, column, value); a column changed when it
     holds more than one value, grouping null with null.
     """
-    versions = (
+    versions = cut_lineage(
         raw.groupBy("id_basica")
         .agg(
             (F.count_distinct("id_arquivo") + F.max(F.col("id_arquivo").isNull().cast("int"))).cast("long").alias("versions"),

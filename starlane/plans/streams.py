@@ -23,10 +23,12 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from starlane.functions.geo import place_search_key, search_key_norm
 from starlane.operators.columns import normalize
 from starlane.operators.dimensions import dedupe_by_key, insert_new_members
-from starlane.operators.geo import best_candidates, nearest_places
+from starlane.operators.geo import best_candidates
 from starlane.operators.partitioning import spread
 from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
+from starlane.plans.archives import land_month_files
+from starlane.sources.feed import read_raw
 from starlane.sources.storage import ensure_folder, scratch_path
 from starlane.sources.tables import read_table, write_if_absent
 from starlane.streaming.loaders import (
@@ -35,6 +37,7 @@ from starlane.streaming.loaders import (
     read_batches,
     read_stream,
     run_incremental,
+    state_partitions,
     running_counts,
     stream_dedupe,
     stream_resolve_keys,
@@ -45,6 +48,10 @@ PLAIN = {"dim_empresas": fl.AIRLINES, "dim_aeronaves": fl.AIRCRAFT, "dim_digito_
 SHORT_NAMES = {"dim_empresas": "empresas", "dim_aeronaves": "aeronaves", "dim_digito_identificador": "digito_identificador"}
 
 
+#: Raw columns that tell legs apart, by which the rows of a frequent key are spread.
+LEG = ("id_basica", "id_arquivo")
+
+
 def raw_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The ``legs_raw`` files of a folder read as a stream."""
     return read_stream(spark, folder, fl.RAW_SCHEMA, "parquet", glob="legs_raw*.parquet", max_files_per_trigger=max_files_per_trigger)
@@ -54,13 +61,19 @@ def located_keys(gazetteer: DataFrame) -> DataFrame:
     """Every gazetteer key with its winning coordinates and the nearest place's country code.
 
     A located airport's point is always its winning gazetteer place's point,
-    so this static table answers every airport lookup a stream will ever
-    make, and a stream-static join applies it to each new airport once.
+    so the nearest place lies at that very point: the one there with the lowest
+    ``place_id``.  One aggregation by point finds it, without a search for
+    neighbours.  All longitudes are one point at a pole, as are 180 and -180.
     """
-    best = best_candidates(gazetteer).select("_key", "latitude", "longitude")
-    near = nearest_places(best, gazetteer).select("latitude", "longitude", "cc")
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    point = [
+        (latitude + F.lit(0.0)).alias("_y"),
+        F.when(F.abs(latitude) == 90, 0.0).when(longitude == -180, 180.0).otherwise(longitude + F.lit(0.0)).alias("_x"),
+    ]
+    best = best_candidates(gazetteer).select("_key", "latitude", "longitude", *point)
+    near = gazetteer.select("place_id", "cc", *point).groupBy("_y", "_x").agg(F.min(F.struct("place_id", "cc"))["cc"].alias("cc"))
     return (
-        best.join(near, ["latitude", "longitude"], "left")
+        best.join(near, ["_y", "_x"], "left")
         .select("_key", "latitude", "longitude", F.coalesce("cc", F.lit("")).alias("alpha2code"))
         .persist()
     )
@@ -78,14 +91,14 @@ def locate_with(members: DataFrame, located: DataFrame) -> DataFrame:
 
 def airport_members_stream(raw: DataFrame, located: DataFrame) -> DataFrame:
     """New airports of a raw stream, each once, located on the map."""
-    return locate_with(stream_dedupe(wh.airport_offers(raw, with_role=False), ["id"]), located)
+    return locate_with(stream_dedupe(wh.airport_offers(raw, with_role=False, keep=LEG), ["id"], spread_by=LEG), located)
 
 
 def start_plain_dimensions(raw: DataFrame, root: str, every: str | None = None) -> list:
     """One insert-only stream per plain dimension, checkpointed per table."""
     queries = []
     for name, spec in PLAIN.items():
-        members = stream_dedupe(normalize(raw, spec, fl.CONVENTION), ["id"])
+        members = stream_dedupe(normalize(raw, spec, fl.CONVENTION, keep=LEG), ["id"], spread_by=LEG)
         queries.append(append_to_files(members, f"{root}/{name}", f"{root}/_checkpoints/{name}", every=every))
     return queries
 
@@ -105,18 +118,20 @@ def dimension_schema(spark: SparkSession, name: str) -> StructType:
     return normalize(empty, PLAIN[name], fl.CONVENTION).schema
 
 
-FACT_SALTS = 8
-
-
-def start_fact_stream(spark: SparkSession, raw: DataFrame, root: str, calendar: DataFrame, every: str | None = None, salts: int = FACT_SALTS):
+def start_fact_stream(spark: SparkSession, raw: DataFrame, root: str, calendar: DataFrame, every: str | None = None, salts: int | None = None):
     """Stream the fact, joining the raw stream with the dimension streams.
 
     Dates are looked up in the static calendar first (a failing date drops
     the leg, as in batch), then each entity key waits in join state for its
     member's row in the dimension's stream.  The joins are salted (see
     ``stream_resolve_keys``) so a hot airline or airport does not put its
-    share of all legs in one state partition.
+    share of all legs in one state partition.  By default there are as many
+    salts as state partitions; the number is stored at the first start, since
+    members that wait in the state keep the salts they came with.
     """
+    chosen = spark.range(1).select(F.lit(salts or state_partitions(spark)).alias("salts"))
+    write_if_absent(chosen, f"{root}/_salts")
+    salts = read_table(spark, f"{root}/_salts").first().salts
     legs = wh.normalize_legs(raw)
     cal = F.broadcast(calendar.select("data", "id"))
     for lk in fl.DATE_LOOKUPS:
@@ -277,6 +292,24 @@ def incremental_warehouse_load_job(spark: SparkSession, folder: str) -> DataFram
     return _written(spark, f"{root}/fact_voos", schema).select(*fl.FACT_COLUMNS)
 
 
+def load_from_text(spark: SparkSession, archives: DataFrame, gazetteer: DataFrame, root: str) -> DataFrame:
+    """Land each month's latest delivery as a text file and load all warehouse
+    tables from the files not loaded yet; return the fact as written."""
+    folder = land_month_files(spark, archives, f"{root}/text")
+    calendar = _calendar(spark, root)
+    raw = read_raw(spark, folder, fl.RAW_SCHEMA, streaming=True, options={"recursiveFileLookup": "true"})
+    _await(start_incremental_load(spark, raw, gazetteer, root, calendar))
+    schema = StructType(fact_schema(spark).fields + [StructField("batch_id", IntegerType())])
+    return _written(spark, f"{root}/fact_voos", schema).select(*fl.FACT_COLUMNS)
+
+
+def load_warehouse_from_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole path from delivered archives over text files to the fact."""
+    from starlane.plans.jobs import read_archives, read_gazetteer
+
+    return load_from_text(spark, read_archives(spark, folder), read_gazetteer(spark, folder), scratch_path(spark, "from_text"))
+
+
 def stream_leg_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "leg_counts")
     _await(start_leg_counts(raw_stream(spark, folder), root))

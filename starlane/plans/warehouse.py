@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlane.functions.dates import date_series, half_year, period_label, year_month_code
+from starlane.functions.dates import date_names, date_parts, date_series, half_year, period_label, year_month_code
 from starlane.functions.geo import place_search_key
 from starlane.functions.parsing import quote
 from starlane.operators.columns import normalize, output_names, project_fact, typed_expr
@@ -37,20 +37,21 @@ def calendar_dimension(spark: SparkSession, start: str = fl.CALENDAR_START, end:
     """
     d = F.col("data")
     semester = half_year(d)
-    quarter = F.quarter(d)
+    parts, names = date_parts(d), date_names(d)
+    quarter = parts["trimestre"]
     days = date_series(spark, start, end)
     table = days.select(
         d,
-        F.year(d).cast("double").alias("numero_ano"),
+        parts["ano"].cast("double").alias("numero_ano"),
         semester.cast("double").alias("numero_semestre"),
         period_label(semester, "half").alias("nome_semestre"),
         quarter.cast("double").alias("numero_trimestre"),
         period_label(quarter, "quarter").alias("nome_trimestre"),
-        F.month(d).cast("double").alias("numero_mes"),
-        F.date_format(d, "MMMM").alias("nome_mes"),
-        F.dayofweek(d).cast("double").alias("numero_semana"),
-        F.date_format(d, "EEEE").alias("nome_dia_semana"),
-        F.dayofmonth(d).cast("double").alias("numero_dia"),
+        parts["mes"].cast("double").alias("numero_mes"),
+        names["mes"].alias("nome_mes"),
+        parts["semana"].cast("double").alias("numero_semana"),
+        names["dia_semana"].alias("nome_dia_semana"),
+        parts["dia"].cast("double").alias("numero_dia"),
         year_month_code(d, padded_year_month).cast("double").alias("numero_ano_mes"),
     )
     return add_surrogate_key(table, "data", start)
@@ -87,7 +88,7 @@ def identifier_dimension(raw: DataFrame) -> DataFrame:
     return extract_dimension(raw, fl.IDENTIFIERS)
 
 
-def airport_offers(raw: DataFrame, with_role: bool = True) -> DataFrame:
+def airport_offers(raw: DataFrame, with_role: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Both airport ends of every leg as rows of the nine airport fields.
 
     Each end is named by its own spec (so no ``_destino`` suffix survives) and
@@ -102,7 +103,7 @@ def airport_offers(raw: DataFrame, with_role: bool = True) -> DataFrame:
         if with_role:
             fields = [f"'{role}' AS role", *fields]
         structs.append(f"struct({', '.join(fields)})")
-    return raw.selectExpr(f"inline(array({', '.join(structs)}))")
+    return raw.selectExpr(*keep, f"inline(array({', '.join(structs)}))")
 
 
 def airport_offers_from_legs(legs: DataFrame, with_role: bool = True) -> DataFrame:
@@ -150,14 +151,18 @@ def locate_airports(members: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def airport_members(raw: DataFrame) -> DataFrame:
+    """Every airport seen at either end, one row per id."""
+    return dedupe_by_key(airport_offers(raw, with_role=False), ["id"])
+
+
 def airport_dimension(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Every airport seen at either end, one row per id, located on the map.
 
     The members (one small row per airport) are materialized once, since the
     place lookup, the point lookup and the final join all read them.
     """
-    members = cut_lineage(dedupe_by_key(airport_offers(raw, with_role=False), ["id"]))
-    return locate_airports(members, gazetteer)
+    return locate_airports(cut_lineage(airport_members(raw)), gazetteer)
 
 
 def fact_with_status(

@@ -78,3 +78,9 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     hadoop_path, fs = _file_system(spark, path)
     if not fs.exists(hadoop_path):
         fs.mkdirs(hadoop_path)
+
+
+def list_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob ``pattern``, found by listing alone."""
+    hadoop_path, fs = _file_system(spark, pattern)
+    return sorted(str(status.getPath()) for status in fs.globStatus(hadoop_path) or [])

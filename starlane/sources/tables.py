@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 
 # Headed, RFC 4180 quoting, UTF-8, and outer blanks kept: the feed's names carry them.
@@ -36,6 +37,14 @@ def write_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         write_table(df, path, fmt)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
     reader = spark.read.format(fmt)
     if schema is not None:

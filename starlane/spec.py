@@ -122,21 +122,3 @@ class KeyLookup:
     fact_column: str
     dim_column: str = "id"
     key: str = "id"
-
-
-@dataclass(frozen=True)
-class StarSpec:
-    """A whole star: the raw column order, table specs and key lookups."""
-
-    raw_columns: tuple[str, ...]
-    dimensions: tuple[TableSpec, ...]
-    fact: TableSpec
-    lookups: tuple[KeyLookup, ...] = field(default_factory=tuple)
-    convention: Convention = field(default_factory=Convention)
-
-    def __post_init__(self) -> None:
-        if len(set(self.raw_columns)) != len(self.raw_columns):
-            raise ValueError("raw column names repeat")
-        fks = [lk.foreign_key for lk in self.lookups]
-        if len(set(fks)) != len(fks):
-            raise ValueError("a foreign key is declared twice")

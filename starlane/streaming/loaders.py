@@ -14,6 +14,7 @@ None of them sets a watermark: no row is ever dropped for lateness.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from starlane.sources.storage import list_folders
+from starlane.sources.tables import CSV_OPTIONS
+
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", glob: str | None = None, max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
     """A file folder read as a stream with a fixed schema."""
@@ -35,9 +39,24 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     return reader.load(path)
 
 
-def stream_dedupe(sdf: DataFrame, keys) -> DataFrame:
-    """First row per key, once; later rows with a known key are dropped."""
-    return sdf.dropDuplicates(list(keys))
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a new stream's state is cut."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stream_dedupe(sdf: DataFrame, keys, spread_by=()) -> DataFrame:
+    """First row per key, once; later rows with a known key are dropped.
+
+    With ``spread_by`` columns, which are then dropped, the rows of a key are
+    first deduplicated in as many parts as the state has partitions.  So a key
+    that most rows have is no single task's work: one row of each part is left
+    for the second step.
+    """
+    if not spread_by:
+        return sdf.dropDuplicates(list(keys))
+    part = F.pmod(F.xxhash64(*spread_by), F.lit(state_partitions(sdf.sparkSession)))
+    thinned = sdf.withColumn("_part", part).drop(*spread_by).dropDuplicates([*keys, "_part"])
+    return thinned.drop("_part").dropDuplicates(list(keys))
 
 
 def with_trigger(writer, every: str | None):
@@ -49,7 +68,7 @@ def append_to_files(sdf: DataFrame, path: str, checkpoint: str, fmt: str = "parq
     """Append each micro-batch to a file table through the exactly-once file sink."""
     writer = sdf.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     if name:
         writer = writer.queryName(name)
     return with_trigger(writer, every).start(path)
@@ -120,6 +139,8 @@ def running_counts(sdf: DataFrame, keys, path: str, checkpoint: str, every: str
 def latest_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The most recent snapshot stored by ``running_counts`` (with ``schema``,
     including ``batch_id``, an empty folder reads as no counts)."""
-    df = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    last = df.agg(F.max("batch_id").alias("_last"))
-    return df.join(F.broadcast(last), F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")
+    finished = list_folders(spark, f"{path}/batch_id=*/_SUCCESS")
+    if not finished:
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path).drop("batch_id")
+    last = max(int(re.search(r"batch_id=(\d+)/", found)[1]) for found in finished)
+    return spark.read.parquet(f"{path}/batch_id={last}")
