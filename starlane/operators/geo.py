@@ -48,6 +48,35 @@ def geocode(df: DataFrame, gazetteer: DataFrame, search: str) -> DataFrame:
     )
 
 
+def closest_spellings(places: DataFrame, gazetteer: DataFrame, city: str, state: str, country: str) -> DataFrame:
+    """For each distinct place, the gazetteer place of its state and country whose city is spelled most alike.
+
+    ``city``, ``state`` and ``country`` name columns of ``places``.  Adds ``place_id``,
+    ``search_key``, ``latitude``, ``longitude`` and ``distance``, the edits between
+    the cities in lower case; of equally close ones the lowest rank, then the lowest
+    id wins.  They are null where the gazetteer has no located place in that state.
+    A city name may hold commas, so every comma of a key may be where its state begins.
+    """
+    key = F.col("_key")
+    commas = F.filter(F.sequence(F.lit(1), F.length(key)), lambda i: F.substr(key, i, F.lit(2)) == ", ")
+    cities = (
+        gazetteer.where("latitude is not null and longitude is not null")
+        .withColumn("_key", search_key_norm(F.col("search_key")))
+        .where(key.contains(", "))
+        .select("match_rank", "place_id", "search_key", "latitude", "longitude", "_key", F.explode(commas).alias("_comma"))
+        .withColumn("_region", F.substr(key, F.col("_comma")))
+        .withColumn("_city", search_key_norm(F.substr(key, F.lit(1), F.col("_comma") - 1)))
+        .drop("_key", "_comma")
+    )
+    region = F.concat(F.lit(", "), search_key_norm(F.col(state)), F.lit(" - "), search_key_norm(F.col(country)))
+    found = places.select(city, state, country).withColumn("_region", region).join(cities, "_region", "left")
+    distance = F.levenshtein(search_key_norm(F.col(city)), F.col("_city")).alias("distance")
+    best = F.min(F.struct(distance, "match_rank", "place_id", "search_key", "latitude", "longitude")).alias("_best")
+    return found.groupBy(city, state, country).agg(best).select(
+        city, state, country, *[f"_best.{c}" for c in ("place_id", "search_key", "latitude", "longitude", "distance")]
+    )
+
+
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
 

@@ -20,7 +20,7 @@ from starlane.operators.partitioning import spread
 from starlane.plans import flights as fl
 from starlane.plans import quality, reports
 from starlane.plans import warehouse as wh
-from starlane.operators.geo import nearest_places
+from starlane.operators.geo import closest_spellings, nearest_places
 from starlane.sources.storage import cut_lineage
 
 
@@ -158,6 +158,14 @@ def geocode_misses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def suggest_places_for_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """For each airport place the gazetteer cannot place, its closest-spelled place in the same state."""
+    found = closest_spellings(geocode_misses(spark, folder), read_gazetteer(spark, folder), *wh.place_columns())
+    return found.select(
+        *wh.place_columns(), "place_id", F.col("search_key").alias("sugestao"), "latitude", "longitude", F.col("distance").alias("distancia")
+    )
+
+
 # ---- fact and serving -----------------------------------------------------
 
 def flight_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,11 @@ def write_dimensions(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame,
     return out
 
 
+def by_take_off(fact: DataFrame) -> DataFrame:
+    """The fact in the order in which it is stored."""
+    return fact.repartitionByRange("id_data_decolagem", "id_basica").sortWithinPartitions("id_data_decolagem")
+
+
 def write_fact(spark: SparkSession, raw: DataFrame, root: str, dims: dict[str, DataFrame], calendar: DataFrame) -> DataFrame:
     """Write ``fact_voos`` and, next to it, ``rejected_legs``; return the fact as stored.
 
@@ -65,8 +70,7 @@ def write_fact(spark: SparkSession, raw: DataFrame, root: str, dims: dict[str, D
     legs = wh.normalize_legs(raw)
     lookups = dict(dims)
     fact = wh.flight_fact(legs, calendar, lookups)
-    ordered = fact.repartitionByRange("id_data_decolagem", "id_basica").sortWithinPartitions("id_data_decolagem")
-    write_table(ordered, f"{root}/fact_voos")
+    write_table(by_take_off(fact), f"{root}/fact_voos")
     write_table(wh.rejected_legs(legs, calendar, lookups), f"{root}/rejected_legs")
     return read_table(spark, f"{root}/fact_voos")
 

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlane.functions.parsing import parse_date
-from starlane.operators.columns import typed_expr
+from starlane.operators.columns import normalize, typed_expr
+from starlane.operators.network import page_rank
 from starlane.plans import flights as fl
 from starlane.plans.quality import FILE_MONTH
+from starlane.plans.warehouse import calendar_dimension, kept_legs
 
 EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
@@ -88,6 +90,18 @@ def airport_peak_hour(raw: DataFrame) -> DataFrame:
     )
 
 
+def airport_network_rank(raw: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each airport's weight in the network of flown legs, as the PageRank of where they lead.
+
+    Counts the current version of each leg that the fact keeps.
+    """
+    keys = {lk.fact_column for lk in fl.LOOKUPS}
+    columns = [c for c in fl.RAW_COLUMNS if fl.CONVENTION.expand(c) in keys or c in ("id_basica", "nm_arquivo", "id_arquivo")]
+    legs = normalize(current_versions(raw.select(*columns)), None, fl.CONVENTION)
+    links = kept_legs(legs, calendar).groupBy(F.col("id_aerodromo_origem").alias("source"), F.col("id_aerodromo_destino").alias("target"))
+    return page_rank(links.agg(F.count(F.lit(1)).alias("weight"))).select(F.col("node").alias("id_aerodromo"), F.col("rank").alias("importancia"))
+
+
 def aircraft_rotations_job(spark: SparkSession, folder: str) -> DataFrame:
     """The rotations of every aircraft in the feed."""
     from starlane.plans.jobs import read_legs
@@ -102,6 +116,13 @@ def airport_peak_hour_job(spark: SparkSession, folder: str) -> DataFrame:
     return airport_peak_hour(read_legs(spark, folder))
 
 
+def airport_network_rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The weight of every airport in the network that the feed's legs form."""
+    from starlane.plans.jobs import read_legs
+
+    return airport_network_rank(read_legs(spark, folder), calendar_dimension(spark))
+
+
 def build_current_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Write the warehouse from the current version of each leg; return the fact."""
     from starlane.plans.jobs import read_gazetteer, read_legs
