@@ -4,10 +4,12 @@ import datetime as dt
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from starlane.plans import flights as fl
 from starlane.plans import movements
+from starlane.plans.warehouse import calendar_dimension
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +77,20 @@ def test_peak_hours(raw, current):
             if count > expected.get((airport, t.year), (0,))[0]:
                 expected[airport, t.year] = (count, t, years[t.year])
     assert {(r.id_aerodromo, r.ano): (r.pico, r.inicio, r.movimentos) for r in movements.airport_peak_hour(raw).collect()} == expected
+
+
+def test_network_rank_of_current_legs(spark, raw, current):
+    links = Counter()
+    for r in current.values():
+        days = [instant(day, "00:00") for day in (r.dt_partida_real, r.dt_chegada_real, r.dt_referencia, r.dt_sistema)]
+        if all(day and 2000 <= day.year <= 2020 for day in days):
+            links[int(r.id_aerodromo_origem or 0), int(r.id_aerodromo_destino or 0)] += 1
+    nodes = sorted({n for pair in links for n in pair})
+    step = np.zeros((len(nodes), len(nodes)))
+    for (a, b), legs in links.items():
+        step[nodes.index(b), nodes.index(a)] = legs
+    sent = step.sum(axis=0)
+    step = np.where(sent > 0, step / np.maximum(sent, 1), 1 / len(nodes))
+    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * step, np.full(len(nodes), 0.15 / len(nodes)))
+    got = {r.id_aerodromo: r.importancia for r in movements.airport_network_rank(raw, calendar_dimension(spark)).collect()}
+    assert sorted(got) == nodes and np.allclose([got[n] for n in nodes], exact, rtol=1e-4, atol=0)
