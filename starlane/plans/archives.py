@@ -21,11 +21,12 @@ from starlane.sources.archives import (
     land_months,
     latest_deliveries,
     mark_superseded,
-    read_archive_rows,
+    split_lines,
+    unpack_archives,
 )
 from starlane.sources.feed import RAW_OPTIONS
 from starlane.sources.storage import cut_lineage, list_folders, scratch_path
-from starlane.sources.tables import read_if_present, read_table
+from starlane.sources.tables import read_if_present, read_table, write_table
 from starlane.spec import TableSpec
 
 HEADER = ";".join(fl.RAW_COLUMNS)
@@ -42,11 +43,28 @@ def archive_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
     return inventory(read_archives(spark, folder))
 
 
+def _unpacked(archives: DataFrame) -> DataFrame:
+    """The lines of ``archives``, unzipped once into shared storage."""
+    spark, lines = archives.sparkSession, unpack_archives(archives)
+    path = scratch_path(spark, "lines")
+    write_table(lines, path)
+    return read_table(spark, path, schema=lines.schema)
+
+
+def _latest_of(archives: DataFrame, lines: DataFrame) -> DataFrame:
+    return latest_deliveries(mark_superseded(inspect_archives(archives, HEADER, lines)))
+
+
+def _rows_of(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The data rows of the archives in ``chosen``, a table with a row for each ``path``."""
+    return split_lines(lines.join(F.broadcast(chosen.select("path")), "path", "left_semi"), fl.RAW_SCHEMA)
+
+
 def landed_rows(archives: DataFrame) -> DataFrame:
     """Per month, the data rows of its latest readable delivery, tagged with
     ``year``, ``month``, the archive ``path`` and the ``line_number``."""
-    latest = latest_deliveries(inventory(archives)).select("path")
-    return read_archive_rows(archives.join(F.broadcast(latest), "path", "left_semi"), fl.RAW_SCHEMA)
+    lines = _unpacked(archives)
+    return _rows_of(lines, _latest_of(archives, lines))
 
 
 def land_monthly_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,10 +142,11 @@ def land_month_files(spark: SparkSession, archives: DataFrame, root: str) -> str
     delivery has a folder of its own under ``root``, which appears when the
     write has finished, so a delivery that is there isn't landed again.
     """
-    latest = latest_deliveries(inventory(archives)).select("path", F.regexp_extract("path", r"([^/]+?)(\.zip)?$", 1).alias("archive"))
+    lines = _unpacked(archives)
+    latest = _latest_of(archives, lines).select("path", F.regexp_extract("path", r"([^/]+?)(\.zip)?$", 1).alias("archive"))
     landed = [folder.rpartition("archive=")[2] for folder in list_folders(spark, f"{root}/year=*/month=*/archive=*")]
     new = cut_lineage(latest.where(~F.col("archive").isin(landed)) if landed else latest)
-    rows = read_archive_rows(archives.join(F.broadcast(new), "path", "left_semi"), fl.RAW_SCHEMA).join(F.broadcast(new), "path")
+    rows = _rows_of(lines, new).join(F.broadcast(new), "path")
     one_file_each = rows.repartition("year", "month").sortWithinPartitions("year", "month", "line_number")
     (
         one_file_each.select(*fl.RAW_COLUMNS, "year", "month", "archive")
@@ -150,24 +169,27 @@ def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
     ``archives`` is a binary-file listing: all deliveries or only new ones;
     deliveries seen by earlier runs still count when choosing a month's
     latest.  One that was seen but isn't in this listing is left for a later
-    run, and its month is served from the delivery it was last loaded from.  Chosen archives are unzipped once into the raw zone
+    run, and its month is served from the delivery it was last loaded from.
+    New archives are unzipped once, and the chosen ones land in the raw zone
     (``root/raw``, partitioned by year and month); dimensions and fact are
     built from those months.  A month with a newer delivery has its fact
     partition replaced; months whose delivery is unchanged are not touched;
     dimension members are only ever inserted.  Returns the fact as served
     (see ``current_fact``), with ``year``, ``month`` and ``archive`` kept.
     """
-    inv = cut_lineage(mark_superseded(_inspected(spark, archives, root)))
+    inspected, lines = _inspected(spark, archives, root)
+    inv = cut_lineage(mark_superseded(inspected))
     chosen = latest_deliveries(inv).withColumn("archive", archive_id(F.col("path"), F.col("landed_at")))
     loaded = read_if_present(spark, f"{root}/_deliveries")
     todo = chosen if loaded is None else chosen.join(loaded.select("archive"), "archive", "left_anti")
     here = archives.select(F.col("path"), F.col("modification_time").alias("landed_at")).distinct()
     todo = cut_lineage(todo.join(here, ["path", "landed_at"], "left_semi"))
 
-    listing = archives.join(F.broadcast(todo.select("path", "landed_at")), (archives.path == todo.path) & (archives.modification_time == todo.landed_at), "left_semi")
-    rows = read_archive_rows(listing, fl.RAW_SCHEMA).join(
-        F.broadcast(todo.select("path", "archive")), "path"
-    )
+    # deliveries that an earlier run inspected but didn't load
+    left = cut_lineage(todo.join(lines.where("line_number = 1"), "path", "left_anti").select("path"))
+    if left.head(1):
+        lines = lines.unionByName(unpack_archives(archives.join(F.broadcast(left), "path", "left_semi")))
+    rows = _rows_of(lines, todo).join(F.broadcast(todo.select("path", "archive")), "path")
     landed = rows.select(*fl.RAW_COLUMNS, "archive", "year", "month")
     land_months(landed, f"{root}/raw")
     # A re-delivered month's partition is replaced only if the new delivery
@@ -211,10 +233,11 @@ def current_fact(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(f"{root}/fact_voos").join(F.broadcast(deliveries), ["year", "month", "archive"], "left_semi")
 
 
-def _inspected(spark: SparkSession, archives: DataFrame, root: str) -> DataFrame:
-    """Inspection results of every archive this root has been given, unzipping
-    only deliveries (path and landing time) not seen by an earlier run; kept in
-    ``root/_inspected``."""
+def _inspected(spark: SparkSession, archives: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Inspection results of every archive this root has been given, kept in
+    ``root/_inspected``, and the lines of those that are new.
+
+    Only deliveries (path and landing time) not seen by an earlier run are unzipped."""
     path = f"{root}/_inspected"
     known = read_if_present(spark, path)
     fresh_archives = archives
@@ -223,8 +246,9 @@ def _inspected(spark: SparkSession, archives: DataFrame, root: str) -> DataFrame
         fresh_archives = archives.join(
             seen, (archives.path == seen._p) & (archives.modification_time == seen._t), "left_anti"
         )
-    inspect_archives(fresh_archives, HEADER).write.mode("append").parquet(path)
-    return read_table(spark, path)
+    lines = _unpacked(fresh_archives)
+    inspect_archives(fresh_archives, HEADER, lines).write.mode("append").parquet(path)
+    return read_table(spark, path), lines
 
 
 def _normalized_with_month(raw: DataFrame) -> DataFrame:

@@ -75,10 +75,8 @@ def _explode_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             text = _member_text(content) if content is not None else None
-            if text is None:
-                continue
-            lines = _lines(text)
-            chunk: list[tuple[str, int, str]] = []
+            lines = [None] if text is None else _lines(text)
+            chunk: list[tuple[str, int, str | None]] = [(path, 1, lines[0])]
             for number, line in enumerate(lines[1:], start=2):
                 if line == "":
                     continue
@@ -100,11 +98,30 @@ def with_archive_month(df: DataFrame) -> DataFrame:
     )
 
 
-def inspect_archives(archives: DataFrame, header: str) -> DataFrame:
+def unpack_archives(archives: DataFrame) -> DataFrame:
+    """The non-empty lines of every archive: ``path, line_number, line``.
+
+    Line 1 is the header and always there; it is null if the archive can't be
+    read.  Store the result where both an inventory and the rows are needed, so
+    that archives are read and unzipped once.
+    """
+    return archives.select("path", "content").mapInPandas(_explode_lines, _LINE_SCHEMA)
+
+
+def inspect_archives(archives: DataFrame, header: str, lines: DataFrame | None = None) -> DataFrame:
     """Per archive: month, delivery, landing time, readability, header check and
-    data line count.  This is the expensive part of an inventory (it unzips
-    every archive), so callers can keep its result and inspect only new paths."""
-    info = archives.select("path", "content").mapInPandas(_inspect, _INFO_SCHEMA)
+    data line count.  They come from ``lines``, what ``unpack_archives`` gave, or
+    else from unzipping every archive, so callers can keep the result and
+    inspect only new paths."""
+    if lines is None:
+        info = archives.select("path", "content").mapInPandas(_inspect, _INFO_SCHEMA)
+    else:
+        first_line = F.max(F.when(F.col("line_number") == 1, F.col("line")))
+        info = lines.groupBy("path").agg(
+            first_line.isNotNull().alias("readable"),
+            first_line.alias("first_line"),
+            F.count_if(F.col("line_number") > 1).alias("data_lines"),
+        )
     inv = with_archive_month(archives.select("path", "modification_time")).join(info, "path")
     return inv.select(
         "path",
@@ -138,14 +155,18 @@ def archive_inventory(archives: DataFrame, header: str) -> DataFrame:
 
 
 def read_archive_rows(archives: DataFrame, schema: StructType) -> DataFrame:
-    """The data lines of every readable archive as rows of ``schema`` (all strings),
+    """The data lines of every readable archive as rows; see ``split_lines``."""
+    return split_lines(unpack_archives(archives), schema)
+
+
+def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The data lines among unpacked ``lines`` as rows of ``schema`` (all strings),
     tagged with ``path``, ``year``, ``month`` and ``line_number``.
 
     Fields are split by Spark's CSV parser: ``;`` separated, double-quoted
     fields with doubled quotes, empty fields null.
     """
-    lines = archives.select("path", "content").mapInPandas(_explode_lines, _LINE_SCHEMA)
-    parsed = lines.select(
+    parsed = lines.where(F.col("line_number") > 1).select(
         "path",
         "line_number",
         F.from_csv("line", ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields), {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}).alias("r"),

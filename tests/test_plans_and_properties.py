@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from starlane.plans import flights as fl
 from starlane.plans import jobs, loads
 from starlane.plans import warehouse as wh
+from starlane.plans.archives import HEADER, landed_rows
+from starlane.sources.archives import inspect_archives, unpack_archives
 
 
 def _plan(df) -> str:
@@ -47,10 +49,20 @@ def test_dimension_lookups_are_broadcast(spark, sf001, scratch):
     assert "SortMergeJoin" not in plan
 
 
-def test_only_archives_use_python(spark, data_root):
-    plan = _plan(jobs.read_archives(spark, f"{data_root}/sf0.01").transform(
-        lambda a: __import__("starlane.plans.archives", fromlist=["x"]).landed_rows(a)))
-    assert "MapInPandas" in plan
+def test_archives_are_unzipped_once_and_their_bytes_never_shuffled(spark, data_root):
+    listing = jobs.read_archives(spark, f"{data_root}/sf0.01")
+    unzip = _plan(unpack_archives(listing))
+    assert "MapInPandas" in unzip and "Exchange" not in unzip
+    # rows and the choice of deliveries both come from the stored lines
+    landing = _plan(landed_rows(listing))
+    assert "MapInPandas" not in landing and "content" not in landing
+
+
+def test_inventory_from_stored_lines_equals_the_one_from_archives(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        listing = jobs.read_archives(spark, f"{data_root}/{folder}")
+        from_lines = inspect_archives(listing, HEADER, unpack_archives(listing)).collect()
+        assert sorted(from_lines) == sorted(inspect_archives(listing, HEADER).collect())
 
 
 _dates = st.sampled_from(["2000-01-01", "2005-6-7", "1999-12-31", "2021-01-01", "2010-02-30", "31/12/2010", "", None,
