@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starlane.operators.columns import normalize
 from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
+from starlane.plans.inputs import read_archives, read_gazetteer, read_legs
 from starlane.plans.loads import insert_members, write_calendar, write_dimensions
 from starlane.sources.archives import (
     archive_inventory,
@@ -38,8 +39,6 @@ def inventory(archives: DataFrame) -> DataFrame:
 
 def archive_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered archive with month, delivery number, readability and line counts."""
-    from starlane.plans.jobs import read_archives
-
     return inventory(read_archives(spark, folder))
 
 
@@ -71,8 +70,6 @@ def land_monthly_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Land every month's latest readable delivery as raw rows partitioned by
     year and month (re-landing a month replaces only that month); return the
     landed table."""
-    from starlane.plans.jobs import read_archives
-
     path = f"{scratch_path(spark, 'raw_zone')}/basica"
     rows = landed_rows(read_archives(spark, folder)).select(*fl.RAW_COLUMNS, "year", "month")
     land_months(rows, path)
@@ -128,8 +125,6 @@ def merge_airlines(raw: DataFrame, path: str) -> DataFrame:
 
 def merge_new_airlines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Airline dimension after merging every monthly delivery in order, insert-only."""
-    from starlane.plans.jobs import read_legs
-
     return merge_airlines(read_legs(spark, folder), f"{scratch_path(spark, 'merged_airlines')}/dim_empresas")
 
 
@@ -261,8 +256,6 @@ def rebuild_restated_months_job(spark: SparkSession, folder: str) -> DataFrame:
     The second run replaces only the months delivered again, so the final
     fact holds, per month, the legs of its latest readable delivery.
     """
-    from starlane.plans.jobs import read_archives, read_gazetteer
-
     archives = read_archives(spark, folder)
     gazetteer = read_gazetteer(spark, folder)
     root = scratch_path(spark, "restated")

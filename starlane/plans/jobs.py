@@ -14,29 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.operators.aggregates import cap_rows
-from starlane.operators.columns import normalize, select_by_pattern
+from starlane.operators.columns import normalize, output_names, select_by_pattern
 from starlane.operators.dimensions import number_in_order
-from starlane.operators.partitioning import spread
+from starlane.operators.geo import closest_spellings, nearest_places
 from starlane.plans import flights as fl
 from starlane.plans import quality, reports
 from starlane.plans import warehouse as wh
-from starlane.operators.geo import closest_spellings, nearest_places
+from starlane.plans.inputs import read_gazetteer, read_legs
 from starlane.sources.storage import cut_lineage
 
 
-def read_legs(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw feed with its 110 columns in the feed's order."""
-    return spread(spark.read.parquet(f"{folder}/legs_raw.parquet").select(*fl.RAW_COLUMNS))
-
-
-def read_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/gazetteer.parquet")
-
-
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/archives.parquet")
-
-
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
     return wh.flight_fact(wh.normalize_legs(read_legs(spark, folder)), wh.calendar_dimension(spark))
 
@@ -66,8 +53,6 @@ def select_origin_airport_columns(spark: SparkSession, folder: str) -> DataFrame
 
 def rename_airline_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The airline spec's columns renamed by convention, values kept as text."""
-    from starlane.operators.columns import output_names
-
     spec = fl.AIRLINES
     raw = read_legs(spark, folder)
     cols = spec.columns(raw.columns)

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.operators.dimensions import insert_new_members
+from starlane.operators.keys import broadcast_if_small
 from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
+from starlane.plans.inputs import read_gazetteer, read_legs
 from starlane.sources.storage import cut_lineage, scratch_path
 from starlane.sources.tables import read_if_present, read_table, write_if_absent, write_table
 
@@ -115,8 +117,6 @@ def load_star_schema(
 # ---- jobs over a folder of feed tables -------------------------------------
 
 def _read(spark: SparkSession, folder: str):
-    from starlane.plans.jobs import read_gazetteer, read_legs
-
     return read_legs(spark, folder), read_gazetteer(spark, folder)
 
 
@@ -177,8 +177,6 @@ def fact_key_integrity(fact: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     keys, broadcast after a size check, counting all rows and unmatched rows
     in one aggregation; the nine checks are one union.
     """
-    from starlane.operators.keys import broadcast_if_small
-
     keys = {
         name: broadcast_if_small(df.select(F.col("id").alias("_member")).distinct()) for name, df in tables.items()
     }

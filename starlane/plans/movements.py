@@ -9,8 +9,12 @@ from starlane.functions.parsing import parse_date
 from starlane.operators.columns import normalize, typed_expr
 from starlane.operators.network import page_rank
 from starlane.plans import flights as fl
+from starlane.plans.inputs import read_gazetteer, read_legs
+from starlane.plans.loads import write_calendar, write_dimensions, write_fact
 from starlane.plans.quality import FILE_MONTH
 from starlane.plans.warehouse import calendar_dimension, kept_legs
+from starlane.sources.storage import scratch_path
+from starlane.sources.tables import read_table, write_table
 
 EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
@@ -104,32 +108,21 @@ def airport_network_rank(raw: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def aircraft_rotations_job(spark: SparkSession, folder: str) -> DataFrame:
     """The rotations of every aircraft in the feed."""
-    from starlane.plans.jobs import read_legs
-
     return aircraft_rotations(read_legs(spark, folder))
 
 
 def airport_peak_hour_job(spark: SparkSession, folder: str) -> DataFrame:
     """The peak hour of every airport in the feed, year by year."""
-    from starlane.plans.jobs import read_legs
-
     return airport_peak_hour(read_legs(spark, folder))
 
 
 def airport_network_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     """The weight of every airport in the network that the feed's legs form."""
-    from starlane.plans.jobs import read_legs
-
     return airport_network_rank(read_legs(spark, folder), calendar_dimension(spark))
 
 
 def build_current_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Write the warehouse from the current version of each leg; return the fact."""
-    from starlane.plans.jobs import read_gazetteer, read_legs
-    from starlane.plans.loads import write_calendar, write_dimensions, write_fact
-    from starlane.sources.storage import scratch_path
-    from starlane.sources.tables import read_table, write_table
-
     root = scratch_path(spark, "current")
     write_table(current_versions(read_legs(spark, folder)), f"{root}/legs")
     legs = read_table(spark, f"{root}/legs")

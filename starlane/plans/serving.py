@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from starlane.plans import flights as fl
 from starlane.plans import loads
+from starlane.plans.inputs import read_gazetteer, read_legs
 from starlane.sources.catalog import register_external_tables, register_views
 from starlane.sources.feed import read_dimension
 from starlane.sources.storage import scratch_path
@@ -36,8 +37,6 @@ def register_serving_catalog(spark: SparkSession, root: str, db: str, view_db: s
 
 def register_serving_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse, then expose it as catalog tables and pass-through views."""
-    from starlane.plans.jobs import read_gazetteer, read_legs
-
     root = scratch_path(spark, "warehouse")
     loads.build_star_schema(spark, read_legs(spark, folder), read_gazetteer(spark, folder), root)
     suffix = root.rsplit("-", 1)[-1]
@@ -66,8 +65,6 @@ def dimension_csv_roundtrip(spark: SparkSession, tables: dict[str, DataFrame], r
 
 def dimension_csv_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
     """Round-trip every dimension through CSV; return the airport table as read back."""
-    from starlane.plans.jobs import read_gazetteer, read_legs
-
     raw = read_legs(spark, folder)
     root = scratch_path(spark, "csv")
     stored = loads.write_dimensions(spark, raw, read_gazetteer(spark, folder), f"{root}/parquet")

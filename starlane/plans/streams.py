@@ -28,6 +28,7 @@ from starlane.operators.partitioning import spread
 from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
 from starlane.plans.archives import land_month_files
+from starlane.plans.inputs import read_archives, read_gazetteer
 from starlane.sources.feed import read_raw
 from starlane.sources.storage import ensure_folder, scratch_path
 from starlane.sources.tables import read_table, write_if_absent
@@ -256,8 +257,6 @@ def stream_plain_dimensions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_airport_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
-    from starlane.plans.jobs import read_gazetteer
-
     root = scratch_path(spark, "stream_airports")
     located = located_keys(read_gazetteer(spark, folder))
     _await(start_airport_dimension(raw_stream(spark, folder), located, root))
@@ -267,8 +266,6 @@ def stream_airport_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_flight_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     """Feed the dimension streams, then the fact stream, and return the fact."""
-    from starlane.plans.jobs import read_gazetteer
-
     root = scratch_path(spark, "stream_fact")
     calendar = _calendar(spark, root)
     located = located_keys(read_gazetteer(spark, folder))
@@ -283,8 +280,6 @@ def stream_flight_fact_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_warehouse_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    from starlane.plans.jobs import read_gazetteer
-
     root = scratch_path(spark, "incremental")
     calendar = _calendar(spark, root)
     _await(start_incremental_load(spark, raw_stream(spark, folder), read_gazetteer(spark, folder), root, calendar))
@@ -305,8 +300,6 @@ def load_from_text(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
 
 def load_warehouse_from_text_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole path from delivered archives over text files to the fact."""
-    from starlane.plans.jobs import read_archives, read_gazetteer
-
     return load_from_text(spark, read_archives(spark, folder), read_gazetteer(spark, folder), scratch_path(spark, "from_text"))
 
 

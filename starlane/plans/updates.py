@@ -15,7 +15,7 @@ from starlane.operators.keys import broadcast_if_small
 from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
 from starlane.plans.archives import landed_rows
-from starlane.plans.jobs import read_archives, read_gazetteer, read_legs
+from starlane.plans.inputs import read_archives, read_gazetteer, read_legs
 from starlane.plans.loads import by_take_off, load_star_schema, write_dimensions
 from starlane.sources.storage import cut_lineage, scratch_path
 from starlane.sources.tables import read_table, write_table

@@ -9,7 +9,7 @@ checked when they are built, so a bad spec fails before any Spark job runs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
 INT = "int"

@@ -1,8 +1,6 @@
 """Reading delivered files: delimited monthly text and zip archives on disk."""
 
-import io
 import os
-import zipfile
 
 import pyarrow.parquet as pq
 import pytest

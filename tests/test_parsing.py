@@ -1,11 +1,10 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from starlane.functions.parsing import parse_date, parse_double, parse_int, value_status
 from starlane.operators.columns import normalize
-from starlane.spec import Convention, TableSpec
+from starlane.spec import Convention
 
 
 def _one_col(spark, values, name="v"):

@@ -4,12 +4,12 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from starlane.plans import flights as fl
 from starlane.plans import jobs, loads
 from starlane.plans import warehouse as wh
 from starlane.plans.archives import HEADER, landed_rows
+from starlane.plans.inputs import read_archives
 from starlane.sources.archives import inspect_archives, unpack_archives
 
 
@@ -50,7 +50,7 @@ def test_dimension_lookups_are_broadcast(spark, sf001, scratch):
 
 
 def test_archives_are_unzipped_once_and_their_bytes_never_shuffled(spark, data_root):
-    listing = jobs.read_archives(spark, f"{data_root}/sf0.01")
+    listing = read_archives(spark, f"{data_root}/sf0.01")
     unzip = _plan(unpack_archives(listing))
     assert "MapInPandas" in unzip and "Exchange" not in unzip
     # rows and the choice of deliveries both come from the stored lines
@@ -60,7 +60,7 @@ def test_archives_are_unzipped_once_and_their_bytes_never_shuffled(spark, data_r
 
 def test_inventory_from_stored_lines_equals_the_one_from_archives(spark, data_root):
     for folder in ("sf0.01", "odd"):
-        listing = jobs.read_archives(spark, f"{data_root}/{folder}")
+        listing = read_archives(spark, f"{data_root}/{folder}")
         from_lines = inspect_archives(listing, HEADER, unpack_archives(listing)).collect()
         assert sorted(from_lines) == sorted(inspect_archives(listing, HEADER).collect())
 

@@ -8,7 +8,7 @@ import pytest
 from starlane.operators.geo import closest_spellings
 from starlane.operators.network import page_rank
 from starlane.plans import flights as fl
-from starlane.plans import archives, jobs, loads, updates
+from starlane.plans import archives, inputs, jobs, loads, updates
 from starlane.plans import warehouse as wh
 
 
@@ -51,7 +51,7 @@ def test_stop_before_the_calendar_adds_no_leg_twice(spark, tiny, scratch):
 def test_merged_archives(spark, sf001, scratch):
     loads.load_star_schema(spark, sf001, scratch)
     before = stored(spark, scratch)
-    listing, gazetteer = jobs.read_archives(spark, sf001), jobs.read_gazetteer(spark, sf001)
+    listing, gazetteer = inputs.read_archives(spark, sf001), inputs.read_gazetteer(spark, sf001)
     merged = updates.merge_archives(spark, listing, gazetteer, scratch).collect()
     after = stored(spark, scratch)
     legs = wh.normalize_legs(archives.landed_rows(listing).select(*fl.RAW_COLUMNS))
