@@ -31,12 +31,21 @@ BLOCKS = frozenset(
 #: Blocks that hold no other blocks, or often lack an end tag.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 hr dt dd li td th tr".split())
 OUTSIDE = frozenset("nav footer aside form dialog".split())
-#: Words in class names and ids that tell what a container is for.
-PURPOSE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|cookies?|consent|notices?|comments?|disqus|replies|sidebar|menu|nav|navbar|navigation"
-    r"|breadcrumbs?|footer|header|masthead|promo\w*|related|share|sharing|social|newsletter|subscribe|signup|popup|modal|widget|toolbar|pagination)(?:[\s_-]|$)",
-    re.I,
+#: Words that tell what a container is for.  They count if they are a whole class name or id, alone or with words
+#: of place and form: ``widget-area`` and ``site-footer``, but not ``has-sidebar`` or ``elementor-widget``.
+TALK = r"comments?|disqus|replies"
+ASIDE = (
+    r"ads?|advert\w*|sponsor\w*|banner|cookies?|consent|notices?|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead"
+    r"|promo\w*|related|share|sharing|social|newsletter|subscribe|signup|popup|modal|widgets?|toolbar|pagination"
 )
+PLACE = "site|page|global|main|primary|secondary|top|bottom|mobile|desktop|google|posts?|entry|article|user"
+FORM = (
+    r"area|list|box|bar|block|container|wrap|wrapper|section|inner|region|row|items?|links?|icons?|buttons?|posts?|articles?|stories"
+    r"|form|slot|unit|media|top|bottom|overlay|trail|[\dx]+"
+)
+PURPOSE = re.compile(rf"(?!(?:page|posts?|entry|article)-header)(?:(?:{PLACE})-)*(?:(?P<talk>{TALK})|{ASIDE})(?:-(?:{TALK}|{ASIDE}|{FORM}))*")
+#: Class names of articles in pages that mark them by a microformat.
+ENTRIES = frozenset("hentry h-entry".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -45,6 +54,16 @@ class Block(NamedTuple):
     text: str
     linked: int
     heading: bool
+    mark: int
+
+
+class Mark(NamedTuple):
+    """A container whose class or id tells against its text: the next one around it, whether
+    it or any around it is for comments, and how many there are."""
+
+    parent: int
+    talk: bool
+    depth: int
 
 
 class PageBlocks(HTMLParser):
@@ -53,20 +72,33 @@ class PageBlocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, int]] = []
+        self.marks, self.mark = [Mark(0, False, 0)], 0
+        self.holders: dict[str, set[int]] = {"article": set(), "main": set()}
         self.outside = self.articles = self.linked = self.unread = 0
         self.parts: list[str] = []
         self.anchor = self.heading = False
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(text, self.linked, self.heading))
+            self.blocks.append(Block(text, self.linked, self.heading, self.mark))
         self.parts, self.linked, self.anchor, self.heading = [], 0, False, False
 
     def _is_outside(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in OUTSIDE or tag == "header" and not self.articles or "hidden" in attrs or attrs.get("role") in ROLES:
-            return True
-        return bool(PURPOSE.search(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")) and tag not in ("html", "body", "main", "header")
+        return tag in OUTSIDE or tag == "header" and not self.articles or "hidden" in attrs or attrs.get("role") in ROLES
+
+    def _new_mark(self, tag: str, attrs: dict[str, str | None]) -> int:
+        """The mark that holds inside an element; an article's own class counts only within another article."""
+        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().replace("_", "-").split()
+        article = tag == "article" or attrs.get("role") == "article" or not ENTRIES.isdisjoint(names)
+        if (article or tag == "main") and not self.outside:
+            self.holders["article" if article else "main"].add(self.mark)
+        found = [m for m in map(PURPOSE.fullmatch, names) if m]
+        if not found or tag in ("html", "body", "main", "header") or article and all(name != "article" for name, *_ in self.open):
+            return self.mark
+        around = self.marks[self.mark]
+        self.marks.append(Mark(self.mark, around.talk or any(m["talk"] for m in found), around.depth + 1))
+        return len(self.marks) - 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in UNREAD:
@@ -79,11 +111,12 @@ class PageBlocks(HTMLParser):
             self._end_block()
             self.heading = tag[0] == "h" and tag[1:].isdigit()
             named = dict(attrs)
-            if tag in LEAVES and not (named and self._is_outside(tag, named)) or tag in VOID:
+            outside, mark = self._is_outside(tag, named), self._new_mark(tag, named) if named or tag in self.holders else self.mark
+            if tag in LEAVES and not outside and mark == self.mark or tag in VOID:
                 return
-            outside = self._is_outside(tag, named)
-            self.open.append((tag, outside))
+            self.open.append((tag, outside, self.mark))
             self.outside += outside
+            self.mark = mark
             self.articles += tag in ("article", "main")
 
     def handle_endtag(self, tag: str) -> None:
@@ -93,10 +126,10 @@ class PageBlocks(HTMLParser):
             self.anchor = False
         elif tag in BLOCKS:
             self._end_block()
-            if any(tag == name for name, _ in self.open):
+            if any(tag == name for name, *_ in self.open):
                 name = ""
                 while name != tag:
-                    name, outside = self.open.pop()
+                    name, outside, self.mark = self.open.pop()
                     self.outside -= outside
                     self.articles -= name in ("article", "main")
 
@@ -110,6 +143,24 @@ class PageBlocks(HTMLParser):
         super().close()
         self._end_block()
 
+    def unmarked(self) -> list[Block]:
+        """The blocks that no class or id tells against.
+
+        Containers of articles are not judged by their names, unless another
+        article stands in fewer such containers, or the articles are comments
+        on a text outside of them.
+        """
+        free = {0}
+        for holders in self.holders.values():
+            least = min((self.marks[m][1:] for m in holders), default=(False, 0))
+            if least[0] and any(block.mark == 0 for block in self.blocks):
+                continue
+            for mark in holders:
+                while self.marks[mark][1:] <= least and mark not in free:
+                    free.add(mark)
+                    mark = self.marks[mark].parent
+        return [block for block in self.blocks if block.mark in free]
+
 
 def _first_pass(block: Block, min_words: int, min_stop_share: float, max_link_share: float) -> bool | None:
     """Whether a block is main text; None if it is too short, or too odd, to tell."""
@@ -124,7 +175,8 @@ def main_text(html: str, min_words: int = 10, min_stop_share: float = 0.15, max_
     """The main text of a page, its blocks joined by empty lines.
 
     Blocks in menus, page headers, footers, sidebars, forms, adverts, notices
-    and comments are left out.  A first pass decides the others: mostly links
+    and comments are left out, but no article for the class of what it stands in
+    if the page has no other.  A first pass decides the others: mostly links
     is not main text; at least ``min_words`` words with a ``min_stop_share`` of
     function words is.  A second pass gives every other block the label of the
     nearest decided one, main text if both sides are equally near or none is
@@ -133,14 +185,15 @@ def main_text(html: str, min_words: int = 10, min_stop_share: float = 0.15, max_
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
-    labels = [_first_pass(block, min_words, min_stop_share, max_link_share) for block in parser.blocks]
+    blocks = parser.unmarked()
+    labels = [_first_pass(block, min_words, min_stop_share, max_link_share) for block in blocks]
     far = len(labels) + 1
     ahead, distance, label = [], far, True
     for known in reversed(labels):
         distance, label = (0, known) if known is not None else (distance + 1, label)
         ahead.append((distance, not label))
     kept, distance, label = [], far, True
-    for block, known, after in zip(parser.blocks, labels, reversed(ahead)):
+    for block, known, after in zip(blocks, labels, reversed(ahead)):
         distance, label = (0, known) if known is not None else (distance + 1, label)
         if not min((distance, not label), after)[1]:
             kept.append(block.text)

@@ -275,6 +275,28 @@ def test_main_text_leaves_out_the_rest(spark):
     assert {r.page_id: len(r.text) for r in found.collect()} == {1: 0, 2: 0, 3: 0, 4: 200_005}
 
 
+PROSE = "This is the text of the page, and it is long enough to be told from the rest."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="post has-sidebar"><p>{}</p></article>',
+        '<article class="notice"><p>{}</p></article>',
+        '<div class="no-sidebar"><p>{}</p></div>',
+        '<div class="content-sidebar-wrap"><main><p>{}</p></main></div>',
+        '<div class="elementor-widget elementor-widget-text-editor"><p>{}</p></div>',
+        '<div class="widget Blog" id="Blog1"><div class="post hentry"><p>{}</p></div></div>',
+        '<main><div class="widget"><article><p>{}</p></article><div class="related-posts"><article>no</article></div></div></main>',
+        '<div class="sidebar"><article>no</article></div><article><p>{}</p><article class="comment">no</article></article>',
+        '<div><p>{}</p></div><ol class="comment-list"><li class="comment"><article>no</article></ol>',
+        '<div class="widget-area">no</div><p>{}</p><div id="site_footer">no</div><div class="ad-slot-1">no</div>',
+    ],
+)
+def test_main_text_of_containers_by_their_names(page):
+    assert extraction.main_text(page.format(PROSE)) == PROSE
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(2).standard_normal((3000, 16))
     vectors[100:400] = vectors[100]
