@@ -48,6 +48,9 @@ PURPOSE = re.compile(rf"(?!(?:page|posts?|entry|article)-header)(?:(?:{PLACE})-)
 ENTRIES = frozenset("hentry h-entry".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Letters of scripts that put no blanks between words; two of them count as a word.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORDS = re.compile(rf"[{UNSPACED}]{{1,2}}|[^\W{UNSPACED}]+")
 
 
 class Block(NamedTuple):
@@ -166,9 +169,11 @@ def _first_pass(block: Block, min_words: int, min_stop_share: float, max_link_sh
     """Whether a block is main text; None if it is too short, or too odd, to tell."""
     if block.linked > max_link_share * len(block.text):
         return False
-    words = re.findall(r"\w+", block.text.lower())
-    stops = sum(w in STOP_WORDS for w in words)
-    return True if len(words) >= min_words and stops >= min_stop_share * len(words) and not block.heading else None
+    words = WORDS.findall(block.text.lower())
+    if len(words) < min_words or block.heading:
+        return None
+    few_links = block.linked <= max_link_share / 2 * len(block.text)
+    return True if few_links or sum(w in STOP_WORDS for w in words) >= min_stop_share * len(words) else None
 
 
 def main_text(html: str, min_words: int = 10, min_stop_share: float = 0.15, max_link_share: float = 0.5) -> str:
@@ -176,17 +181,20 @@ def main_text(html: str, min_words: int = 10, min_stop_share: float = 0.15, max_
 
     Blocks in menus, page headers, footers, sidebars, forms, adverts, notices
     and comments are left out, but no article for the class of what it stands in
-    if the page has no other.  A first pass decides the others: mostly links
-    is not main text; at least ``min_words`` words with a ``min_stop_share`` of
-    function words is.  A second pass gives every other block the label of the
-    nearest decided one, main text if both sides are equally near or none is
-    decided.
+    if the page has no other.  A first pass decides the others: mostly links is
+    not main text; at least ``min_words`` words are, in any language, if at most
+    half as many links as allowed are among them or a ``min_stop_share`` of
+    function words.  A second pass gives every other block the label of the
+    nearest decided one, main text if both sides are equally near or the first
+    pass found no main text.
     """
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
     blocks = parser.unmarked()
     labels = [_first_pass(block, min_words, min_stop_share, max_link_share) for block in blocks]
+    if True not in labels:
+        return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is None)
     far = len(labels) + 1
     ahead, distance, label = [], far, True
     for known in reversed(labels):

@@ -297,6 +297,21 @@ def test_main_text_of_containers_by_their_names(page):
     assert extraction.main_text(page.format(PROSE)) == PROSE
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        ["Длинный абзац статьи рассказывает о городе, его истории, людях, улицах, площадях и старых домах."] * 2,
+        ["这是一篇关于城市历史的文章,介绍了古老的街道、广场和房屋。"] * 2,
+        ["A short paragraph.", "And one more.", "The end."],
+        ["Длинный абзац статьи рассказывает о городе, его истории, людях, улицах, площадях и старых домах.", "Коротко."],
+    ],
+)
+def test_links_do_not_outweigh_the_main_text(text):
+    page = "".join(f"<p>{part}</p>" for part in text)
+    assert extraction.main_text(f"{page}<div><a>Home</a></div>") == "\n\n".join(text)
+    assert extraction.main_text(f"<div><a>Home</a></div>{page}<div><a>Home</a></div>") == "\n\n".join(text)
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(2).standard_normal((3000, 16))
     vectors[100:400] = vectors[100]
