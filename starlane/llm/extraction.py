@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -28,8 +29,17 @@ BLOCKS = frozenset(
     """address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 head header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-#: Blocks that hold no other blocks, or often lack an end tag.
-LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 hr dt dd li td th tr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: The open elements that a start tag ends, as their end tags may be left out.
+ENDS = {
+    "li": frozenset(["li"]),
+    **dict.fromkeys(("dt", "dd"), frozenset(["dt", "dd"])),
+    **dict.fromkeys(("td", "th"), frozenset(["td", "th"])),
+    "tr": frozenset(["td", "th", "tr"]),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), frozenset(["td", "th", "tr", "thead", "tbody", "tfoot"])),
+}
+#: Elements that an item of a list may have left open when the next one ends it.
+LOOSE = frozenset("address div p".split())
 OUTSIDE = frozenset("nav footer aside form dialog".split())
 #: Words that tell what a container is for.  They count if they are a whole class name or id, alone or with words
 #: of place and form: ``widget-area`` and ``site-footer``, but not ``has-sidebar`` or ``elementor-widget``.
@@ -76,6 +86,7 @@ class PageBlocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, bool, int]] = []
+        self.names: Counter[str] = Counter()
         self.marks, self.mark = [Mark(0, False, 0)], 0
         self.holders: dict[str, set[int]] = {"article": set(), "main": set()}
         self.outside = self.articles = self.linked = self.unread = 0
@@ -103,6 +114,30 @@ class PageBlocks(HTMLParser):
         self.marks.append(Mark(self.mark, around.talk or any(m["talk"] for m in found), around.depth + 1))
         return len(self.marks) - 1
 
+    def _leave(self, at: int) -> None:
+        """Close the open elements from ``at`` on."""
+        while len(self.open) > at:
+            name, outside, self.mark = self.open.pop()
+            self.names[name] -= 1
+            self.outside -= outside
+            self.articles -= name in ("article", "main")
+
+    def _end_open(self, tag: str) -> None:
+        """Close what the start of ``tag`` ends: a paragraph, a heading before a heading, or the item, cell or row before it."""
+        if self.open and (self.open[-1][0] == "p" or tag in HEADINGS and self.open[-1][0] in HEADINGS):
+            self._leave(len(self.open) - 1)
+        ended, last = ENDS.get(tag, ()), None
+        for at in range(len(self.open) - 1, -1, -1) if any(self.names[name] for name in ended) else ():
+            name = self.open[at][0]
+            if name in ended:
+                last = at
+                if ENDS[name] == ended:
+                    break
+            elif name == "table" or tag in ("li", "dt", "dd") and name not in LOOSE:
+                break
+        if last is not None:
+            self._leave(last)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in UNREAD:
             self.unread += 1
@@ -112,12 +147,14 @@ class PageBlocks(HTMLParser):
             self.parts.append(" ")
         elif tag in BLOCKS:
             self._end_block()
-            self.heading = tag[0] == "h" and tag[1:].isdigit()
+            self._end_open(tag)
+            self.heading = tag in HEADINGS
             named = dict(attrs)
             outside, mark = self._is_outside(tag, named), self._new_mark(tag, named) if named or tag in self.holders else self.mark
-            if tag in LEAVES and not outside and mark == self.mark or tag in VOID:
+            if tag in VOID:
                 return
             self.open.append((tag, outside, self.mark))
+            self.names[tag] += 1
             self.outside += outside
             self.mark = mark
             self.articles += tag in ("article", "main")
@@ -129,12 +166,10 @@ class PageBlocks(HTMLParser):
             self.anchor = False
         elif tag in BLOCKS:
             self._end_block()
-            if any(tag == name for name, *_ in self.open):
-                name = ""
-                while name != tag:
-                    name, outside, self.mark = self.open.pop()
-                    self.outside -= outside
-                    self.articles -= name in ("article", "main")
+            if self.names[tag]:
+                while self.open[-1][0] != tag:
+                    self._leave(len(self.open) - 1)
+                self._leave(len(self.open) - 1)
 
     def handle_data(self, data: str) -> None:
         if not self.unread and not self.outside:

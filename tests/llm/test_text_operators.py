@@ -312,6 +312,23 @@ def test_links_do_not_outweigh_the_main_text(text):
     assert extraction.main_text(f"<div><a>Home</a></div>{page}<div><a>Home</a></div>") == "\n\n".join(text)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div><p class="ad">no<p>{}</div>',
+        '<div><p class="ad">no<div>{}</div></div>',
+        '<ul><li class="ad">no<ul><li>no</li></ul>no<li>{}</ul>',
+        '<ul><li class="ad"><div>no<li>{}</ul>',
+        '<dl><dt class="ad">no<dd>{}</dl>',
+        '<table><tr><td class="ad">no<table><tr><td>no</td></tr></table>no<td>{}</table>',
+        '<table><tr class="ad"><td>no<td>no<tr><td>{}</table>',
+        '<table><thead class="ad"><tr><td>no<tbody><tr><td>{}</table>',
+    ],
+)
+def test_main_text_after_left_out_end_tags(page):
+    assert extraction.main_text(page.format(PROSE)) == PROSE
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(2).standard_normal((3000, 16))
     vectors[100:400] = vectors[100]
