@@ -28,6 +28,14 @@ def _page_address(url: Column) -> Column:
     return F.regexp_replace(url, r"(?s)^(.*?://[^#]*)#.*$", "$1")
 
 
+def _same_page(url: Column) -> Column:
+    """One way to write an address without fragment: A-Z in scheme and host lower-cased, an empty path as ``/``."""
+    scheme, path = F.translate(F.regexp_extract(url, PARTS, 1), UPPER, LOWER), url_path(url)
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
+    whole = F.concat(scheme, F.lit("://"), url_host(url), F.when(path == "", "/").otherwise(path), query)
+    return F.when(url.contains("://"), whole).otherwise(url)
+
+
 def declared_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(src, dst)`` for pages that name a canonical address or send the reader on by a refresh tag."""
     html, url = F.col(html_col), F.col(url_col)
@@ -89,7 +97,8 @@ def judge_pages(
     ``rules(host, path, verdict)`` allow or block.  A page that no rule fits is
     blocked if it leads, over any chain of redirects and canonical links, to or
     from an address that a rule blocks; otherwise it is allowed.  A page that a
-    rule allows stays allowed, whatever its aliases.  ``redirects(src, dst)`` may
+    rule allows stays allowed, whatever its aliases.  Links meet a page however
+    the case of its scheme and host and an empty path are written.  ``redirects(src, dst)`` may
     add links from a crawl to those that pages declare themselves.
 
     A null address, or one without ``://``, has an empty host and path, no rule
@@ -102,10 +111,11 @@ def judge_pages(
     own = pages.select(_page_address(F.col(url_col)).alias("url"))
     ends = links.select(F.explode(F.array("src", "dst")).alias("url"))
     ruled = stored(matching_rules(own.unionByName(ends).where("url is not null").distinct(), rules), "ruled-addresses")
-    groups = connected_components(links)
-    blocked = groups.join(ruled.where("verdict = 'block'"), F.col("node") == F.col("url")).select("component").distinct()
-    aliases = groups.join(blocked, "component", "left_semi").select(F.col("node").alias("url"))
-    decided = aliases.join(ruled, "url", "left_anti").select("url", F.lit(None).cast("string").alias("rule"), F.lit("block").alias("verdict"))
+    groups = connected_components(links.select(_same_page(F.col("src")).alias("src"), _same_page(F.col("dst")).alias("dst")).distinct())
+    blocked = groups.join(ruled.where("verdict = 'block'"), F.col("node") == _same_page(F.col("url"))).select("component").distinct()
+    aliases = groups.join(blocked, "component", "left_semi").select("node")
+    reached = own.join(aliases, _same_page(F.col("url")) == F.col("node"), "left_semi").distinct()
+    decided = reached.join(ruled, "url", "left_anti").select("url", F.lit(None).cast("string").alias("rule"), F.lit("block").alias("verdict"))
     verdicts = ruled.unionByName(decided).withColumnRenamed("url", "_url")
     kept = without(pages, "host", "path", "rule", "verdict").withColumns(
         {"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col)), "_address": _page_address(F.col(url_col))}

@@ -217,6 +217,22 @@ def test_verdicts_reach_aliases(spark):
     assert url_rules.judge_pages(frame.limit(0), rules).count() == 0
 
 
+def test_verdicts_reach_other_spellings_of_an_address(spark):
+    rules = spark.createDataFrame([("bad.com", "/x", "block")], "host string, path string, verdict string")
+    link = '<link rel="canonical" href="{}">'.format
+    pages = [
+        (1, "http://bad.com/x", link("HTTPS://Site.org/a")),
+        (2, "https://site.org/a", link("https://Other.org")),
+        (3, "https://other.org/", None),
+        (4, "https://OTHER.org", None),
+        (5, "https://site.org/A", None),
+        (6, "https://other.org?q", None),
+    ]
+    found = url_rules.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {1, 2, 3, 4} and len(found) == 6
+    assert {r.page_id: (r.host, r.path) for r in found}[4] == ("other.org", "")
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/ b", "é" * 9000 + "\r\n\r\nWARC/1.1\r\n" * 3), (2, None, None), (3, "http://c", ""), (4, "http://d", "x" * 30_000), (5, "http://e", "x" * 30_000)]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/w", segment_bytes=10_000, records_per_file=3)
