@@ -22,7 +22,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters, or unlike every language that the labelled ones have."""
     centroids = language.fit_centroids(docs)
-    found = language.identify_language(_packed(docs), centroids, min_similarity=0.05)
+    found = language.identify_language(_packed(docs), centroids, min_similarity=None)
     return found.where(~F.col("rejected")).select("_row.*")
 
 

@@ -1,5 +1,7 @@
 """The document pipeline on tables that the test builds."""
 
+import random
+
 import corpus_pipeline
 from pyspark.sql import functions as F
 
@@ -26,6 +28,20 @@ def test_stages_keep_columns_and_take_effect(spark, scratch):
     assert done.columns == [*docs.columns, "shard"] and done.where("shard between 0 and 39").count() == kept.count() > 40
 
 
+def test_unlabelled_languages_go_and_short_texts_stay(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    draw = random.Random(1)
+    # Made up for the test: long texts in languages without labels, and short ones in languages with them
+    chinese = ["".join(chr(draw.randrange(0x4E00, 0x5A00)) for _ in range(n)) for n in (100, 400, 2000)]
+    unknown = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n)) for n in (100, 400, 2000)]
+    finnish = ["Kaupungin historia alkaa vuodesta, jolloin kuningas perusti sinne uuden kauppapaikan. " * n for n in (1, 30)]
+    short = ["The end of the day.", "Das ist nicht der Weg.", "A.", "A.\nAll rights reserved.", "To be. " * 500]
+    rows = [(-1 - n, text, None) for n, text in enumerate([*short, *chinese, *unknown, *finnish])]
+    found = corpus_pipeline.keep_known_languages(spark, docs.unionByName(spark.createDataFrame(rows, docs.schema)), "")
+    assert {r.doc_id for r in found.where("doc_id < 0").collect()} == {-1 - n for n in range(len(short))}
+    assert found.where("doc_id >= 0").count() == docs.where("text rlike '[a-zA-Z]'").count()
+
+
 def test_pipeline_accepts_empty_tables(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
