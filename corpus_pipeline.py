@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return simhash.keep_first_of_each(docs, simhash.near_duplicates(docs, words_per_shingle=4, max_distance=4))
+    """Keep one document of each group of near-duplicates, that with the smallest id."""
+    return simhash.one_of_each(docs, words_per_shingle=4, max_distance=4)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

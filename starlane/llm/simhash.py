@@ -204,7 +204,21 @@ def near_duplicates(
 def keep_first_of_each(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` without the documents that ``groups`` puts under another one's id.
 
-    Rows that repeat a kept id all stay, as does a document with a null id.
+    Rows that repeat a kept id all stay, as does a document with a null id;
+    ``one_of_each`` is for tables that have such rows.
     """
     copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct()
     return docs.join(copies, docs[id_col] == F.col("_copy"), "left_anti")
+
+
+def one_of_each(docs: DataFrame, words_per_shingle: int = 4, max_distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, whether or not its rows share an id or have none.
+
+    The row with the smallest id stays, one without an id only if no other has one.
+    """
+    numbered = stored(docs.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("_n")), "numbered-documents")
+    rows = numbered.select("_n", F.col("_row")[id_col].alias("_id"), F.col("_row")[text_col].alias("_text"))
+    groups = near_duplicates(rows, words_per_shingle, max_distance, "_n", "_text")
+    first = F.min(F.struct(F.col("_id").isNull(), "_id", "_n"))
+    kept = groups.join(rows.select("_n", "_id"), "_n").groupBy("component_id").agg(first.alias("_first")).select("_first._n")
+    return numbered.join(kept, "_n", "left_semi").select("_row.*")

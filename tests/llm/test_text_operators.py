@@ -127,6 +127,16 @@ def test_near_duplicates_of_odd_rows(spark, odd_docs):
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, odd_docs):
+    kept = simhash.one_of_each(odd_docs)
+    assert kept.columns == odd_docs.columns
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 2, 6, None])
+    rows = [(7, "one two three"), (7, "one two three"), (7, "another text"), (None, "one two three"), (None, "no id"), (None, "no id")]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(7, "another text"), (7, "one two three"), (None, "no id")]
+    assert simhash.one_of_each(odd_docs.limit(0)).count() == 0
+
+
 def test_mix_meets_targets(spark):
     random.seed(1)
     docs = [(i, " ".join(["x"] * random.choice([0, 1, 5, 30, 200])), random.choice(["a", "b", "B", None])) for i in range(800)]
