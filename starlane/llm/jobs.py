@@ -6,12 +6,17 @@ Every job takes the session and a folder with the tables ``documents``,
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.llm import (
+    codebooks,
     decontamination,
+    exact_copies,
     extraction,
+    infilling,
     language,
     mixing,
     neighbours,
@@ -21,6 +26,8 @@ from starlane.llm import (
     url_rules,
     warc,
 )
+from starlane.llm.tables import stored
+from starlane.operators.keys import broadcast_if_small
 from starlane.sources.storage import scratch_path
 
 SITE_RULES = [
@@ -124,3 +131,37 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", apart.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and which one of them stays."""
+    return exact_copies.equal_texts(_table(spark, folder, "documents"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with checksums of the result and of what it restores to."""
+    made = infilling.fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of each vector in eight codebooks of 16 entries, its error and that of its label."""
+    vectors = _table(spark, folder, "embeddings")
+    books = codebooks.fit_codebooks(vectors)
+    coded = stored(codebooks.encode(vectors, books).select("vec_id", "label", "codes", "error"), "vector-codes")
+    by_label = broadcast_if_small(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
