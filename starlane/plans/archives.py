@@ -1,10 +1,4 @@
-"""Jobs over delivered archives: inventory, restated months and airline merges.
-
-A month can be delivered again (a restatement).  ``rebuild_months`` keeps a
-small record of which archive each month was loaded from; when a later
-readable delivery lands, only that month's fact partition is replaced
-(dynamic partition overwrite) and dimensions only gain members they lack.
-"""
+"""Jobs over delivered archives: inventory, landing by month and airline merges."""
 
 from __future__ import annotations
 
@@ -42,7 +36,7 @@ def archive_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
     return inventory(read_archives(spark, folder))
 
 
-def _unpacked(archives: DataFrame) -> DataFrame:
+def unpacked(archives: DataFrame) -> DataFrame:
     """The lines of ``archives``, unzipped once into shared storage."""
     spark, lines = archives.sparkSession, unpack_archives(archives)
     path = scratch_path(spark, "lines")
@@ -54,7 +48,7 @@ def _latest_of(archives: DataFrame, lines: DataFrame) -> DataFrame:
     return latest_deliveries(mark_superseded(inspect_archives(archives, HEADER, lines)))
 
 
-def _rows_of(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+def rows_of(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     """The data rows of the archives in ``chosen``, a table with a row for each ``path``."""
     return split_lines(lines.join(F.broadcast(chosen.select("path")), "path", "left_semi"), fl.RAW_SCHEMA)
 
@@ -62,8 +56,8 @@ def _rows_of(lines: DataFrame, chosen: DataFrame) -> DataFrame:
 def landed_rows(archives: DataFrame) -> DataFrame:
     """Per month, the data rows of its latest readable delivery, tagged with
     ``year``, ``month``, the archive ``path`` and the ``line_number``."""
-    lines = _unpacked(archives)
-    return _rows_of(lines, _latest_of(archives, lines))
+    lines = unpacked(archives)
+    return rows_of(lines, _latest_of(archives, lines))
 
 
 def land_monthly_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,139 +124,28 @@ def merge_new_airlines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- landing as text
 
-def land_month_files(spark: SparkSession, archives: DataFrame, root: str) -> str:
-    """Land each month's latest readable delivery as one text file; return their folder.
+def land_month_files(spark: SparkSession, archives: DataFrame, root: str) -> DataFrame:
+    """Land each month's latest readable delivery as one text file; return those deliveries.
 
     Files are as delivered: ``;``-separated ISO-8859-1 with a header line.  A
-    delivery has a folder of its own under ``root``, which appears when the
-    write has finished, so a delivery that is there isn't landed again.
-    """
-    lines = _unpacked(archives)
-    latest = _latest_of(archives, lines).select("path", F.regexp_extract("path", r"([^/]+?)(\.zip)?$", 1).alias("archive"))
-    landed = [folder.rpartition("archive=")[2] for folder in list_folders(spark, f"{root}/year=*/month=*/archive=*")]
-    new = cut_lineage(latest.where(~F.col("archive").isin(landed)) if landed else latest)
-    rows = _rows_of(lines, new).join(F.broadcast(new), "path")
-    one_file_each = rows.repartition("year", "month").sortWithinPartitions("year", "month", "line_number")
-    (
-        one_file_each.select(*fl.RAW_COLUMNS, "year", "month", "archive")
-        .write.mode("append").partitionBy("year", "month", "archive").options(**RAW_OPTIONS).csv(root)
-    )
-    return root
-
-
-# ---- month-by-month rebuild ------------------------------------------------
-
-def archive_id(path: F.Column, landed_at: F.Column) -> F.Column:
-    """One delivery's identity: its path and landing time (a re-upload to the
-    same path is a new delivery)."""
-    return F.concat(path, F.lit("#"), landed_at.cast("string"))
-
-
-def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFrame, root: str) -> DataFrame:
-    """Load the latest readable delivery of every month not yet loaded from it.
-
-    ``archives`` is a binary-file listing: all deliveries or only new ones;
-    deliveries seen by earlier runs still count when choosing a month's
-    latest.  One that was seen but isn't in this listing is left for a later
-    run, and its month is served from the delivery it was last loaded from.
-    New archives are unzipped once, and the chosen ones land in the raw zone
-    (``root/raw``, partitioned by year and month); dimensions and fact are
-    built from those months.  A month with a newer delivery has its fact
-    partition replaced; months whose delivery is unchanged are not touched;
-    dimension members are only ever inserted.  Returns the fact as served
-    (see ``current_fact``), with ``year``, ``month`` and ``archive`` kept.
+    delivery has a folder of its own under ``root``, named by month, archive and
+    landing time.  It appears when the write has finished, so a delivery that is
+    there isn't landed again.  One without data lines has no file.
     """
-    inspected, lines = _inspected(spark, archives, root)
-    inv = cut_lineage(mark_superseded(inspected))
-    chosen = latest_deliveries(inv).withColumn("archive", archive_id(F.col("path"), F.col("landed_at")))
-    loaded = read_if_present(spark, f"{root}/_deliveries")
-    todo = chosen if loaded is None else chosen.join(loaded.select("archive"), "archive", "left_anti")
-    here = archives.select(F.col("path"), F.col("modification_time").alias("landed_at")).distinct()
-    todo = cut_lineage(todo.join(here, ["path", "landed_at"], "left_semi"))
-
-    # deliveries that an earlier run inspected but didn't load
-    left = cut_lineage(todo.join(lines.where("line_number = 1"), "path", "left_anti").select("path"))
-    if left.head(1):
-        lines = lines.unionByName(unpack_archives(archives.join(F.broadcast(left), "path", "left_semi")))
-    rows = _rows_of(lines, todo).join(F.broadcast(todo.select("path", "archive")), "path")
-    landed = rows.select(*fl.RAW_COLUMNS, "archive", "year", "month")
-    land_months(landed, f"{root}/raw")
-    # A re-delivered month's partition is replaced only if the new delivery
-    # lands rows; reading through the month's current archive also drops the
-    # old rows when it lands none (a header-only delivery).
-    current = F.broadcast(todo.select("year", "month", "archive"))
-    raw = (
-        spark.read.schema(landed.schema).parquet(f"{root}/raw")
-        .join(current, ["year", "month", "archive"], "left_semi")
-        .select(*fl.RAW_COLUMNS, "year", "month", "archive")
+    lines = unpacked(archives)
+    latest = _latest_of(archives, lines).select(
+        "path", "data_lines", "year", "month",
+        F.regexp_extract("path", r"([^/]+?)(\.zip)?$", 1).alias("archive"),
+        F.date_format("landed_at", "'t'yyyyMMddHHmmssSSSSSS").alias("landed"),
     )
-
-    calendar = write_calendar(spark, root)
-    dims = write_dimensions(spark, raw, gazetteer, root)
-    status = wh.fact_with_status(_normalized_with_month(raw), calendar, dims)
-    fact = status.where(F.col("reason").isNull()).select(*fl.FACT_COLUMNS, "archive", "year", "month")
+    folder = F.concat_ws("/", F.concat(F.lit("archive="), "archive"), F.concat(F.lit("landed="), "landed"))
+    there = [found.partition("/archive=")[2] for found in list_folders(spark, f"{root}/year=*/month=*/archive=*/landed=*")]
+    latest = cut_lineage(latest.withColumn("folder", folder))
+    new = latest.where(~F.col("folder").isin([f"archive={found}" for found in there])) if there else latest
+    rows = rows_of(lines, new).join(F.broadcast(new.select("path", "archive", "landed")), "path")
+    one_file_each = rows.repartition("year", "month").sortWithinPartitions("year", "month", "line_number")
     (
-        fact.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(f"{root}/fact_voos")
-    )
-    # months that this run did not load keep the delivery an earlier run recorded
-    deliveries = todo if loaded is None else todo.unionByName(
-        loaded.join(todo.select("year", "month"), ["year", "month"], "left_anti")
+        one_file_each.select(*fl.RAW_COLUMNS, "year", "month", "archive", "landed")
+        .write.mode("append").partitionBy("year", "month", "archive", "landed").options(**RAW_OPTIONS).csv(root)
     )
-    cut_lineage(deliveries).write.mode("overwrite").parquet(f"{root}/_deliveries")
-    return current_fact(spark, root, fact.schema)
-
-
-def current_fact(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """The stored fact as served: per month, only rows of its current delivery.
-
-    A month whose new delivery loaded no rows (all rejected, or header only)
-    keeps its old partition on disk, since a rebuild deletes nothing it did
-    not write itself; the deliveries table no longer names that archive, so
-    those rows are not served.
-    """
-    deliveries = read_table(spark, f"{root}/_deliveries").select("year", "month", "archive")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{root}/fact_voos").join(F.broadcast(deliveries), ["year", "month", "archive"], "left_semi")
-
-
-def _inspected(spark: SparkSession, archives: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Inspection results of every archive this root has been given, kept in
-    ``root/_inspected``, and the lines of those that are new.
-
-    Only deliveries (path and landing time) not seen by an earlier run are unzipped."""
-    path = f"{root}/_inspected"
-    known = read_if_present(spark, path)
-    fresh_archives = archives
-    if known is not None:
-        seen = known.select(F.col("path").alias("_p"), F.col("landed_at").alias("_t"))
-        fresh_archives = archives.join(
-            seen, (archives.path == seen._p) & (archives.modification_time == seen._t), "left_anti"
-        )
-    lines = _unpacked(fresh_archives)
-    inspect_archives(fresh_archives, HEADER, lines).write.mode("append").parquet(path)
-    return read_table(spark, path), lines
-
-
-def _normalized_with_month(raw: DataFrame) -> DataFrame:
-    return normalize(raw, None, fl.CONVENTION, keep=("year", "month", "archive"))
-
-
-def rebuild_restated_months_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every month's first readable delivery, then apply the restatements.
-
-    The second run replaces only the months delivered again, so the final
-    fact holds, per month, the legs of its latest readable delivery.
-    """
-    archives = read_archives(spark, folder)
-    gazetteer = read_gazetteer(spark, folder)
-    root = scratch_path(spark, "restated")
-    inv = inventory(archives)
-    first = inv.where(F.col("readable")).groupBy("year", "month").agg(
-        F.min(F.struct("landed_at", "path")).alias("_f")
-    ).select(F.col("_f.path").alias("path"))
-    rebuild_months(spark, archives.join(F.broadcast(first), "path", "left_semi"), gazetteer, root)
-    fact = rebuild_months(spark, archives, gazetteer, root)
-    return fact.select(*fl.FACT_COLUMNS)
+    return latest

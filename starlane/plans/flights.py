@@ -53,6 +53,8 @@ CONVENTION = Convention()
 AIRLINES = TableSpec("dim_empresas", allow=("*empresa*",), deny=("*origem*", "*destino*"))
 AIRCRAFT = TableSpec("dim_aeronaves", allow=("*equipamento*",))
 IDENTIFIERS = TableSpec("dim_digito_identificador", allow=("*di",))
+#: The dimensions whose rows are a leg's columns as they are; airports come from both ends of a leg.
+PLAIN_DIMENSIONS = {"dim_empresas": AIRLINES, "dim_aeronaves": AIRCRAFT, "dim_digito_identificador": IDENTIFIERS}
 AIRPORTS_ORIGIN = TableSpec(
     "dim_aerodromos_origem", allow=("*aerodromo*", "*origem*"), deny=("*destino*", "*escala*")
 )

@@ -29,6 +29,7 @@ from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
 from starlane.plans.archives import land_month_files
 from starlane.plans.inputs import read_archives, read_gazetteer
+from starlane.plans.versions import current_fact, publish
 from starlane.sources.feed import read_raw
 from starlane.sources.storage import ensure_folder, scratch_path
 from starlane.sources.tables import read_table, write_if_absent
@@ -45,7 +46,7 @@ from starlane.streaming.loaders import (
     write_batch,
 )
 
-PLAIN = {"dim_empresas": fl.AIRLINES, "dim_aeronaves": fl.AIRCRAFT, "dim_digito_identificador": fl.IDENTIFIERS}
+PLAIN = fl.PLAIN_DIMENSIONS
 SHORT_NAMES = {"dim_empresas": "empresas", "dim_aeronaves": "aeronaves", "dim_digito_identificador": "digito_identificador"}
 
 
@@ -289,13 +290,26 @@ def incremental_warehouse_load_job(spark: SparkSession, folder: str) -> DataFram
 
 def load_from_text(spark: SparkSession, archives: DataFrame, gazetteer: DataFrame, root: str) -> DataFrame:
     """Land each month's latest delivery as a text file and load all warehouse
-    tables from the files not loaded yet; return the fact as written."""
-    folder = land_month_files(spark, archives, f"{root}/text")
-    calendar = _calendar(spark, root)
-    raw = read_raw(spark, folder, fl.RAW_SCHEMA, streaming=True, options={"recursiveFileLookup": "true"})
-    _await(start_incremental_load(spark, raw, gazetteer, root, calendar))
-    schema = StructType(fact_schema(spark).fields + [StructField("batch_id", IntegerType())])
-    return _written(spark, f"{root}/fact_voos", schema).select(*fl.FACT_COLUMNS)
+    tables from the files not loaded yet; return the fact.
+
+    The files are read as a stream, and each batch of them is published as one
+    version of the warehouse, in which a month that was delivered again has only
+    its new legs.  A batch that is replayed changes nothing.
+    """
+    latest = land_month_files(spark, archives, f"{root}/text")
+    ensure_folder(spark, f"{root}/text")
+    raw = read_raw(spark, f"{root}/text", fl.RAW_SCHEMA, streaming=True, options={"recursiveFileLookup": "true"})
+    named = {part: F.regexp_extract("path", f"/{part}=([^/]+)/", 1) for part in ("landed", "year", "month")}
+    delivery = ["path", named["landed"].alias("landed_at"), *[named[part].cast("int").alias(part) for part in ("year", "month")]]
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        files = batch.select("path").distinct().select(*delivery).collect()
+        publish(batch.sparkSession, batch, files, gazetteer, root, one_by_one=False)
+
+    _await(run_incremental(raw.select("*", F.col("_metadata.file_path").alias("path")), load, f"{root}/_checkpoints/text"))
+    emptied = latest.where("data_lines = 0").select("path", F.col("landed").alias("landed_at"), "year", "month").collect()
+    publish(spark, spark.createDataFrame([], fl.RAW_SCHEMA).withColumn("path", F.lit("")), emptied, gazetteer, root, one_by_one=False)
+    return current_fact(spark, root).select(*fl.FACT_COLUMNS)
 
 
 def load_warehouse_from_text_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,16 +18,18 @@ from starlane.plans.archives import landed_rows
 from starlane.plans.inputs import read_archives, read_gazetteer, read_legs
 from starlane.plans.loads import by_take_off, load_star_schema, write_dimensions
 from starlane.sources.storage import cut_lineage, scratch_path
-from starlane.sources.tables import read_table, write_table
+from starlane.sources.tables import read_if_present, read_table, write_table
 
 ENTITIES = tuple(dict.fromkeys(lk.dimension for lk in fl.ENTITY_LOOKUPS))
+MERGED_LINES = "merged_lines"
 DATE_KEYS = tuple(lk.foreign_key for lk in fl.DATE_LOOKUPS)
 
 
 def extend_calendar(spark: SparkSession, source: str, target: str, start: str, end: str) -> DataFrame:
     """Let the warehouse in ``target`` reach until ``end`` and add the legs that this admits.
 
-    Legs come from the feed in ``source`` that the warehouse was loaded from.
+    Legs come from the feed in ``source`` that the warehouse was loaded from, and from
+    the archives merged into it since.
     Its calendar gains the days up to ``end``; a ``start`` before its first day is
     an error, since day keys count from there.  Returns the added fact rows: leg,
     file and date keys.
@@ -45,7 +47,9 @@ def extend_calendar(spark: SparkSession, source: str, target: str, start: str, e
     days = wh.calendar_dimension(spark, first.isoformat(), max(end, last.isoformat())).where(F.col("data") > F.lit(last))
     longer = cut_lineage(calendar.unionByName(days))
 
-    legs = wh.normalize_legs(read_legs(spark, source))
+    merged = read_if_present(spark, f"{target}/{MERGED_LINES}")
+    raw = read_legs(spark, source)
+    legs = wh.normalize_legs(raw if merged is None else raw.unionByName(merged.select(*fl.RAW_COLUMNS)))
     dims = {name: read_table(spark, f"{target}/{name}") for name in ENTITIES}
     day_reached = first + dt.timedelta(days=added_until - 1)
     later = legs.where(F.greatest(*[lk.fact_column for lk in fl.DATE_LOOKUPS]) > F.lit(day_reached))
@@ -64,12 +68,16 @@ def merge_archives(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
     every member, whether this run inserted it, and how many delivered lines
     carry it (for airports: leg ends).
     """
-    lines = cut_lineage(landed_rows(archives).select(*fl.RAW_COLUMNS))
+    delivered = cut_lineage(landed_rows(archives).select(*fl.RAW_COLUMNS, "path"))
+    lines = delivered.select(*fl.RAW_COLUMNS)
     before = cut_lineage(_members({name: read_table(spark, f"{root}/{name}") for name in ENTITIES}))
     dims = write_dimensions(spark, lines, gazetteer, root)
     legs, calendar = wh.normalize_legs(lines), read_table(spark, f"{root}/dim_datas")
     files = broadcast_if_small(legs.select("nome_arquivo").distinct())
     line = ["id_basica", "id_arquivo", "nome_arquivo"]
+    kept = read_if_present(spark, f"{root}/{MERGED_LINES}")
+    new = delivered if kept is None else delivered.join(broadcast_if_small(kept.select("path").distinct()), "path", "left_anti")
+    new.write.mode("append").parquet(f"{root}/{MERGED_LINES}")
     for name, rows in (
         ("fact_voos", by_take_off(_missing(wh.flight_fact(legs, calendar, dims), read_table(spark, f"{root}/fact_voos"), files, [*line, "numero_linha"]))),
         ("rejected_legs", _missing(wh.rejected_legs(legs, calendar, dims), read_table(spark, f"{root}/rejected_legs"), files, line)),

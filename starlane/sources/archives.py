@@ -179,7 +179,7 @@ def latest_deliveries(inventory: DataFrame) -> DataFrame:
     archives whose name gives no month are never chosen."""
     return inventory.where(
         F.col("readable") & ~F.col("superseded") & F.col("year").isNotNull() & F.col("month").isNotNull()
-    ).select("path", "landed_at", "year", "month")
+    ).select("path", "landed_at", "year", "month", "data_lines")
 
 
 def land_months(rows: DataFrame, root: str, fmt: str = "parquet") -> None:

@@ -84,3 +84,17 @@ def list_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob ``pattern``, found by listing alone."""
     hadoop_path, fs = _file_system(spark, pattern)
     return sorted(str(status.getPath()) for status in fs.globStatus(hadoop_path) or [])
+
+
+def publish_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all; one that is there already is an error.
+
+    It is written beside its place under a name that Spark's readers ignore, then renamed.
+    """
+    target, fs = _file_system(spark, path)
+    pending, _ = _file_system(spark, f"{path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}")
+    out = fs.create(pending)
+    out.write(text.encode())
+    out.close()
+    if fs.exists(target) or not fs.rename(pending, target):
+        raise FileExistsError(path)

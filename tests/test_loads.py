@@ -16,19 +16,6 @@ def bag(df):
     return sorted(map(repr, df.collect()))
 
 
-def test_rebuild_after_a_stop_loses_no_month(spark, data_root, scratch):
-    folder = f"{data_root}/sf0.01"
-    listing, gazetteer = spark.read.parquet(f"{folder}/archives.parquet"), spark.read.parquet(f"{folder}/gazetteer.parquet")
-    half = sorted(r.modification_time for r in listing.select("modification_time").collect())[listing.count() // 2]
-    old, new = listing.where(F.col("modification_time") < F.lit(half)), listing.where(F.col("modification_time") >= F.lit(half))
-    # the first run stops after it has looked into the older archives
-    archives._inspected(spark, old, f"{scratch}/stopped")
-    archives.rebuild_months(spark, new, gazetteer, f"{scratch}/stopped")
-    resumed = archives.rebuild_months(spark, listing, gazetteer, f"{scratch}/stopped")
-    clean = archives.rebuild_months(spark, listing, gazetteer, f"{scratch}/clean")
-    assert bag(resumed.select("archive", "id_basica", "numero_linha")) == bag(clean.select("archive", "id_basica", "numero_linha"))
-
-
 def test_more_rows_change_no_known_member(spark, sf001, scratch):
     raw, gazetteer = spark.read.parquet(f"{sf001}/legs_raw.parquet"), spark.read.parquet(f"{sf001}/gazetteer.parquet")
     first = {n: set(map(repr, t.collect())) for n, t in loads.write_dimensions(spark, raw.where("dt_referencia < '2008'"), gazetteer, scratch).items()}

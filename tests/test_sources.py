@@ -7,7 +7,7 @@ import zipfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from starlane.plans import archives as arch
+from starlane.plans import archives as arch, versions
 from starlane.plans import flights as fl
 from starlane.plans import loads, serving
 from starlane.plans import warehouse as wh
@@ -70,7 +70,7 @@ def test_land_months_replaces_only_that_month(spark, scratch):
 def test_rebuild_keeps_latest_delivery_per_month(spark, data_root):
     folder = f"{data_root}/sf0.1"
     archives = spark.read.parquet(f"{folder}/archives.parquet")
-    got = arch.rebuild_restated_months_job(spark, folder)
+    got = versions.rebuild_restated_months_job(spark, folder)
     inv = arch.inventory(archives)
     latest = inv.where("readable and not superseded").select("path")
     rows = read_archive_rows(archives.join(latest, "path", "left_semi"), fl.RAW_SCHEMA).select(*fl.RAW_COLUMNS)
@@ -135,7 +135,7 @@ def test_header_only_redelivery_empties_its_month(spark, data_root, scratch):
     folder = f"{data_root}/sf0.01"
     archives = spark.read.parquet(f"{folder}/archives.parquet")
     gaz = spark.read.parquet(f"{folder}/gazetteer.parquet")
-    first = arch.rebuild_months(spark, archives, gaz, scratch)
+    first = versions.rebuild_months(spark, archives, gaz, scratch)
     before = {(r.year, r.month): r["count"] for r in first.groupBy("year", "month").count().collect()}
     target = max(before.items(), key=lambda kv: kv[1])[0]
     target = type("Month", (), {"year": target[0], "month": target[1]})
@@ -148,7 +148,7 @@ def test_header_only_redelivery_empties_its_month(spark, data_root, scratch):
                          StructField("length", LongType()), StructField("content", BinaryType())])
     path = f"/landing/basica/{target.year}/basica{target.year}-{target.month:02d}_009.zip"
     extra = spark.createDataFrame([(path, dt.datetime(2030, 1, 1), len(content), content)], schema)
-    after = arch.rebuild_months(spark, extra, gaz, scratch)
+    after = versions.rebuild_months(spark, extra, gaz, scratch)
     months = {(r.year, r.month): r["count"] for r in after.groupBy("year", "month").count().collect()}
     assert (target.year, target.month) not in months
     assert months == {k: v for k, v in before.items() if k != (target.year, target.month)}
@@ -203,4 +203,4 @@ def test_rebuild_with_only_header_deliveries_is_empty_not_an_error(spark, data_r
     assert inv["/landing/basica/2001/basica2001-02.zip"].month == 2
     assert inv["/landing/basica/2001/basica2001-02.zip"].delivery is None
     gaz = spark.read.parquet(f"{data_root}/sf0.001/gazetteer.parquet")
-    assert arch.rebuild_months(spark, archives, gaz, scratch).count() == 0
+    assert versions.rebuild_months(spark, archives, gaz, scratch).count() == 0

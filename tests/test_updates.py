@@ -70,6 +70,13 @@ def test_merged_archives(spark, sf001, scratch):
     again = updates.merge_archives(spark, listing, gazetteer, scratch)
     assert again.where("novo").count() == 0 and stored(spark, scratch) == after
 
+    # a longer calendar admits merged lines as well, and loses none that it still rejects
+    updates.extend_calendar(spark, sf001, scratch, "2000-01-01", "2022-12-31")
+    longer = stored(spark, scratch)
+    calendar = wh.calendar_dimension(spark, end="2022-12-31")
+    assert longer["fact_voos"] == bag(wh.flight_fact(raw, calendar)) + bag(wh.flight_fact(legs, calendar))
+    assert longer["rejected_legs"] == bag(wh.rejected_legs(raw, calendar)) + bag(wh.rejected_legs(legs, calendar))
+
 
 @pytest.mark.parametrize("links", [
     [(1, 2, 3), (2, 1, 1), (2, 3, 1), (3, 3, 5), (4, 1, 2), (1, 5, 1)],
