@@ -52,7 +52,7 @@ def _seen(log: list[Row]) -> set[tuple[str, str]]:
     return {(d["path"], d["landed_at"]) for entry in log for d in (*entry["deliveries"], *entry["skipped"])}
 
 
-def _current(log: list[Row]) -> dict[tuple, Row]:
+def current_deliveries(log: list[Row]) -> dict[tuple, Row]:
     """The delivery that each month has after the last entry of ``log``."""
     return _latest(d for entry in log for d in entry["deliveries"])
 
@@ -75,7 +75,7 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
 def _read_fact(spark: SparkSession, root: str, log: list[Row]) -> DataFrame:
     empty = spark.createDataFrame([], fl.RAW_SCHEMA).selectExpr("*", "'' as path", "0 as year", "0 as month")
     schema = _fact(empty, wh.calendar_dimension(spark)).schema
-    folders = [f"{root}/{d['folder']}" for d in _current(log).values() if d["rows"]]
+    folders = [f"{root}/{d['folder']}" for d in current_deliveries(log).values() if d["rows"]]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
@@ -148,30 +148,37 @@ def publish(
         entry = {"version": version, "tables": names, "deliveries": own, "skipped": [d.asDict() for d in skipped]}
         log.append(entry)
         entry["rows"] = {name: sum(n for v, n in of.items() if v <= version) for name, of in members.items()}
-        entry["rows"]["fact_voos"] = sum(d["rows"] for d in _current(log).values())
+        entry["rows"]["fact_voos"] = sum(d["rows"] for d in current_deliveries(log).values())
         publish_file(spark, f"{root}/versions/{version:08}.json", json.dumps(entry))
 
 
+def new_deliveries(archives: DataFrame, log: list[Row]) -> tuple[DataFrame, list[Row], list[Row]]:
+    """``(lines, usable, others)``: archives that ``log`` doesn't have, unzipped once, and which of them hold a month.
+
+    An archive is known by its path and landing time; a path that lands again is a new delivery.
+    """
+    known = F.broadcast(archives.sparkSession.createDataFrame(list(_seen(log)), "path string, _landed string"))
+    fresh = archives.join(known, (archives["path"] == known["path"]) & (F.col("modification_time").cast("string") == F.col("_landed")), "left_anti")
+    lines = unpacked(fresh)
+    delivery = F.struct("path", F.col("landed_at").cast("string").alias("landed_at"), "year", "month")
+    found = inspect_archives(fresh, HEADER, lines).select(delivery, F.expr("readable and year is not null and month is not null")).collect()
+    return lines, [d for d, usable in found if usable], [d for d, usable in found if not usable]
+
+
 def publish_archives(spark: SparkSession, archives: DataFrame, gazetteer: DataFrame, root: str, one_by_one: bool = True) -> None:
     """Publish the archives of a binary-file listing that no earlier run has published.
 
     One by one, every readable archive makes a version, in order of landing.
     Otherwise the run makes one version, from the last delivery of each month.
-    An archive is known by its path and landing time; a path that lands again
-    is a new delivery.  New archives are unzipped once.
     """
     log = read_log(spark, root)
-    known = F.broadcast(spark.createDataFrame(list(_seen(log)), "path string, _landed string"))
-    fresh = archives.join(known, (archives["path"] == known["path"]) & (F.col("modification_time").cast("string") == F.col("_landed")), "left_anti")
-    lines = unpacked(fresh)
-    delivery = F.struct("path", F.col("landed_at").cast("string").alias("landed_at"), "year", "month")
-    found = inspect_archives(fresh, HEADER, lines).select(delivery, F.expr("readable and year is not null and month is not null")).collect()
-    usable = [d for d, usable in found if usable]
+    lines, usable, others = new_deliveries(archives, log)
     if not one_by_one:
-        latest = _latest([*_current(log).values(), *usable])
+        latest = _latest([*current_deliveries(log).values(), *usable])
+        others += [d for d in usable if latest[d["year"], d["month"]] is not d]
         usable = [d for d in usable if latest[d["year"], d["month"]] is d]
     chosen = spark.createDataFrame([(d["path"],) for d in usable], "path string")
-    publish(spark, rows_of(lines, chosen), usable, gazetteer, root, one_by_one, [d for d, _ in found if d not in usable])
+    publish(spark, rows_of(lines, chosen), usable, gazetteer, root, one_by_one, others)
 
 
 def rebuild_months(spark: SparkSession, archives: DataFrame, gazetteer: DataFrame, root: str) -> DataFrame:
