@@ -3,9 +3,9 @@
 Three ways, as the deployment needs:
 
 * per-table streams: each plain dimension and the airport dimension is an
-  insert-only stream with its own checkpoint; the fact stream joins the raw
-  stream with the dimension streams and holds legs until their members
-  arrive (``start_*`` functions);
+  insert-only stream with its own checkpoint; the fact stream looks legs up in
+  the tables they write and keeps those whose members haven't arrived
+  (``start_*`` functions);
 * one incremental loader (``start_incremental_load``) that writes every
   table from each micro-batch, dimensions before facts, with no join state;
 * a running count per airline and month for a live dashboard tile.
@@ -39,7 +39,6 @@ from starlane.streaming.loaders import (
     read_batches,
     read_stream,
     run_incremental,
-    state_partitions,
     running_counts,
     stream_dedupe,
     stream_resolve_keys,
@@ -120,36 +119,31 @@ def dimension_schema(spark: SparkSession, name: str) -> StructType:
     return normalize(empty, PLAIN[name], fl.CONVENTION).schema
 
 
-def start_fact_stream(spark: SparkSession, raw: DataFrame, root: str, calendar: DataFrame, every: str | None = None, salts: int | None = None):
-    """Stream the fact, joining the raw stream with the dimension streams.
+def start_fact_stream(spark: SparkSession, raw: DataFrame, root: str, calendar: DataFrame, every: str | None = None):
+    """Stream the fact against the dimension tables that their own streams feed.
 
-    Dates are looked up in the static calendar first (a failing date drops
-    the leg, as in batch), then each entity key waits in join state for its
-    member's row in the dimension's stream.  The joins are salted (see
-    ``stream_resolve_keys``) so a hot airline or airport does not put its
-    share of all legs in one state partition.  By default there are as many
-    salts as state partitions; the number is stored at the first start, since
-    members that wait in the state keep the salts they came with.
+    Dates are looked up in the static calendar first (a failing date drops the
+    leg, as in batch).  A leg whose airline, aircraft, category or airports aren't
+    in their tables yet waits for them in ``_waiting``.
     """
-    chosen = spark.range(1).select(F.lit(salts or state_partitions(spark)).alias("salts"))
-    write_if_absent(chosen, f"{root}/_salts")
-    salts = read_table(spark, f"{root}/_salts").first().salts
     legs = wh.normalize_legs(raw)
     cal = F.broadcast(calendar.select("data", "id"))
     for lk in fl.DATE_LOOKUPS:
         side = cal.select(F.col("data").alias(f"_d_{lk.foreign_key}"), F.col("id").alias(lk.foreign_key))
         legs = legs.join(side, F.col(lk.fact_column) == F.col(f"_d_{lk.foreign_key}"), "inner").drop(f"_d_{lk.foreign_key}")
-    streams = {}
-    for lk in fl.ENTITY_LOOKUPS:
-        path = f"{root}/{lk.dimension}"
-        # a dimension stream that has not committed a batch yet has no folder;
-        # an empty one lets the fact stream start and wait for its members
+
+    def reader(name: str):
+        path, schema = f"{root}/{name}", dimension_schema(spark, name)
+        # a dimension stream that has not committed a batch yet has no folder
         ensure_folder(spark, path)
-        streams[lk.foreign_key] = read_stream(spark, path, dimension_schema(spark, lk.dimension)).select("id")
-    fact = stream_resolve_keys(
-        legs, streams, fl.ENTITY_LOOKUPS, salts=salts, salt_by=("id_basica", "id_arquivo", "numero_linha")
-    ).select(*fl.FACT_COLUMNS)
-    return append_to_files(fact, f"{root}/fact_voos", f"{root}/_checkpoints/fact_voos", every=every)
+        return lambda streaming: (read_stream(spark, path, schema) if streaming else read_table(spark, path, schema=schema)).select("id")
+
+    dimensions = {name: reader(name) for name in dict.fromkeys(lk.dimension for lk in fl.ENTITY_LOOKUPS)}
+    needed = [*(lk.foreign_key for lk in fl.DATE_LOOKUPS), *(lk.fact_column for lk in fl.ENTITY_LOOKUPS), *fl.FACT_REST]
+    return stream_resolve_keys(
+        legs.select(*needed), dimensions, fl.ENTITY_LOOKUPS, fl.FACT_COLUMNS,
+        f"{root}/fact_voos", f"{root}/_waiting/fact_voos", f"{root}/_checkpoints/fact_voos", every,
+    )
 
 
 def start_incremental_load(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame, root: str, calendar: DataFrame, every: str | None = None):
@@ -229,6 +223,11 @@ def fact_schema(spark: SparkSession) -> StructType:
     return wh.flight_fact(wh.normalize_legs(empty), wh.calendar_dimension(spark, "2000-01-01", "2000-01-01")).schema
 
 
+def _fact_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    schema = StructType(fact_schema(spark).fields + [StructField("batch_id", IntegerType())])
+    return _written(spark, f"{root}/fact_voos", schema).select(*fl.FACT_COLUMNS)
+
+
 def _calendar(spark: SparkSession, root: str) -> DataFrame:
     write_if_absent(wh.calendar_dimension(spark), f"{root}/dim_datas")
     return read_table(spark, f"{root}/dim_datas")
@@ -277,15 +276,14 @@ def stream_flight_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     _await(dims)
     located.unpersist()
     _await(start_fact_stream(spark, raw_stream(spark, folder), root, calendar))
-    return _written(spark, f"{root}/fact_voos", fact_schema(spark))
+    return _fact_by_batch(spark, root)
 
 
 def incremental_warehouse_load_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "incremental")
     calendar = _calendar(spark, root)
     _await(start_incremental_load(spark, raw_stream(spark, folder), read_gazetteer(spark, folder), root, calendar))
-    schema = StructType(fact_schema(spark).fields + [StructField("batch_id", IntegerType())])
-    return _written(spark, f"{root}/fact_voos", schema).select(*fl.FACT_COLUMNS)
+    return _fact_by_batch(spark, root)
 
 
 def load_from_text(spark: SparkSession, archives: DataFrame, gazetteer: DataFrame, root: str) -> DataFrame:

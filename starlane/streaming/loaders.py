@@ -2,8 +2,8 @@
 
 * ``stream_dedupe`` emits a key the first time it is seen and never again
   (``dropDuplicates`` in append mode; its state survives restarts).
-* ``stream_resolve_keys`` joins a stream with dimension streams, holding a
-  leg in join state until its members arrive, however late.
+* ``stream_resolve_keys`` looks rows up in dimensions that other streams feed,
+  and keeps those whose members are missing until they arrive, however late.
 * ``run_incremental`` loads each micro-batch into every warehouse table in
   one ``foreachBatch`` pass, dimensions before facts, overwriting a
   ``batch_id=N`` folder per table so a replayed batch changes nothing.
@@ -15,16 +15,19 @@ None of them sets a watermark: no row is ever dropped for lateness.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from starlane.operators.keys import resolve_keys
 from starlane.sources.storage import list_folders
 from starlane.sources.tables import CSV_OPTIONS
+from starlane.spec import KeyLookup
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", glob: str | None = None, max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
@@ -74,32 +77,43 @@ def append_to_files(sdf: DataFrame, path: str, checkpoint: str, fmt: str = "parq
     return with_trigger(writer, every).start(path)
 
 
-def stream_resolve_keys(sdf: DataFrame, dim_streams: dict[str, DataFrame], lookups, salts: int = 1, salt_by=()) -> DataFrame:
-    """Chain one stream-stream inner join per lookup, adding each foreign key.
-
-    Each dimension stream is projected to its match column and key.  With no
-    watermark, a fact row waits in join state until its member arrives, and
-    a member waits for later facts; both sides' state grows with the data.
-
-    With ``salts`` > 1 the join key is (key, salt): a fact row's salt is a
-    hash of its ``salt_by`` columns and every member is repeated once per
-    salt, so a hot key (one airline with a third of the legs) is held in
-    ``salts`` state partitions instead of one, while each leg still meets
-    exactly one copy of its member.
+def stream_resolve_keys(
+    sdf: DataFrame,
+    dimensions: dict[str, Callable[[bool], DataFrame]],
+    lookups: tuple[KeyLookup, ...],
+    columns: Sequence[str],
+    path: str,
+    waiting: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Write ``columns`` of each row of ``sdf`` once, as soon as the dimensions have all members that it names.
+
+    ``dimensions`` read a dimension's table, as a stream if called with True.
+    Each batch looks up its rows in the tables as they are then.  Rows that lack a
+    member go to ``waiting``, and the next batch takes them up again; so only they
+    are kept, however long the stream runs.  New members start a batch even if no
+    rows arrive.
+
+    Both folders have a ``batch_id=N`` part for each batch, which a replay
+    overwrites as a whole, so no row is lost or written twice.
     """
-    out = sdf
-    if salts > 1:
-        out = out.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(salts)).cast("int"))
-    for lk in lookups:
-        side = dim_streams[lk.foreign_key].select(
-            F.col(lk.dim_column).alias(f"_m_{lk.foreign_key}"), F.col(lk.key).alias(lk.foreign_key)
-        )
-        cond = F.col(lk.fact_column) == F.col(f"_m_{lk.foreign_key}")
-        if salts > 1:
-            side = side.withColumn(f"_s_{lk.foreign_key}", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-            cond = cond & (F.col("_salt") == F.col(f"_s_{lk.foreign_key}"))
-        out = out.join(side, cond, "inner").drop(f"_m_{lk.foreign_key}", f"_s_{lk.foreign_key}")
-    return out.drop("_salt") if salts > 1 else out
+    spark, signals = sdf.sparkSession, None
+    for read in dimensions.values():
+        arrived = read(True).select(F.lit(1).alias("_signal"))
+        signals = arrived if signals is None else signals.union(arrived)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where("_signal is null").drop("_signal")
+        if batch_id:
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{waiting}/batch_id={batch_id - 1}"))
+        found = resolve_keys(rows, {name: read(False) for name, read in dimensions.items()}, lookups, how="left").persist()
+        known = reduce(Column.__and__, [F.col(lookup.foreign_key).isNotNull() for lookup in lookups])
+        write_batch(found.where(known).select(*columns), path, batch_id)
+        write_batch(found.where(~known).select(*rows.columns), waiting, batch_id)
+        found.unpersist()
+
+    return run_incremental(sdf.unionByName(signals, allowMissingColumns=True), load, checkpoint, every)
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:

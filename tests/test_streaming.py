@@ -11,6 +11,8 @@ from starlane.plans import flights as fl
 from starlane.plans import streams
 from starlane.plans import warehouse as wh
 from starlane.sources.tables import read_table
+from starlane.spec import KeyLookup
+from starlane.streaming.loaders import read_stream, stream_resolve_keys
 
 
 def _bag(rows):
@@ -98,16 +100,33 @@ def test_fact_stream_waits_for_late_dimensions(spark, feed, scratch, tiny):
     calendar = wh.calendar_dimension(spark)
     located = streams.located_keys(gaz)
     # no dimension stream has run yet: the fact stream starts first
-    _deliver(paths, 4)
+    _deliver(paths, 3)
     _run(streams.start_fact_stream(spark, streams.raw_stream(spark, folder, 2), root, calendar))
     assert read_table(spark, f"{root}/fact_voos").count() == 0
-    # the members arrive after their legs
+    # the members arrive after their legs, those of the airports last of all
+    _run(streams.start_plain_dimensions(streams.raw_stream(spark, folder, 1), root))
+    _run(streams.start_fact_stream(spark, streams.raw_stream(spark, folder, 2), root, calendar))
+    assert read_table(spark, f"{root}/fact_voos").count() == 0
+    _run(streams.start_airport_dimension(streams.raw_stream(spark, folder, 1), located, root))
+    _run(streams.start_fact_stream(spark, streams.raw_stream(spark, folder, 2), root, calendar))
+    some = read_table(spark, f"{root}/fact_voos").count()
+    # legs of the last file arrive before the members that only it has
+    _deliver(paths, 4)
+    _run(streams.start_fact_stream(spark, streams.raw_stream(spark, folder, 2), root, calendar))
     _run(streams.start_plain_dimensions(streams.raw_stream(spark, folder, 1), root))
     _run(streams.start_airport_dimension(streams.raw_stream(spark, folder, 1), located, root))
     _run(streams.start_fact_stream(spark, streams.raw_stream(spark, folder, 2), root, calendar))
     raw = spark.read.parquet(f"{tiny}/legs_raw.parquet")
-    batch = wh.flight_fact(wh.normalize_legs(raw), calendar)
-    assert _bag(read_table(spark, f"{root}/fact_voos").collect()) == _bag(batch.collect())
+    expected = _bag(wh.flight_fact(wh.normalize_legs(raw), calendar).collect())
+    assert _bag(read_table(spark, f"{root}/fact_voos").select(*fl.FACT_COLUMNS).collect()) == expected and 0 < some < len(expected)
+    # nothing waits any longer, and a batch that runs again changes nothing
+    commits = f"{root}/_checkpoints/fact_voos/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    assert read_table(spark, f"{root}/_waiting/fact_voos/batch_id={last}").count() == 0
+    for name in {str(last), f".{last}.crc"} & set(os.listdir(commits)):
+        os.remove(f"{commits}/{name}")
+    _run(streams.start_fact_stream(spark, streams.raw_stream(spark, folder, 2), root, calendar))
+    assert _bag(read_table(spark, f"{root}/fact_voos").select(*fl.FACT_COLUMNS).collect()) == expected
 
 
 def test_airport_stream_matches_batch_rules(spark, feed, scratch, tiny):
@@ -139,17 +158,14 @@ def test_running_counts_equal_batch_counts(spark, feed, scratch, tiny):
     assert _bag(got.collect()) == _bag(expected.collect())
 
 
-def test_salted_key_resolution_matches_plain(spark):
-    from starlane.spec import KeyLookup
-    from starlane.streaming.loaders import stream_resolve_keys
-
-    # one hot airline holds most legs; the other key has a missing member
-    legs = spark.createDataFrame(
-        [(i, 7 if i % 10 else 8, i % 3) for i in range(300)], "leg int, airline int, line int"
-    )
-    dims = {"fk": spark.createDataFrame([(7,), (9,)], "id int")}
-    lookups = (KeyLookup("d", "fk", "airline"),)
-    plain = stream_resolve_keys(legs, dims, lookups)
-    salted = stream_resolve_keys(legs, dims, lookups, salts=8, salt_by=("leg", "line"))
-    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
-    assert salted.count() == 270
+def test_only_rows_without_their_member_wait(spark, scratch):
+    # one hot airline holds most legs; another one never arrives
+    legs = spark.createDataFrame([(i, 7 if i % 10 else 8) for i in range(300)], "leg int, airline int")
+    legs.write.parquet(f"{scratch}/legs")
+    spark.createDataFrame([(7,), (9,)], "id int").write.parquet(f"{scratch}/airlines")
+    read = lambda streaming: (spark.readStream if streaming else spark.read).schema("id int").parquet(f"{scratch}/airlines")
+    stream = read_stream(spark, f"{scratch}/legs", legs.schema)
+    lookup = (KeyLookup("airlines", "fk", "airline"),)
+    _run(stream_resolve_keys(stream, {"airlines": read}, lookup, ["leg", "fk"], f"{scratch}/out", f"{scratch}/late", f"{scratch}/checkpoint"))
+    assert sorted(r[:2] for r in read_table(spark, f"{scratch}/out").collect()) == [(i, 7) for i in range(300) if i % 10]
+    assert sorted(r[:2] for r in read_table(spark, f"{scratch}/late").collect()) == [(i, 8) for i in range(0, 300, 10)]
