@@ -316,3 +316,40 @@ RESTATED_LEGS = f"""SELECT id_basica,
                    lambda x: x IS NOT NULL) AS changed
 FROM legs_raw GROUP BY id_basica
 HAVING count(DISTINCT id_arquivo) + max((id_arquivo IS NULL)::INT) > 1"""
+
+# Every row's report of each member that it names: the member's fields, in the order of its table.
+_AIRPORT_FIELDS = ("sg_icao", "sg_iata", "nm_aerodromo", "nm_municipio", "sg_uf", "nm_regiao", "nm_pais", "nm_continente")
+_NAMED = [(name, key, fields) for name, (key, fields) in _DIM_FIELDS.items()] + [
+    ("aerodromos", f"id_aerodromo_{end}", [f"{field}_{end}" for field in _AIRPORT_FIELDS]) for end in ("origem", "destino")
+]
+_REPORTS = "reports AS (" + " UNION ALL ".join(
+    f"SELECT '{name}' AS dimensao, {_INT.format(c=key)} AS id, [{', '.join(f'coalesce({c}, {chr(39)}{chr(39)})' for c in fields)}] AS valores, "
+    f"date_trunc('month', {_DATE.format(c='dt_referencia')})::DATE AS mes FROM legs_raw"
+    for name, key, fields in _NAMED
+) + ")"
+
+MEMBER_HISTORY = f"""WITH {_REPORTS}, plain AS (
+  SELECT dimensao, id, mes, array_to_string(list_transform(valores, lambda v: lower({_TRIM.format(c='v')})), '|') AS atributos, count(*) AS n
+  FROM reports WHERE mes IS NOT NULL GROUP BY ALL
+), months AS (
+  SELECT dimensao, id, mes, first(atributos ORDER BY n DESC, atributos) AS atributos, sum(n) AS linhas FROM plain GROUP BY ALL
+), marked AS (
+  SELECT *, (atributos IS DISTINCT FROM lag(atributos) OVER (PARTITION BY dimensao, id ORDER BY mes))::INT AS novo FROM months
+), numbered AS (SELECT *, sum(novo) OVER (PARTITION BY dimensao, id ORDER BY mes) AS versao FROM marked)
+SELECT dimensao, id, min(mes) AS desde,
+       (lead(min(mes)) OVER (PARTITION BY dimensao, id ORDER BY min(mes)) - INTERVAL 1 DAY)::DATE AS ate, atributos, sum(linhas)::BIGINT AS linhas
+FROM numbered GROUP BY dimensao, id, versao, atributos"""
+
+_FIELD_NAMES = {
+    "empresas": ["sigla_icao", "sigla_iata", "nome", "descricao_tipo"],
+    "aeronaves": ["sigla_icao"],
+    "digito_identificador": ["codigo", "descricao", "descricao_grupo"],
+    "aerodromos": ["sigla_icao", "sigla_iata", "nome", "nome_municipio", "sigla_uf", "nome_regiao", "nome_pais", "nome_continente"],
+}
+
+USUAL_MEMBER_SPELLINGS = f"""WITH {_REPORTS}, fields AS (
+  SELECT dimensao, id, unnest(valores) AS valor, unnest(map {_FIELD_NAMES}[dimensao]) AS campo FROM reports
+), counted AS (SELECT dimensao, id, campo, valor, count(*) AS linhas FROM fields GROUP BY ALL)
+SELECT dimensao, id, campo, first(valor ORDER BY valor = '', linhas DESC, valor) AS valor,
+       first(linhas ORDER BY valor = '', linhas DESC, valor) AS linhas, count(*) FILTER (WHERE valor <> '') AS variantes
+FROM counted GROUP BY ALL"""

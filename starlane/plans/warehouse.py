@@ -76,6 +76,11 @@ def dimension_rows_from_legs(legs: DataFrame, spec: TableSpec) -> DataFrame:
     return legs.select(*[F.col(fl.CONVENTION.expand(c)).alias(n) for c, n in zip(raw, names)])
 
 
+def table_names(spec: TableSpec) -> list[str]:
+    """What the raw columns of ``spec`` are called in its table, in the feed's order."""
+    return output_names(spec.columns(list(fl.RAW_COLUMNS)), fl.CONVENTION, spec.strip_globs)
+
+
 def airline_dimension(raw: DataFrame) -> DataFrame:
     return extract_dimension(raw, fl.AIRLINES)
 
