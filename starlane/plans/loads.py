@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starlane.operators.dimensions import insert_new_members
 from starlane.operators.keys import broadcast_if_small
+from starlane.operators.partitioning import cluster_by
 from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
 from starlane.plans.inputs import read_gazetteer, read_legs
@@ -56,9 +57,9 @@ def write_dimensions(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame,
     return out
 
 
-def by_take_off(fact: DataFrame) -> DataFrame:
-    """The fact in the order in which it is stored."""
-    return fact.repartitionByRange("id_data_decolagem", "id_basica").sortWithinPartitions("id_data_decolagem")
+def laid_out(fact: DataFrame) -> DataFrame:
+    """The fact as it is stored: legs alike in take-off date and airports lie together."""
+    return cluster_by(fact, ("id_data_decolagem", "id_aerodromo_decolagem", "id_aerodromo_pouso"))
 
 
 def write_fact(spark: SparkSession, raw: DataFrame, root: str, dims: dict[str, DataFrame], calendar: DataFrame) -> DataFrame:
@@ -66,13 +67,13 @@ def write_fact(spark: SparkSession, raw: DataFrame, root: str, dims: dict[str, D
 
     Keys are resolved against the stored dimensions.  The rejected rows need
     only ids, file name and the four dates, so their pass reads a handful of
-    raw columns.  The fact is stored in order of take-off dates, so a filter on
-    them reads few files.
+    raw columns.  A filter on take-off dates, airports
+    or both reads few files of the stored fact.
     """
     legs = wh.normalize_legs(raw)
     lookups = dict(dims)
     fact = wh.flight_fact(legs, calendar, lookups)
-    write_table(by_take_off(fact), f"{root}/fact_voos")
+    write_table(laid_out(fact), f"{root}/fact_voos")
     write_table(wh.rejected_legs(legs, calendar, lookups), f"{root}/rejected_legs")
     return read_table(spark, f"{root}/fact_voos")
 

@@ -16,7 +16,7 @@ from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
 from starlane.plans.archives import landed_rows
 from starlane.plans.inputs import read_archives, read_gazetteer, read_legs
-from starlane.plans.loads import by_take_off, load_star_schema, write_dimensions
+from starlane.plans.loads import laid_out, load_star_schema, write_dimensions
 from starlane.sources.storage import cut_lineage, scratch_path
 from starlane.sources.tables import read_if_present, read_table, write_table
 
@@ -53,7 +53,7 @@ def extend_calendar(spark: SparkSession, source: str, target: str, start: str, e
     dims = {name: read_table(spark, f"{target}/{name}") for name in ENTITIES}
     day_reached = first + dt.timedelta(days=added_until - 1)
     later = legs.where(F.greatest(*[lk.fact_column for lk in fl.DATE_LOOKUPS]) > F.lit(day_reached))
-    by_take_off(wh.flight_fact(later, longer, dims)).write.mode("append").parquet(fact_path)
+    laid_out(wh.flight_fact(later, longer, dims)).write.mode("append").parquet(fact_path)
     write_table(wh.rejected_legs(legs, longer, dims), f"{target}/rejected_legs")
     longer.where(F.col("data") > F.lit(last)).write.mode("append").parquet(f"{target}/dim_datas")
     return read_table(spark, fact_path).where(newest > added_until).select("id_basica", "id_arquivo", "nome_arquivo", *DATE_KEYS)
@@ -79,7 +79,7 @@ def merge_archives(spark: SparkSession, archives: DataFrame, gazetteer: DataFram
     new = delivered if kept is None else delivered.join(broadcast_if_small(kept.select("path").distinct()), "path", "left_anti")
     new.write.mode("append").parquet(f"{root}/{MERGED_LINES}")
     for name, rows in (
-        ("fact_voos", by_take_off(_missing(wh.flight_fact(legs, calendar, dims), read_table(spark, f"{root}/fact_voos"), files, [*line, "numero_linha"]))),
+        ("fact_voos", laid_out(_missing(wh.flight_fact(legs, calendar, dims), read_table(spark, f"{root}/fact_voos"), files, [*line, "numero_linha"]))),
         ("rejected_legs", _missing(wh.rejected_legs(legs, calendar, dims), read_table(spark, f"{root}/rejected_legs"), files, line)),
     ):
         rows.write.mode("append").parquet(f"{root}/{name}")
