@@ -128,3 +128,32 @@ def build_current_fact(spark: SparkSession, folder: str) -> DataFrame:
     legs = read_table(spark, f"{root}/legs")
     dims = write_dimensions(spark, legs, read_gazetteer(spark, folder), root)
     return write_fact(spark, legs, root, dims, write_calendar(spark, root))
+
+
+def hub_connections(raw: DataFrame, shortest: int = 45, longest: int = 180) -> DataFrame:
+    """For each airport and year, the connections between its flights, the pairs of
+    airports that they join, and those of them that no leg flies directly that year.
+
+    A connection is a leg that lands and one that takes off ``shortest`` to
+    ``longest`` minutes later, unless that leads back.  Equal movements of a minute
+    are counted first.  Both sides are then joined by airport and stretch of time,
+    so a group holds what one airport handles in a few hours, however busy it is.
+    """
+    legs = _timed_legs(raw).where("saida is not null and pouso is not null and origem != destino")
+    stretch = longest - shortest + 1
+    landed = legs.groupBy(F.col("destino").alias("hub"), F.col("origem").alias("de"), "pouso").agg(F.count(F.lit(1)).alias("chegadas"))
+    left = legs.groupBy(F.col("origem").alias("hub"), F.col("destino").alias("para"), "saida").agg(F.count(F.lit(1)).alias("partidas"))
+    first = F.floor((F.col("pouso") + shortest) / stretch)
+    landed = landed.withColumn("faixa", F.explode(F.array(first, first + 1)))
+    left = left.withColumn("faixa", F.floor(F.col("saida") / stretch))
+    joined = landed.join(left, ["hub", "faixa"]).where((F.col("saida") - F.col("pouso")).between(shortest, longest) & (F.col("de") != F.col("para")))
+    pairs = joined.groupBy("hub", F.year(_instant("pouso")).alias("ano"), "de", "para").agg(F.sum(F.col("chegadas") * F.col("partidas")).alias("n"))
+    direct = legs.select(F.year(_instant("saida")).alias("ano"), F.col("origem").alias("de"), F.col("destino").alias("para"), F.lit(1).alias("direto")).distinct()
+    return pairs.join(direct, ["ano", "de", "para"], "left").groupBy(F.col("hub").alias("id_aerodromo"), "ano").agg(
+        F.sum("n").alias("conexoes"), F.count(F.lit(1)).alias("pares"), F.count_if(F.col("direto").isNull()).alias("pares_sem_direto")
+    )
+
+
+def hub_connections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The connections at every airport in the feed."""
+    return hub_connections(read_legs(spark, folder))

@@ -353,3 +353,61 @@ USUAL_MEMBER_SPELLINGS = f"""WITH {_REPORTS}, fields AS (
 SELECT dimensao, id, campo, first(valor ORDER BY valor = '', linhas DESC, valor) AS valor,
        first(linhas ORDER BY valor = '', linhas DESC, valor) AS linhas, count(*) FILTER (WHERE valor <> '') AS variantes
 FROM counted GROUP BY ALL"""
+
+# The latest version of every leg: by the month in its file's name, restatements last, then by the file's id.
+_CURRENT = f"""atual AS (
+  SELECT * FROM legs_raw QUALIFY row_number() OVER (PARTITION BY id_basica ORDER BY
+    coalesce(regexp_extract(nm_arquivo, 'basica([0-9]{{4}}-[0-9]{{2}})', 1), '') DESC,
+    (coalesce(regexp_extract(nm_arquivo, 'basica([0-9]{{4}}-[0-9]{{2}})', 1), '') <> '' AND contains(nm_arquivo, '_retificado')) DESC,
+    {_INT.format(c='id_arquivo')} DESC, id_arquivo DESC NULLS LAST) = 1
+)"""
+
+_GIVEN = ", ".join(
+    f"{_DOUBLE_PARSED.format(c=c)} AS {a}"
+    for a, c in (("s", "nr_assentos_ofertados"), ("k", "km_distancia"), ("p", "nr_passag_pagos"), ("sk", "nr_ask"), ("pk", "nr_rpk"))
+)
+MISSING_FIGURES = f"""WITH {_CURRENT}, f AS (SELECT id_basica, {_GIVEN} FROM atual)
+SELECT id_basica, 'nr_assentos_ofertados' AS figura, sk / nullif(k, 0) AS valor FROM f WHERE s IS NULL
+UNION ALL SELECT id_basica, 'km_distancia', coalesce(sk / nullif(s, 0), pk / nullif(p, 0)) FROM f WHERE k IS NULL
+UNION ALL SELECT id_basica, 'nr_passag_pagos', pk / nullif(k, 0) FROM f WHERE p IS NULL
+UNION ALL SELECT id_basica, 'nr_ask', s * k FROM f WHERE sk IS NULL
+UNION ALL SELECT id_basica, 'nr_rpk', p * k FROM f WHERE pk IS NULL"""
+
+_MINUTES = ", ".join(
+    f"CASE WHEN regexp_full_match(hr_{end}_real, '([01][0-9]|2[0-3]):[0-5][0-9]') THEN {_DATE.format(c=f'dt_{end}_real')} + hr_{end}_real::TIME END AS {end}"
+    for end in ("partida", "chegada")
+)
+HUB_CONNECTIONS = f"""WITH {_CURRENT}, t AS (
+  SELECT {_INT_PARSED.format(c='id_aerodromo_origem')} AS o, {_INT_PARSED.format(c='id_aerodromo_destino')} AS d, {_MINUTES} FROM atual
+), l AS (SELECT * FROM t WHERE o <> d AND partida IS NOT NULL AND chegada IS NOT NULL
+), c AS (
+  SELECT a.d AS hub, year(a.chegada) AS ano, a.o AS de, b.d AS para, count(*) AS n FROM l a
+  JOIN l b ON a.d = b.o AND a.o <> b.d AND b.partida BETWEEN a.chegada + INTERVAL 45 MINUTE AND a.chegada + INTERVAL 180 MINUTE GROUP BY ALL
+), direto AS (SELECT DISTINCT year(partida) AS ano, o AS de, d AS para, 1 AS tem FROM l)
+SELECT hub AS id_aerodromo, ano::INTEGER AS ano, sum(n)::BIGINT AS conexoes, count(*) AS pares, count(*) FILTER (WHERE tem IS NULL) AS pares_sem_direto
+FROM c LEFT JOIN direto USING (ano, de, para) GROUP BY 1, 2"""
+
+_AT = "regexp_replace(coalesce({c}, ''), '^\\s+|\\s+$', '', 'g')"
+_KEYS = ", ".join(
+    "lower(" + _TRIM.format(c=f"{_AT.format(c=f'nm_municipio_{end}')} || ', ' || {_AT.format(c=f'sg_uf_{end}')} || ' - ' || {_AT.format(c=f'nm_pais_{end}')}") + f") AS {end}"
+    for end in ("origem", "destino")
+)
+# A point on the way from (y1, x1) to (y2, x2), by the unit vectors of both ends; the angle between them is w.
+_AXES = [
+    f"sin(w * (n - i) / n) * {a.format(e=1)} + sin(w * i / n) * {a.format(e=2)}"
+    for a in ("cos(radians(y{e})) * cos(radians(x{e}))", "cos(radians(y{e})) * sin(radians(x{e}))", "sin(radians(y{e}))")
+]
+FLIGHT_DENSITY = f"""WITH {_CURRENT}, {_BEST}, ends AS (
+  SELECT year({_DATE.format(c='dt_partida_real')})::INTEGER AS ano, {_KEYS}, id_basica FROM atual
+), arcs AS (
+  SELECT id_basica, ano, a.latitude AS y1, a.longitude AS x1, b.latitude AS y2, b.longitude AS x2,
+         2 * asin(least(1, sqrt(pow(sin(radians(y2 - y1) / 2), 2) + cos(radians(y1)) * cos(radians(y2)) * pow(sin(radians(x2 - x1) / 2), 2)))) AS w
+  FROM ends JOIN best a ON a.k = origem JOIN best b ON b.k = destino
+  WHERE ano IS NOT NULL AND a.latitude + a.longitude + b.latitude + b.longitude IS NOT NULL
+), steps AS (SELECT *, ceil(w * 6371 / 25)::INTEGER AS n, unnest(range(0, ceil(w * 6371 / 25)::INTEGER + 1)) AS i FROM arcs
+), points AS (
+  SELECT id_basica, ano, CASE WHEN i = 0 THEN y1 WHEN i = n THEN y2 ELSE degrees(atan2({_AXES[2]}, sqrt(pow({_AXES[0]}, 2) + pow({_AXES[1]}, 2)))) END AS y,
+         CASE WHEN i = 0 THEN x1 WHEN i = n THEN x2 ELSE degrees(atan2({_AXES[1]}, {_AXES[0]})) END AS x FROM steps
+)
+SELECT ano, floor(y)::INTEGER AS latitude, CASE WHEN x >= 180 THEN -180 ELSE floor(x) END::INTEGER AS longitude, count(DISTINCT id_basica) AS voos
+FROM points GROUP BY ALL"""

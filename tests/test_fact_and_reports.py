@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlane.plans import flights as fl
-from starlane.plans import jobs, reports, sql_checks
+from starlane.plans import figures, jobs, movements, reports, sql_checks
 from starlane.plans import warehouse as wh
 
 
@@ -65,6 +65,9 @@ def duck(sf001):
         (jobs.raw_column_profile, sql_checks.RAW_COLUMN_PROFILE),
         (jobs.dimension_attribute_conflicts, sql_checks.DIMENSION_ATTRIBUTE_CONFLICTS),
         (jobs.restated_legs, sql_checks.RESTATED_LEGS),
+        (figures.repair_missing_figures_job, sql_checks.MISSING_FIGURES),
+        (figures.flight_density_map_job, sql_checks.FLIGHT_DENSITY),
+        (movements.hub_connections_job, sql_checks.HUB_CONNECTIONS),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
