@@ -70,27 +70,27 @@ def repair_missing_figures_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- density map
 
-def path_cells(lat1: Column, lon1: Column, lat2: Column, lon2: Column, step_km: float = 25.0) -> Column:
-    """The one-degree cells, as structs of whole degrees, that a great-circle path has points in.
+def path_cells(routes: DataFrame, step_km: float = 25.0) -> DataFrame:
+    """``routes`` once for each one-degree cell that the great-circle path from ``a`` to ``b`` has points in.
 
-    The points are both ends and those that cut the path into equal parts of at
-    most ``step_km``.
+    ``a`` and ``b`` are structs of ``latitude`` and ``longitude``.  The points are both ends
+    and those that cut the path into equal parts of at most ``step_km``.  Adds the
+    cell as its whole degrees, ``latitude`` and ``longitude``.
     """
+    ends = {end: (F.col(f"{end}.latitude"), F.col(f"{end}.longitude")) for end in ("a", "b")}
+    length = great_circle_km(*ends["a"], *ends["b"])
+    axes = [axis.alias(f"_{end}{i}") for end, at in ends.items() for i, axis in enumerate(unit_vector(*at))]
+    paths = routes.select("*", F.ceil(length / step_km).cast("int").alias("_parts"), (length / EARTH_RADIUS_KM).alias("_angle"), *axes)
+    points = paths.select("*", F.explode(F.sequence(F.lit(0), F.greatest("_parts", F.lit(1)))).alias("_n"))
+    near, far = F.sin(F.col("_angle") * (F.col("_parts") - F.col("_n")) / F.col("_parts")), F.sin(F.col("_angle") * F.col("_n") / F.col("_parts"))
+    x, y, z = (near * F.col(f"_a{i}") + far * F.col(f"_b{i}") for i in range(3))
 
-    def cell(lat: Column, lon: Column) -> Column:
-        return F.struct(F.floor(lat).cast("int").alias("latitude"), F.when(lon >= 180, -180).otherwise(F.floor(lon)).cast("int").alias("longitude"))
+    def degrees(place: int, between: Column) -> Column:
+        return F.when(F.col("_n") == 0, ends["a"][place]).when(F.col("_n") >= F.col("_parts"), ends["b"][place]).otherwise(F.degrees(between))
 
-    length = great_circle_km(lat1, lon1, lat2, lon2)
-    angle = length / EARTH_RADIUS_KM
-    parts = F.ceil(length / step_km).cast("int")
-
-    def between(n: Column) -> Column:
-        near, far = F.sin(angle * (parts - n) / parts), F.sin(angle * n / parts)
-        x, y, z = (near * a + far * b for a, b in zip(unit_vector(lat1, lon1), unit_vector(lat2, lon2)))
-        return cell(F.degrees(F.atan2(z, F.sqrt(x * x + y * y))), F.degrees(F.atan2(y, x)))
-
-    inner = F.when(parts > 1, F.transform(F.sequence(F.lit(1), F.greatest(parts - 1, F.lit(1))), between)).otherwise(F.array().cast("array<struct<latitude:int,longitude:int>>"))
-    return F.array_distinct(F.concat(F.array(cell(lat1, lon1), cell(lat2, lon2)), inner))
+    lat, lon = degrees(0, F.atan2(z, F.sqrt(x * x + y * y))), degrees(1, F.atan2(y, x))
+    cell = [F.floor(lat).cast("int").alias("latitude"), F.when(lon >= 180, -180).otherwise(F.floor(lon)).cast("int").alias("longitude")]
+    return points.select(*routes.columns, *cell).distinct()
 
 
 def flight_density(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -111,8 +111,9 @@ def flight_density(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
         end = located.select(F.col("search_key").alias(f"_key{n}"), F.struct("latitude", "longitude").alias(f"_at{n}"))
         legs = legs.join(end, f"_key{n}")
     routes = legs.groupBy("ano", F.least("_at0", "_at1").alias("a"), F.greatest("_at0", "_at1").alias("b")).agg(F.sum("n").alias("n"))
-    cells = path_cells(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))
-    return routes.select("ano", "n", F.inline(cells)).groupBy("ano", "latitude", "longitude").agg(F.sum("n").alias("voos"))
+    # few bytes, but much to compute for each: drawn by as many tasks as a shuffle has
+    routes = routes.repartition(int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return path_cells(routes).groupBy("ano", "latitude", "longitude").agg(F.sum("n").alias("voos"))
 
 
 def flight_density_map_job(spark: SparkSession, folder: str) -> DataFrame:
