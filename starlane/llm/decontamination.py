@@ -94,22 +94,30 @@ class FMIndex:
 
 
 class Phrases(NamedTuple):
-    """Windows of benchmark items: word codes, and per window length the codes and the item of each."""
+    """The distinct windows of benchmark items: word codes, and per window length the windows and the owners of each.
+
+    Windows with the same items have the same entry of ``owners``, the items' ids.
+    """
 
     codes: dict[bytes, int]
     windows: dict[int, tuple[np.ndarray, np.ndarray]]
-    names: list[str | None]
+    owners: list[set[str | None]]
 
 
 def _phrases(items: list[tuple[str | None, list[bytes]]], window: int) -> Phrases:
     codes: dict[bytes, int] = {}
-    found = defaultdict(list)
+    found: dict[int, dict[tuple, dict]] = defaultdict(lambda: defaultdict(dict))
     for n, (_, words) in enumerate(items):
         own = [codes.setdefault(w, len(codes) + 1) for w in words]
         width = min(window, len(own))
-        found[width] += [(own[i : i + width], n) for i in range(len(own) - width + 1)]
-    windows = {k: (np.array([w for w, _ in v]), np.array([n for _, n in v])) for k, v in found.items()}
-    return Phrases(codes, windows, [name for name, _ in items])
+        for i in range(len(own) - width + 1):
+            found[width][tuple(own[i : i + width])][n] = None
+    owners: dict[tuple, int] = {}
+    windows = {
+        width: (np.array(list(own)), np.array([owners.setdefault(tuple(items_of), len(owners)) for items_of in own.values()]))
+        for width, own in found.items()
+    }
+    return Phrases(codes, windows, [{items[n][0] for n in numbers} for numbers in owners])
 
 
 def phrase_blocks(items: DataFrame, window: int, id_col: str, text_col: str, block_words: int) -> Iterator[Phrases]:
@@ -127,8 +135,8 @@ def phrase_blocks(items: DataFrame, window: int, id_col: str, text_col: str, blo
         yield _phrases(block, window)
 
 
-def _hits(docs: list[list[bytes]], phrases: Phrases, rate: int) -> Iterator[tuple[int, int, int, str | None]]:
-    """``(document, first word, end, item)`` of each occurrence of a window in a shard.
+def _hits(docs: list[list[bytes]], phrases: Phrases, rate: int) -> Iterator[tuple[int, int, int, int]]:
+    """``(document, first word, end, owners)`` of each occurrence of a window in a shard.
 
     Words that no item has can't be part of an occurrence, so they end a
     passage, and passages shorter than the shortest window are left out of
@@ -158,7 +166,7 @@ def _hits(docs: list[list[bytes]], phrases: Phrases, rate: int) -> Iterator[tupl
         at = where[index.locate(rows)]
         doc = np.searchsorted(starts, at, "right") - 1
         for d, begin, owner in zip(doc.tolist(), (at - starts[doc]).tolist(), np.repeat(owners, found).tolist()):
-            yield d, begin, begin + width, phrases.names[owner]
+            yield d, begin, begin + width, owner
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -219,16 +227,27 @@ def find_passages(
 def _marked(docs: DataFrame, phrases: Phrases, shard_words: int, rate: int) -> DataFrame:
     """``docs`` with the spans and items of one block of phrases added to those that they have."""
 
+    named: dict[frozenset[int], list[str]] = {}
+
+    def items_of(owners: frozenset[int]) -> list[str]:
+        """The sorted ids behind some sets of owners; documents that share a passage share the list."""
+        if owners not in named:
+            if len(named) == 1000:
+                named.clear()
+            named[owners] = sorted(set().union(*(phrases.owners[n] for n in owners)) - {None})
+        return named[owners]
+
     def shard(texts: list[bytes], words: list[list[bytes]], spans: list[list[dict]], names: list[list[str]]):
         new, seen = defaultdict(set), defaultdict(set)
-        for doc, first, last, name in _hits(words, phrases, rate):
+        for doc, first, last, owner in _hits(words, phrases, rate):
             new[doc].add((first, last))
-            seen[doc].add(name)
+            seen[doc].add(owner)
         for doc, found in new.items():
             ends = [m.span() for m in WORD.finditer(texts[doc].lower())]
             whole = _merged([*found, *((s["first"], s["last"]) for s in spans[doc])])
             spans[doc] = [{"first": a, "last": b, "start": ends[a][0], "stop": ends[b - 1][1]} for a, b in whole]
-            names[doc] = sorted({*names[doc], *seen[doc]} - {None})
+            items = items_of(frozenset(seen[doc]))
+            names[doc] = sorted({*names[doc], *items}) if names[doc] else items
         return [len(w) for w in words], spans, names
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

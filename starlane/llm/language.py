@@ -92,7 +92,8 @@ def fit_centroids(
     any letters teach nothing.
     """
     ids = sampled_ids(labelled.where(F.col(text_col).isNotNull()), id_col, lang_col, rows_per_language)
-    rows = labelled.join(F.broadcast(ids), F.col(id_col) == F.col("_id")).select("_group", F.col(text_col).cast("binary")).collect()
+    texts = labelled.select(F.col(id_col).alias("_own"), F.col(text_col).cast("binary").alias("_text"))
+    rows = texts.join(F.broadcast(ids), F.col("_own") == F.col("_id")).select("_group", "_text").collect()
     return _centroids_of(sorted((lang, bytes(text)) for lang, text in rows if text and _has_letters(text)), clusters)
 
 

@@ -180,5 +180,6 @@ def repeated(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFra
     them that is taken most.
     """
     most = mix.groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    taken = docs.join(most, docs[id_col].eqNullSafe(most["_id"]))
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).drop("_id", "_copies", "_copy")
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_own"))
+    taken = rows.join(most, F.col("_own").eqNullSafe(F.col("_id")))
+    return taken.select("_row", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select("_row.*")

@@ -113,7 +113,8 @@ def assign_shards(docs: DataFrame, shards: int = 40, text_col: str = "text") ->
     """
     cell = text_cell(F.col(text_col))
     sizes = dict(map(tuple, docs.groupBy(cell.alias("cell")).agg(F.sum(document_bytes(F.col(text_col)))).collect()))
-    return _placed(without(docs, "shard"), cell, sizes, shards)
+    rows = docs.select(F.struct(*without(docs, "shard").columns).alias("_row"), cell.alias("_hash"))
+    return _placed(rows, F.col("_hash"), sizes, shards).select("_row.*", "shard")
 
 
 def _placed(docs: DataFrame, cell: Column, sizes: dict[int, int], shards: int) -> DataFrame:

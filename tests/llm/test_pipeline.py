@@ -28,6 +28,20 @@ def test_stages_keep_columns_and_take_effect(spark, scratch):
     assert done.columns == [*docs.columns, "shard"] and done.where("shard between 0 and 39").count() == kept.count() > 40
 
 
+def test_columns_of_any_name_pass_every_stage(spark, scratch):
+    rows = [(i, " ".join(f"the{i * j % 97} end{j}" for j in range(30)), "en", f"s{i % 2}", i, i + 1, str(i), "x", i) for i in range(40)]
+    schema = "doc_id long, text string, lang string, source string, _id long, _cell long, _copy string, _row string, _hash int"
+    docs = spark.createDataFrame(rows, schema)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, "the0 end0 " * 5)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, kept, scratch)
+        assert kept.drop("shard").dtypes == docs.dtypes, name
+        assert all((r._id, r._cell, r._copy, r._row, r._hash) == (r.doc_id, r.doc_id + 1, str(r.doc_id), "x", r.doc_id) for r in kept.collect())
+    assert kept.count()
+
+
 def test_unlabelled_languages_go_and_short_texts_stay(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     draw = random.Random(1)

@@ -54,6 +54,21 @@ def test_fm_index_finds_every_occurrence():
         assert got == [i for i in range(len(codes)) if codes[i : i + len(phrase)].tolist() == phrase]
 
 
+def test_items_that_share_a_preamble(spark):
+    # made up: 1,000 items that begin alike, and documents that quote the beginning or a whole item
+    preamble = " ".join(words(1, 13))
+    items = [(n, f"{preamble} item{n} asks {' '.join(words(n, 9))}") for n in range(1000)]
+    texts = [(d, f"x {preamble} y" if d % 2 else f"x {items[d][1]} y") for d in range(300)]
+    blocks = list(decontamination.phrase_blocks(spark.createDataFrame(items, "item_id long, text string"), 10, "item_id", "text", 10**6))
+    assert len(blocks) == 1 and max(map(len, blocks[0].owners)) == 1000
+    docs = [text.lower().encode().split() for _, text in texts]
+    assert len(list(decontamination._hits(docs, blocks[0], 16))) < 300 * 20
+    found = decontamination.find_passages(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    for row in found.collect():
+        size = 13 if row.doc_id % 2 else len(items[row.doc_id][1].split())
+        assert [(s.first, s.last) for s in row.spans] == [(1, 1 + size)] and row["items"] == sorted(str(n) for n in range(1000))
+
+
 @pytest.mark.parametrize("block_words", [10_000, 30])
 def test_passages_match_brute_force(spark, block_words):
     items = [(n, " ".join(words(n, 3 + 4 * n, 30))) for n in range(6)] + [(90, None), (91, "--"), (92, "w1")]
