@@ -36,7 +36,9 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     found = decontamination.find_passages(_packed(docs), spark.read.parquet(f"{folder}/benchmark.parquet"), window=10)
     text = decontamination.text_without(F.col("text"), F.col("spans"))
     cut = found.select("_row", "spans", text.alias("text")).where((F.size("spans") == 0) | (F.trim("text") != ""))
-    changed = F.col("_row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    changed = F.col("_row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(F.when(F.size("spans") > 0, changed).otherwise(F.col("_row")).alias("_row")).select("_row.*")
 
 
