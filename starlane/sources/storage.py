@@ -64,11 +64,15 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place, fs = _file_system(spark, path)
+    return bool(fs.exists(place))
+
+
 def table_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table folder holds a finished write (Spark's ``_SUCCESS``
     marker), as opposed to nothing or the remains of a failed write."""
-    marker, fs = _file_system(spark, f"{path.rstrip('/')}/_SUCCESS")
-    return bool(fs.exists(marker))
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:

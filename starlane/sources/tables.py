@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from starlane.sources.storage import table_complete
+from starlane.sources.storage import path_exists, table_complete
 
 # Headed, RFC 4180 quoting, UTF-8, and outer blanks kept: the feed's names carry them.
 CSV_OPTIONS = {
@@ -38,6 +38,8 @@ def write_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing has been written there."""
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:

@@ -22,11 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from starlane.operators.keys import resolve_keys
 from starlane.sources.storage import list_folders
-from starlane.sources.tables import CSV_OPTIONS
+from starlane.sources.tables import CSV_OPTIONS, read_if_present
 from starlane.spec import KeyLookup
 
 
@@ -118,9 +117,8 @@ def stream_resolve_keys(
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """A table written per batch, optionally only the batches before ``before``."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    df = read_if_present(spark, path)
+    if df is None:
         return None
     if before is not None:
         df = df.where(F.col("batch_id") < before)

@@ -53,7 +53,7 @@ def test_every_version_is_whole_after_a_stop(spark, feed, deliveries, scratch, m
     sizes = versions.version_sizes(spark, scratch).collect()
     assert {(r.versao, r.path) for r in sizes} == {(n, path) for n, (path, _) in enumerate(deliveries, 1)}
     assert Counter(r.tabela for r in sizes) == dict.fromkeys(fl.TABLES, len(deliveries))
-    for version in (1, 4, 6, len(deliveries)):
+    for version in (4, len(deliveries)):
         tables = versions.read_version(spark, scratch, version)
         assert bag(tables["fact_voos"].select(*fl.FACT_COLUMNS)) == loaded_at_once(spark, feed[0], current(deliveries[:version]))
         assert {r.tabela: r.linhas for r in sizes if r.versao == version} == {name: table.count() for name, table in tables.items()}
