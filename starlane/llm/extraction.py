@@ -61,13 +61,20 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Letters of scripts that put no blanks between words; two of them count as a word.
 UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 WORDS = re.compile(rf"[{UNSPACED}]{{1,2}}|[^\W{UNSPACED}]+")
+SENTENCE_ENDS = re.compile(r"[.!?…]+(?=\s|$)|[。！？।؟]")
+HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Block(NamedTuple):
+    """A text, or with none the place of a menu or the like.  ``depth`` counts the elements around
+    it, ``low`` the fewest that were open since the block before."""
+
     text: str
     linked: int
     heading: bool
     mark: int
+    depth: int
+    low: int
 
 
 class Mark(NamedTuple):
@@ -89,17 +96,33 @@ class PageBlocks(HTMLParser):
         self.names: Counter[str] = Counter()
         self.marks, self.mark = [Mark(0, False, 0)], 0
         self.holders: dict[str, set[int]] = {"article": set(), "main": set()}
-        self.outside = self.articles = self.linked = self.unread = 0
+        self.outside = self.articles = self.linked = self.low = 0
         self.parts: list[str] = []
-        self.anchor = self.heading = False
+        self.heading = False
+        #: How many elements were open where the current link began, and each element that isn't read.
+        self.anchor: int | None = None
+        self.unread: list[tuple[str, int]] = []
+        self.ends: Counter[str] = Counter()
+
+    def read(self, html: str) -> list[Block]:
+        """The blocks of a page."""
+        self.ends.update(tag.lower() for tag in re.findall(r"</([a-zA-Z]+)", html))
+        self.feed(html)
+        self.close()
+        self._end_block()
+        return self.blocks
+
+    def _add(self, text: str) -> None:
+        self.blocks.append(Block(text, self.linked, self.heading, self.mark, len(self.open), self.low))
+        self.low = len(self.open)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(text, self.linked, self.heading, self.mark))
-        self.parts, self.linked, self.anchor, self.heading = [], 0, False, False
+            self._add(text)
+        self.parts, self.linked, self.heading = [], 0, False
 
     def _is_outside(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        return tag in OUTSIDE or tag == "header" and not self.articles or "hidden" in attrs or attrs.get("role") in ROLES
+        return tag in OUTSIDE or tag == "header" and not self.articles or "hidden" in attrs or attrs.get("role") in ROLES or bool(HIDDEN.search(attrs.get("style") or ""))
 
     def _new_mark(self, tag: str, attrs: dict[str, str | None]) -> int:
         """The mark that holds inside an element; an article's own class counts only within another article."""
@@ -108,6 +131,8 @@ class PageBlocks(HTMLParser):
         if (article or tag == "main") and not self.outside:
             self.holders["article" if article else "main"].add(self.mark)
         found = [m for m in map(PURPOSE.fullmatch, names) if m]
+        # a part of a comment, such as comment__body, is named after it
+        found += [m for name in names if "--" in name and (m := PURPOSE.fullmatch(name.split("--")[0])) and m["talk"]]
         if not found or tag in ("html", "body", "main", "header") or article and all(name != "article" for name, *_ in self.open):
             return self.mark
         around = self.marks[self.mark]
@@ -121,6 +146,11 @@ class PageBlocks(HTMLParser):
             self.names[name] -= 1
             self.outside -= outside
             self.articles -= name in ("article", "main")
+        self.low = min(self.low, at)
+        if self.anchor is not None and self.anchor > at:
+            self.anchor = None
+        while self.unread and self.unread[-1][1] > at:
+            self.unread.pop()
 
     def _end_open(self, tag: str) -> None:
         """Close what the start of ``tag`` ends: a paragraph, a heading before a heading, or the item, cell or row before it."""
@@ -140,9 +170,12 @@ class PageBlocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in UNREAD:
-            self.unread += 1
+            # one that never ends hides nothing, and a button ends the one before
+            if self.ends[tag] and (tag, "button") != (self.unread[-1][0] if self.unread else "", tag):
+                self.unread.append((tag, len(self.open)))
         elif tag == "a":
-            self.anchor = True
+            named = dict(attrs)
+            self.anchor = None if "href" not in named and ("name" in named or "id" in named) else len(self.open)
         elif tag == "br":
             self.parts.append(" ")
         elif tag in BLOCKS:
@@ -158,12 +191,18 @@ class PageBlocks(HTMLParser):
             self.outside += outside
             self.mark = mark
             self.articles += tag in ("article", "main")
+            if outside and self.outside == 1:
+                self._add("")
 
     def handle_endtag(self, tag: str) -> None:
+        self.ends[tag] -= 1
         if tag in UNREAD:
-            self.unread = max(0, self.unread - 1)
+            for at in range(len(self.unread) - 1, -1, -1):
+                if self.unread[at][0] == tag:
+                    del self.unread[at:]
+                    break
         elif tag == "a":
-            self.anchor = False
+            self.anchor = None
         elif tag in BLOCKS:
             self._end_block()
             if self.names[tag]:
@@ -174,15 +213,11 @@ class PageBlocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.unread and not self.outside:
             self.parts.append(data)
-            if self.anchor:
+            if self.anchor is not None:
                 self.linked += len(data.strip())
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
-    def unmarked(self) -> list[Block]:
-        """The blocks that no class or id tells against.
+    def unmarked(self) -> set[int]:
+        """The marks that do not tell against a block; 0 is that of a block without any.
 
         Containers of articles are not judged by their names, unless another
         article stands in fewer such containers, or the articles are comments
@@ -191,56 +226,87 @@ class PageBlocks(HTMLParser):
         free = {0}
         for holders in self.holders.values():
             least = min((self.marks[m][1:] for m in holders), default=(False, 0))
-            if least[0] and any(block.mark == 0 for block in self.blocks):
+            if least[0] and any(block.text and block.mark == 0 for block in self.blocks):
                 continue
             for mark in holders:
                 while self.marks[mark][1:] <= least and mark not in free:
                     free.add(mark)
                     mark = self.marks[mark].parent
-        return [block for block in self.blocks if block.mark in free]
-
-
-def _first_pass(block: Block, min_words: int, min_stop_share: float, max_link_share: float) -> bool | None:
-    """Whether a block is main text; None if it is too short, or too odd, to tell."""
-    if block.linked > max_link_share * len(block.text):
-        return False
-    words = WORDS.findall(block.text.lower())
-    if len(words) < min_words or block.heading:
-        return None
-    few_links = block.linked <= max_link_share / 2 * len(block.text)
-    return True if few_links or sum(w in STOP_WORDS for w in words) >= min_stop_share * len(words) else None
-
-
-def main_text(html: str, min_words: int = 10, min_stop_share: float = 0.15, max_link_share: float = 0.5) -> str:
+        return free
+
+
+def _first_pass(blocks: list[Block], free: set[int], min_words: int, min_run: int, min_stop_share: float, max_link_share: float) -> tuple[list[bool | None], set[int]]:
+    """Whether each block is main text, None if it is too short or too odd to tell, and which of these are like lists of keywords."""
+    labels: list[bool | None] = [None if b.text and b.mark in free and b.linked <= max_link_share * len(b.text) else False for b in blocks]
+    words = [WORDS.findall(block.text.lower()) if label is None else [] for block, label in zip(blocks, labels)]
+    # paragraphs side by side in one container are as long as all of them together
+    run, length = [], []
+    for at, block in enumerate(blocks):
+        if not at or block.depth != blocks[at - 1].depth or block.low < block.depth - 1:
+            length.append(0)
+        run.append(len(length) - 1)
+        length[-1] += len(words[at])
+    stops = [sum(word in STOP_WORDS for word in found) >= min_stop_share * len(found) for found in words]
+    long = [at for at, block in enumerate(blocks) if len(words[at]) >= min_words and length[run[at]] >= min_run and not block.heading]
+    known = 2 * sum(len(words[at]) for at in long if stops[at]) >= sum(len(words[at]) for at in long)
+    lists = set()
+    for at in long:
+        if stops[at]:
+            labels[at] = True
+        elif not SENTENCE_ENDS.search(blocks[at].text):
+            lists.add(at)
+        elif not known and blocks[at].linked <= max_link_share / 2 * len(blocks[at].text):
+            labels[at] = True
+    return labels, lists
+
+
+def _nearest(blocks: list[Block], labels: list[bool | None]) -> list[tuple[float, int, bool]]:
+    """For each block the last decided one up to it: the elements to leave and enter on the way, the blocks on the way, and whether it is not main text."""
+    found, depth, low, steps, label = [], None, 0, 0, True
+    for block, known in zip(blocks, labels):
+        low, steps = min(low, block.low), steps + 1
+        if known is not None:
+            depth, low, steps, label = block.depth, block.depth, 0, known
+        found.append((float("inf") if depth is None else depth + block.depth - 2 * low, steps, not label))
+    return found
+
+
+def main_text(html: str, min_words: int = 10, min_run: int = 30, min_stop_share: float = 0.15, max_link_share: float = 0.5) -> str:
     """The main text of a page, its blocks joined by empty lines.
 
-    Blocks in menus, page headers, footers, sidebars, forms, adverts, notices
-    and comments are left out, but no article for the class of what it stands in
-    if the page has no other.  A first pass decides the others: mostly links is
-    not main text; at least ``min_words`` words are, in any language, if at most
-    half as many links as allowed are among them or a ``min_stop_share`` of
-    function words.  A second pass gives every other block the label of the
-    nearest decided one, main text if both sides are equally near or the first
-    pass found no main text.
+    A first pass decides what it can.  Mostly links is not main text, nor is
+    what stands in menus, page headers, footers, sidebars, forms, adverts,
+    notices and comments, but no article is left out for the class of what it
+    stands in if the page has no other.  Blocks of ``min_words`` words are main
+    text if a ``min_stop_share`` of them are function words and they have
+    ``min_run`` words together with the blocks beside them in their container.
+    In a page whose long blocks mostly lack the known function words, its
+    language is another one and sentences with few links are main text.
+
+    A second pass gives every other block the label of the nearest decided one
+    before or after it.  Near means few elements to leave and enter on the way,
+    then few blocks; if both are equally near, main text wins.  So a short
+    paragraph goes with its article, and a short notice in a container of its
+    own with the menu or footer beside it.  A longer block with neither function
+    words nor sentences, such as a list of keywords, is main text only right
+    beside other main text in its container.  In a page where the first pass
+    finds no main text, shorter blocks decide, and if there are none, all that
+    it left open is main text.
     """
     parser = PageBlocks()
-    parser.feed(html)
-    parser.close()
-    blocks = parser.unmarked()
-    labels = [_first_pass(block, min_words, min_stop_share, max_link_share) for block in blocks]
-    if True not in labels:
+    blocks, free = parser.read(html), parser.unmarked()
+    for least in (min_run, min_words):
+        labels, lists = _first_pass(blocks, free, min_words, least, min_stop_share, max_link_share)
+        if True in labels:
+            break
+    else:
         return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is None)
-    far = len(labels) + 1
-    ahead, distance, label = [], far, True
-    for known in reversed(labels):
-        distance, label = (0, known) if known is not None else (distance + 1, label)
-        ahead.append((distance, not label))
-    kept, distance, label = [], far, True
-    for block, known, after in zip(blocks, labels, reversed(ahead)):
-        distance, label = (0, known) if known is not None else (distance + 1, label)
-        if not min((distance, not label), after)[1]:
-            kept.append(block.text)
-    return "\n\n".join(kept)
+    # backwards, the fewest elements open since the block before are those until the block after
+    turned = [block._replace(low=after.low) for block, after in zip(blocks, blocks[1:])] + blocks[-1:]
+    nearest = map(min, _nearest(blocks, labels), reversed(_nearest(turned[::-1], labels[::-1])))
+    return "\n\n".join(
+        block.text for at, (block, (away, _, other)) in enumerate(zip(blocks, nearest)) if not other and (away <= 2 or at not in lists)
+    )
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

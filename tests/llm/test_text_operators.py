@@ -370,6 +370,45 @@ def test_main_text_after_left_out_end_tags(page):
     assert extraction.main_text(page.format(PROSE)) == PROSE
 
 
+#: Made-up pages of plain containers, without a class or an element that tells what they are for.
+PLAIN = """<div><a href=1>Home</a> <a href=2>News</a></div>
+<div>We use cookies to make this site work for you and to see how it is used. <a href=3>Privacy</a></div>
+<div><h1>{title}</h1>{article}</div>
+<div>cheap flights, hotel deals, city breaks, last minute, car hire, beach resorts, family holidays, travel insurance, ski trips,
+cruise offers, weekend tours, airport parking, train tickets, bus passes, travel guides, luggage, maps, cameras, passports</div>
+<div><a href=4><h3>Ten more places</h3><p>Here is the list of the best places to see in the north, and of all the ways to get to them.</p></a></div>
+<div>&copy; The owner of the site</div>"""
+ARTICLES = {
+    "A town": ["It is the oldest town of the valley, and most of the houses by the river are from the time of the first bridge."] * 3
+    + ["It rained.", "Nobody minded."],
+    "Город": ["Длинный абзац статьи рассказывает о городе, его истории, людях, улицах, площадях и старых домах."] * 9 + ["Коротко."],
+    "城市": ["这是一篇关于城市历史的文章,介绍了古老的街道、广场和房屋。"] * 9 + ["很短。"],
+}
+
+
+@pytest.mark.parametrize("title", ARTICLES)
+def test_passes_tell_main_text_without_names(title):
+    article = "".join(f"<p>{part}</p>" for part in ARTICLES[title])
+    assert extraction.main_text(PLAIN.format(title=title, article=article)) == "\n\n".join([title, *ARTICLES[title]])
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<button>no</button><p>{}</p>",
+        "<button><p>{}</p>",
+        "<div><object>no</div><p>{}</p><object>no</object>",
+        "<p>{}</p><button>no<button>no</button>",
+        '<div style="color: red; display: none">no, this is not the text that you are to see on the page</div><p>{}</p>',
+        '<p>{}</p><div class="comment__body">no, it is not at all as you say in the text of this page</div>',
+        '<a name="top"><p>{}</p>',
+        "<div><a href=1>no</div><p>{}</p>",
+    ],
+)
+def test_main_text_beside_hidden_and_unclosed_parts(page):
+    assert extraction.main_text(page.format(PROSE)) == PROSE
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(2).standard_normal((3000, 16))
     vectors[100:400] = vectors[100]
