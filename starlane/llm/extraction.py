@@ -122,7 +122,8 @@ class PageBlocks(HTMLParser):
         self.parts, self.linked, self.heading = [], 0, False
 
     def _is_outside(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        return tag in OUTSIDE or tag == "header" and not self.articles or "hidden" in attrs or attrs.get("role") in ROLES or bool(HIDDEN.search(attrs.get("style") or ""))
+        hidden = "hidden" in attrs or bool(HIDDEN.search(attrs.get("style") or ""))
+        return hidden or tag in OUTSIDE or tag == "header" and not self.articles or attrs.get("role") in ROLES
 
     def _new_mark(self, tag: str, attrs: dict[str, str | None]) -> int:
         """The mark that holds inside an element; an article's own class counts only within another article."""
@@ -235,7 +236,9 @@ class PageBlocks(HTMLParser):
         return free
 
 
-def _first_pass(blocks: list[Block], free: set[int], min_words: int, min_run: int, min_stop_share: float, max_link_share: float) -> tuple[list[bool | None], set[int]]:
+def _first_pass(
+    blocks: list[Block], free: set[int], min_words: int, min_run: int, min_stop_share: float, max_link_share: float
+) -> tuple[list[bool | None], set[int]]:
     """Whether each block is main text, None if it is too short or too odd to tell, and which of these are like lists of keywords."""
     labels: list[bool | None] = [None if b.text and b.mark in free and b.linked <= max_link_share * len(b.text) else False for b in blocks]
     words = [WORDS.findall(block.text.lower()) if label is None else [] for block, label in zip(blocks, labels)]
@@ -261,7 +264,7 @@ def _first_pass(blocks: list[Block], free: set[int], min_words: int, min_run: in
 
 
 def _nearest(blocks: list[Block], labels: list[bool | None]) -> list[tuple[float, int, bool]]:
-    """For each block the last decided one up to it: the elements to leave and enter on the way, the blocks on the way, and whether it is not main text."""
+    """For each block, how far the last decided one up to it is, in elements to leave and enter and in blocks, and whether that isn't main text."""
     found, depth, low, steps, label = [], None, 0, 0, True
     for block, known in zip(blocks, labels):
         low, steps = min(low, block.low), steps + 1

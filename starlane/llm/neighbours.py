@@ -17,10 +17,12 @@ from starlane.llm.tables import stored
 
 #: Rows or queries that one group compares at most, about.
 GROUP_ROWS = 20_000
+#: Sample rows that the search is tried on, and those that first bound each query's distances.
+TRIED, PROBES = 100, 2000
 
 
 class Forest(NamedTuple):
-    """``normals[tree]`` has a direction for each level; ``cuts[tree][level]`` a threshold for each node of it."""
+    """``normals[tree]`` has a direction for each level, all at right angles; ``cuts[tree][level]`` a threshold for each node of it."""
 
     normals: np.ndarray
     cuts: list[list[np.ndarray]]
@@ -34,17 +36,20 @@ class Forest(NamedTuple):
                 found[tree] = found[tree] * 2 + above
         return found
 
-    def nearest_leaves(self, vector: np.ndarray, visits: int) -> list[tuple[int, int]]:
-        """The ``visits`` leaves, of all trees together, that lie nearest to ``vector``.
+    def nearest_leaves(self, vector: np.ndarray, visits: int, reach: float = float("inf")) -> list[tuple[int, int]]:
+        """The ``visits`` leaves, of all trees together, that lie nearest to ``vector``, or all within ``reach`` if fewer.
 
         One queue holds the branches not taken so far in any tree, ordered by
-        the squared distance to the planes in between.
+        the squared distance to the planes in between.  As the planes of a tree
+        are at right angles, no row of a branch is nearer than that.
         """
         sides = [vector @ normals for normals in self.normals]
         queue = [(0.0, tree, 0, 0) for tree in range(len(self.cuts))]
         found: list[tuple[int, int]] = []
         while queue and len(found) < visits:
             away, tree, level, node = heappop(queue)
+            if away > reach:
+                break
             for depth in range(level, len(self.cuts[tree])):
                 margin = sides[tree][depth] - self.cuts[tree][depth][node]
                 node = node * 2 + int(margin > 0)
@@ -54,10 +59,10 @@ class Forest(NamedTuple):
 
 
 def fit_forest(sample: np.ndarray, trees: int, depth: int, seed: int = 7) -> Forest:
-    """Trees whose nodes halve the sample along random directions."""
+    """Trees whose nodes halve the sample along random directions; no deeper than vectors have components."""
     random, cuts = np.random.default_rng(seed), []
-    normals = random.standard_normal((trees, sample.shape[1], max(1, depth)))
-    normals /= np.linalg.norm(normals, axis=1, keepdims=True)
+    depth = min(depth, sample.shape[1])
+    normals = np.linalg.qr(random.standard_normal((trees, sample.shape[1], max(1, depth))))[0]
     for tree in range(trees):
         node, levels = np.zeros(len(sample), int), []
         for level in range(depth):
@@ -69,6 +74,29 @@ def fit_forest(sample: np.ndarray, trees: int, depth: int, seed: int = 7) -> For
     return Forest(normals, cuts)
 
 
+def visits_needed(forest: Forest, sample: np.ndarray, k: int, recall: float) -> int | None:
+    """How many leaves a search must visit to find a share ``recall`` of the ``k`` nearest, as tried on rows of the sample.
+
+    None if these leaves hold over half of as many rows as there are, so that
+    the forest saves too little.  Neighbours in a sample are farther away than
+    those among all rows, so that a search of all rows finds more.
+    """
+    leaves, positions, held = forest.leaves(sample), [], []
+    sizes = [np.bincount(found, minlength=1 << len(cuts)) for found, cuts in zip(leaves, forest.cuts)]
+    for own in range(min(TRIED, len(sample))):
+        near = sample @ sample[own]
+        near[own] = -np.inf
+        order = forest.nearest_leaves(sample[own], sum(map(len, sizes)))
+        place = {cell: at for at, cell in enumerate(order)}
+        nearest = np.argsort(-near)[: min(k, len(sample) - 1)]
+        positions += [min(place[tree, leaves[tree][row]] for tree in range(len(leaves))) for row in nearest]
+        held.append(np.cumsum([sizes[tree][leaf] for tree, leaf in order]))
+    if not positions:
+        return None
+    visits = int(np.sort(positions)[ceil(recall * len(positions)) - 1]) + 1
+    return visits if np.mean([rows[visits - 1] for rows in held]) <= len(sample) / 2 else None
+
+
 def _usable(vector: Column) -> Column:
     """Whether a vector has a direction: no null, NaN or infinite component, and not only zeros."""
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
@@ -110,7 +138,7 @@ def nearest_neighbours(
     k: int = 5,
     trees: int = 8,
     leaf_rows: int = 1000,
-    search_share: float = 0.12,
+    recall: float = 0.95,
     sample_rows: int = 20_000,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -119,9 +147,12 @@ def nearest_neighbours(
 
     Nearness is the cosine of the vectors as given, in double precision; ties
     go to the smaller id.  The trees are fitted on about ``sample_rows`` rows and
-    every row is put into a leaf of each, ``leaf_rows`` a leaf on average.  A
-    query visits ``search_share`` of all leaves, nearest first.  The share suits
-    vectors without any structure; clustered ones need less.
+    every row is put into a leaf of each, ``leaf_rows`` a leaf on average but at
+    least a two-thousandth of all rows.  A query visits the nearest leaves, as
+    many as find a share ``recall`` of the neighbours of sample rows.  In vectors
+    without any structure these would hold most rows, many of them several
+    times.  One tree with large leaves then serves all queries, and each visits
+    every leaf that can hold one of its neighbours, so that none is missed.
 
     Vectors that are null, zero, of unusual length, or hold null or non-finite
     components take no part, nor do rows with a null id.  Of rows that repeat an
@@ -143,10 +174,22 @@ def nearest_neighbours(
         return usable.sparkSession.createDataFrame([], f"query_id {kind}, rank int, `{id_col}` {kind}, score double")
     usable = usable.where(F.size("vector") == width)
     every = max(1, ceil(count / sample_rows))
-    sample = usable.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("vector").toPandas()["vector"]
-    depth = max(0, ceil(log2(count / leaf_rows))) if len(sample) else 0
-    forest = fit_forest(_unit(_matrix(sample)) if len(sample) else np.ones((1, width)), trees if depth else 1, depth)
-    visits = ceil(search_share * len(forest.cuts) * (1 << depth))
+    sample = usable.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).dropDuplicates(["id"]).select("vector").toPandas()["vector"]
+    units = _unit(_matrix(sample)) if len(sample) else np.ones((1, width)) / width**0.5
+    depth = ceil(log2(max(1, min(count / leaf_rows, len(units) / 10))))
+    forest = fit_forest(units, trees, depth)
+    visits = visits_needed(forest, units, k, recall) if depth else None
+    if visits is None:
+        forest = fit_forest(units, 1, ceil(log2(max(1, min(count / GROUP_ROWS, len(units) / 10)))))
+        visits = 1 << len(forest.cuts[0])
+    probes = units[:PROBES]
+
+    def reaches(asked: np.ndarray) -> np.ndarray:
+        """The squared distance within which each query has ``k`` other rows for sure."""
+        if len(probes) <= k:
+            return np.full(len(asked), np.inf)
+        # the query itself may be among the probes
+        return 2 - 2 * np.partition(asked @ probes.T, -k - 1)[:, -k - 1] + 1e-9
 
     def place(batches: Iterator[pa.RecordBatch], asking: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +197,8 @@ def nearest_neighbours(
                 part = batch.slice(at, 1000)
                 units = _unit(_matrix(part.column(1)))
                 if asking:
-                    cells = [(n, *cell) for n, unit in enumerate(units) for cell in forest.nearest_leaves(unit, visits)]
+                    near = (forest.nearest_leaves(unit, visits, reach) for unit, reach in zip(units, reaches(units)))
+                    cells = [(n, *cell) for n, leaves in enumerate(near) for cell in leaves]
                     row, tree, leaf = np.array(cells).T
                 else:
                     leaf = forest.leaves(units)

@@ -414,7 +414,7 @@ def test_neighbours_match_brute_force(spark):
     vectors[100:400] = vectors[100]
     odd = [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [1.0]), (9004, [None] * 16), (None, [1.0] * 16)]
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + odd, "vec_id long, embedding array<double>")
-    found = neighbours.nearest_neighbours(rows, F.col("vec_id") % 50 == 0, k=5, leaf_rows=100, search_share=0.2)
+    found = neighbours.nearest_neighbours(rows, F.col("vec_id") % 50 == 0, k=5, leaf_rows=100)
     got = defaultdict(list)
     for row in found.orderBy("query_id", "rank").collect():
         got[row.query_id].append((row.vec_id, row.score))
@@ -431,6 +431,43 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest_neighbours(rows.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def clustered(rows: int, clusters: int, width: int = 32) -> np.ndarray:
+    random = np.random.default_rng(5)
+    centres = random.standard_normal((clusters, width))
+    vectors = centres[random.integers(0, clusters, rows)] + 0.15 * random.standard_normal((rows, width))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_search_of_clustered_vectors_saves_comparisons():
+    units, k = clustered(20_000, 300), 5
+    forest = neighbours.fit_forest(units[:5000], trees=8, depth=8)
+    visits = neighbours.visits_needed(forest, units[:5000], k, recall=0.95)
+    leaves, compared, hits = forest.leaves(units), 0, 0
+    for query in range(10_000, 10_100):
+        rows = [np.flatnonzero(leaves[tree] == leaf) for tree, leaf in forest.nearest_leaves(units[query], visits)]
+        compared += sum(map(len, rows))
+        hits += len(set(np.argsort(-(units @ units[query]))[: k + 1]) & {query, *np.concatenate(rows)}) - 1
+    assert hits >= 0.9 * k * 100 and compared < 0.1 * len(units) * 100
+    assert neighbours.visits_needed(neighbours.fit_forest(UNLIKE, 8, 6), UNLIKE, k, recall=0.95) is None
+
+
+#: Vectors without any structure.
+UNLIKE = np.random.default_rng(6).standard_normal((2000, 64))
+UNLIKE /= np.linalg.norm(UNLIKE, axis=1, keepdims=True)
+
+
+def test_one_tree_misses_no_neighbour():
+    units = clustered(2000, 20, width=8)
+    forest = neighbours.fit_forest(units, trees=1, depth=5)
+    leaves, visited = forest.leaves(units)[0], 0
+    for query in range(0, 2000, 40):
+        near = np.argsort(-(units @ units[query]))[:6]
+        found = {leaf for _, leaf in forest.nearest_leaves(units[query], 32, 2 - 2 * units[near[-1]] @ units[query] + 1e-9)}
+        assert set(leaves[near]) <= found
+        visited += len(found)
+    assert visited < 0.5 * 32 * 50
+
+
 def test_grammar_weighs_clauses():
     symbols = toxicity.Symbols(["idiot"])
 
