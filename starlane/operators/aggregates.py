@@ -83,3 +83,22 @@ def cap_rows(df: DataFrame, order_by, n: int = 100_000) -> DataFrame:
     if size <= n:
         tied = cut_lineage(tied)
     return df.where(before).unionByName(cap_rows(tied, order_by[1:], left))
+
+
+def sample_rows(df: DataFrame, n: int, key, seed: int = 0) -> DataFrame:
+    """``n`` rows drawn fairly from all of ``df``, the same ones in every run.
+
+    Every row gets a priority, the hash of its ``key`` columns and ``seed``, and
+    the ``n`` smallest are kept, so a group's share of the sample is near its
+    share of the rows.  The priorities decide alone: a sample of two tables'
+    samples of ``n`` rows, drawn with the same arguments, is the sample of both tables.
+    Samples stored for each delivery can so be merged without reading the
+    deliveries again.  Rows with equal keys have equal priorities; where they
+    don't all fit, the other columns decide which ones are kept.  ``df`` must
+    give the same rows each time, as it is read twice: once to count rows by the
+    first bits of their priority, and once to keep those below the cut.
+    """
+    columns = df.columns
+    priority = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
+    ranked = df.select("*", F.shiftright(priority, 44).alias("_bin"), priority.alias("_priority"))
+    return cap_rows(ranked, ["_bin", "_priority", *columns], n).select(*columns)

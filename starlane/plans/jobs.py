@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlane.operators.aggregates import cap_rows
+from starlane.operators.aggregates import cap_rows, sample_rows
 from starlane.operators.columns import normalize, output_names, select_by_pattern
 from starlane.operators.dimensions import number_in_order
 from starlane.operators.geo import closest_spellings, nearest_places
@@ -205,6 +205,12 @@ def cap_serving_rows(spark: SparkSession, folder: str, limit: int = 100_000) ->
     return cap_rows(flight_geo_dataset(spark, folder), order, limit)
 
 
+def sample_serving_rows(spark: SparkSession, folder: str, limit: int = 100_000) -> DataFrame:
+    """As many rows of the serving dataset as the dashboard takes, drawn fairly from all
+    months and airlines, for maps and charts that the earliest flights alone would mislead."""
+    return sample_rows(flight_geo_dataset(spark, folder), limit, fl.SERVING_COLUMNS)
+
+
 def dashboard_charts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dashboard_charts(flight_geo_dataset(spark, folder))
 

@@ -14,6 +14,8 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -34,58 +36,54 @@ _INFO_SCHEMA = "path string, readable boolean, first_line string, data_lines lon
 _LINE_SCHEMA = "path string, line_number long, line string"
 
 
-def _member_text(content: bytes) -> str | None:
-    """The single member of a zip as text, or None when unreadable."""
+def _read_member(content: bytes | None) -> Iterator[str] | None:
+    """The lines of a zip's single member, unzipped as they are read, or None when unreadable.
+
+    The member is read through once before, so that a zip that breaks off late
+    gives no lines at all; neither pass holds more than a piece of the text.
+    """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            names = zf.namelist()
-            if len(names) != 1:
-                return None
-            return zf.read(names[0]).decode(ENCODING)
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        (name,) = archive.namelist()
+        with archive.open(name) as member:
+            while member.read(1 << 20):
+                pass
+        return _lines(archive.open(name))
     except Exception:
-        # any archive that cannot be opened and read (bad or truncated zip,
-        # encrypted member, unsupported compression) counts as unreadable
+        # any archive that cannot be opened and read (null, bad or truncated zip,
+        # several members, encrypted, unsupported compression) counts as unreadable
         return None
 
 
-def _lines(text: str) -> list[str]:
-    """Split on line feeds, dropping the carriage return of CRLF ends.
+def _lines(member: BinaryIO) -> Iterator[str]:
+    """The lines without their LF or CRLF ends; an empty member has one empty line.
 
-    ``str.splitlines`` is not used: it would also split on U+0085, which
-    byte 0x85 decodes to in ISO-8859-1.
+    Only line feeds end a line: ``str.splitlines`` would also split on U+0085,
+    which byte 0x85 decodes to in ISO-8859-1.
     """
-    return [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
+    with io.TextIOWrapper(member, encoding=ENCODING, newline="\n") as text:
+        yield text.readline().removesuffix("\n").removesuffix("\r")
+        for line in text:
+            yield line.removesuffix("\n").removesuffix("\r")
 
 
 def _inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            text = _member_text(content) if content is not None else None
-            if text is None:
-                out.append((path, False, None, 0))
-                continue
-            lines = _lines(text)
-            data = sum(1 for ln in lines[1:] if ln != "")
-            out.append((path, True, lines[0] if lines else "", data))
+            lines = _read_member(content)
+            first = next(lines) if lines else None
+            out.append((path, lines is not None, first, sum(line != "" for line in lines or ())))
         yield pd.DataFrame(out, columns=["path", "readable", "first_line", "data_lines"])
 
 
 def _explode_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            text = _member_text(content) if content is not None else None
-            lines = [None] if text is None else _lines(text)
-            chunk: list[tuple[str, int, str | None]] = [(path, 1, lines[0])]
-            for number, line in enumerate(lines[1:], start=2):
-                if line == "":
-                    continue
-                chunk.append((path, number, line))
-                if len(chunk) >= LINES_PER_CHUNK:
-                    yield pd.DataFrame(chunk, columns=["path", "line_number", "line"])
-                    chunk = []
-            if chunk:
-                yield pd.DataFrame(chunk, columns=["path", "line_number", "line"])
+            lines = enumerate(_read_member(content) or [None], start=1)
+            numbered = ((number, line) for number, line in lines if number == 1 or line)
+            while chunk := list(islice(numbered, LINES_PER_CHUNK)):
+                yield pd.DataFrame({"path": path, "line_number": [n for n, _ in chunk], "line": [line for _, line in chunk]})
 
 
 def with_archive_month(df: DataFrame) -> DataFrame:

@@ -39,11 +39,21 @@ def read_raw(spark: SparkSession, path: str, schema: StructType, streaming: bool
     return reader.options(**opts).schema(schema).csv(path)
 
 
-def read_archives(spark: SparkSession, path: str, schema: StructType, glob: str = "*.zip") -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, schema: StructType, glob: str = "*.zip", streaming: bool = False, files_per_batch: int = 100
+) -> DataFrame:
     """Zip archives found anywhere under ``path``, unpacked to raw rows tagged
-    with the archive's path, year, month and delivery number."""
+    with the archive's path, year, month and delivery number.
+
+    As a stream it picks up archives as they land, at most ``files_per_batch`` at
+    a time.  The checkpoint of the query that writes it remembers which were
+    read, so that a restarted query goes on with the others.  Archives should be
+    moved into ``path`` whole; one replaced under the same name isn't read again.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if streaming else spark.read
     listing = (
-        spark.read.format("binaryFile")
+        reader.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(path)

@@ -131,3 +131,19 @@ def test_cap_rows_matches_brute_force(spark):
         assert got == sorted(ordered[:n], key=repr)
     plan = cap_rows(df, ["k", "s", "i"], 10)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" not in plan
+
+
+def test_samples_are_fair_and_merge(spark):
+    from starlane.operators.aggregates import sample_rows
+
+    # two deliveries; the second holds a third of all rows in one month
+    rows = spark.range(40_000).selectExpr("id", "if(id % 3 = 0 and id >= 10000, 12, cast(id % 12 as int)) as month").repartition(7)
+    drawn = {tuple(r) for r in sample_rows(rows, 4000, ["id"]).collect()}
+    assert len(drawn) == 4000 and drawn == {tuple(r) for r in sample_rows(rows.repartition(3), 4000, ["id"]).collect()}
+    share = {r.month: r["count"] / 10 for r in rows.groupBy("month").count().collect()}
+    for month, expected in share.items():
+        assert abs(sum(m == month for _, m in drawn) - expected) < 5 * expected**0.5
+    parts = [sample_rows(rows.where(part), 4000, ["id"]) for part in ("id < 15000", "id >= 15000")]
+    assert {tuple(r) for r in sample_rows(parts[0].unionByName(parts[1]), 4000, ["id"]).collect()} == drawn
+    copies = spark.createDataFrame([(1, None)] * 5 + [(None, "a")], "id int, v string")
+    assert [sample_rows(copies, n, ["id"]).count() for n in (0, 3, 6, 9)] == [0, 3, 6, 6]

@@ -2,16 +2,19 @@
 
 import csv
 import io
+import os
 import zipfile
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starlane.plans import archives as arch, versions
 from starlane.plans import flights as fl
 from starlane.plans import loads, serving
 from starlane.plans import warehouse as wh
 from starlane.sources.archives import land_months, read_archive_rows
+from starlane.sources.feed import read_archives
 
 
 def _brute(path):
@@ -204,3 +207,28 @@ def test_rebuild_with_only_header_deliveries_is_empty_not_an_error(spark, data_r
     assert inv["/landing/basica/2001/basica2001-02.zip"].delivery is None
     gaz = spark.read.parquet(f"{data_root}/sf0.001/gazetteer.parquet")
     assert versions.rebuild_months(spark, archives, gaz, scratch).count() == 0
+
+
+def test_archives_stream_in_as_they_land(spark, scratch):
+    def land(name, *lines, cut=None):
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.writestr("basica.txt", "".join(f"{line}\r\n" for line in lines).encode("iso-8859-1"))
+        with open(f"{scratch}/landing/{name}", "wb") as out:
+            out.write(packed.getvalue()[:cut])
+
+    def load():
+        rows = read_archives(spark, f"{scratch}/landing", StructType.fromDDL("id string, nome string"), streaming=True, files_per_batch=1)
+        query = rows.writeStream.option("checkpointLocation", f"{scratch}/progress").trigger(availableNow=True).start(f"{scratch}/rows")
+        query.awaitTermination()
+        found = spark.read.parquet(f"{scratch}/rows").select("month", "delivery", "line_number", "id", "nome")
+        return len([p for p in query.recentProgress if p["numInputRows"]]), sorted(tuple(row) for row in found.collect())
+
+    os.mkdir(f"{scratch}/landing")
+    land("basica2001-01_001.zip", "id;nome", "1;São\x85Luís", "", '2;"a;b"')
+    land("basica2001-02_002.zip", "id;nome", *[f"{n};x" for n in range(999)], cut=500)
+    first = [(1, 1, 2, "1", "São\x85Luís"), (1, 1, 4, "2", "a;b")]
+    assert load() == (2, first)
+    land("basica2001-03_003.zip", "id;nome", "3;c")
+    assert load() == (1, [*first, (3, 3, 2, "3", "c")])
+    assert load() == (0, [*first, (3, 3, 2, "3", "c")])
