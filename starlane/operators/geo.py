@@ -3,16 +3,13 @@
 ``geocode`` matches place text to the gazetteer's best candidate with one
 aggregation and one join.  ``nearest_places`` finds, for each point, the
 closest gazetteer place on the sphere without pairing every point with every
-place: both sides are hashed into cubic cells of the unit-vector space and
-only neighbouring cells are joined, with the cell size doubled for the few
-points whose neighbourhood holds no close enough place.
+place: places lie in a tree of cells that get smaller where places are dense,
+and points descend it with only those cells that can hold their nearest place.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlane.functions.geo import great_circle_km, search_key_norm, unit_vector
@@ -77,24 +74,44 @@ def closest_spellings(places: DataFrame, gazetteer: DataFrame, city: str, state:
     )
 
 
-_OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
+#: Levels of cells below the whole cube; each halves the sides twice, down to about 12 m on the ground.
+LEVELS = 10
+#: Cells of so many levels are few enough to send to every task: the last of them has at most 64 ** 3, most of them off the sphere.
+SHARED_LEVELS = 3
 
 
-def _cells(df: DataFrame, size: float) -> DataFrame:
-    return df.select(
-        "*",
-        F.floor(F.col("_x") / size).alias("_cx"),
-        F.floor(F.col("_y") / size).alias("_cy"),
-        F.floor(F.col("_z") / size).alias("_cz"),
+def _cell(level: int) -> Column:
+    """The cell of a row's unit vector ``_x, _y, _z`` on one level."""
+    side = 4**level
+    return F.struct(
+        F.lit(level).alias("level"),
+        *[F.least(F.floor((F.col(f"_{axis}") + 1) / 2 * side), F.lit(side - 1)).cast("int").alias(axis) for axis in "xyz"],
     )
 
 
+def _cell_tree(places: DataFrame, leaf_places: int) -> DataFrame:
+    """Cells that get smaller where places are dense: ``_cell, _parent, _leaf`` and the bounds of the places inside.
+
+    A cell with more than ``leaf_places`` places is split, up to the last level.
+    """
+    bounds = [bound(f"_{axis}").alias(f"_{name}_{axis}") for axis in "xyz" for name, bound in (("low", F.min), ("high", F.max))]
+    cells = (
+        places.select("_x", "_y", "_z", F.explode(F.array(*map(_cell, range(LEVELS + 1)))).alias("_cell"))
+        .groupBy("_cell")
+        .agg(F.count(F.lit(1)).alias("_places"), *bounds)
+        .withColumn("_leaf", (F.col("_places") <= leaf_places) | (F.col("_cell.level") == LEVELS))
+        .withColumn("_parent", F.struct((F.col("_cell.level") - 1).alias("level"), *[F.shiftright(f"_cell.{axis}", 2).alias(axis) for axis in "xyz"]))
+    )
+    around = F.sum("_places").over(Window.partitionBy("_parent"))
+    return cells.withColumn("_around", around).where((F.col("_around") > leaf_places) | (F.col("_cell.level") == 0)).drop("_places", "_around")
+
+
 def nearest_places(
     points: DataFrame,
     places: DataFrame,
     lat: str = "latitude",
     lon: str = "longitude",
-    start_cell: float | None = None,
+    leaf_places: int = 64,
 ) -> DataFrame:
     """For each distinct point (``lat``, ``lon``) the nearest place by
     great-circle distance, the lower ``place_id`` on equal distance.
@@ -103,82 +120,65 @@ def nearest_places(
     without coordinates are ignored.  Returns ``lat, lon, place_id,
     distance_km, cc``.
 
-    Exactness: a place whose chord distance to the point is at most the cell
-    size lies in one of the 27 cells around the point's cell.  So the best
-    place found there is the true nearest whenever its chord distance is
-    within the cell size; other points move on to cells twice as large.  At
-    size 2 (the sphere's diameter) every place is a neighbour, so the loop
-    ends after about log2(2 / start_cell) rounds.
+    Points right at a place, such as those looked up among the same places, are
+    joined to it.  For the others, places lie in a tree of cells with at most ``leaf_places`` different
+    positions in each leaf.  All points descend it together, one join a level.
+    The places of a cell can't be nearer than its bounds, nor can the nearest one
+    be farther than the far end of the bounds of any cell, so a point goes on
+    only with cells that can hold its nearest place.  These stay few inside
+    dense clusters as well as far from every place.
     """
-    cands = places.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    if leaf_places <= 0:
+        raise ValueError("leaf_places must be positive")
     x, y, z = unit_vector(F.col("latitude"), F.col("longitude"))
-    cands = cands.select(
-        "place_id",
-        F.col("latitude").alias("_plat"),
-        F.col("longitude").alias("_plon"),
-        "cc",
-        x.alias("_x"),
-        y.alias("_y"),
-        z.alias("_z"),
+    cands = (
+        places.where("latitude is not null and longitude is not null")
+        .groupBy("latitude", "longitude")
+        .agg(F.min(F.struct("place_id", "cc")).alias("_place"))
+        .select(F.col("latitude").alias("_plat"), F.col("longitude").alias("_plon"), "_place", x.alias("_x"), y.alias("_y"), z.alias("_z"))
+    )
+    at_place = cands.select(F.col("_plat").alias(lat), F.col("_plon").alias(lon), "_place")
+    asked = cut_lineage(
+        points.select(lat, lon).where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).distinct().join(at_place, [lat, lon], "left")
     )
-    if start_cell is not None and start_cell <= 0:
-        raise ValueError("start_cell must be positive")
-    if start_cell is None:
-        n = max(cands.count(), 1)
-        # about one place per cell on the sphere's surface
-        start_cell = min(2.0, max(1e-4, math.sqrt(4 * math.pi / n)))
+    met = asked.where("_place is not null").select(lat, lon, "_place.place_id", F.lit(0.0).alias("distance_km"), "_place.cc")
+    others = asked.where("_place is null")
+    if others.isEmpty():
+        return met
+
+    tree = cut_lineage(_cell_tree(cands, leaf_places))
+    deepest = tree.agg(F.max("_cell.level")).first()[0] or 0
 
     px, py, pz = unit_vector(F.col(lat), F.col(lon))
-    pending = (
-        points.select(lat, lon)
-        .where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-        .distinct()
-        .select(lat, lon, px.alias("_qx"), py.alias("_qy"), pz.alias("_qz"))
+    reached = (
+        others.select(lat, lon, px.alias("_qx"), py.alias("_qy"), pz.alias("_qz"), F.struct(*[F.lit(0).alias(part) for part in ("level", *"xyz")]).alias("_at"))
+        .withColumns({"_near": F.lit(0.0), "_far": F.lit(4.0)})
     )
-    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k")) for i, j, k in _OFFSETS])
-
-    # Each round's pending points depend on the previous round twice, so the
-    # plan would double per round; checkpointing both sets keeps it flat.
-    pending = cut_lineage(pending)
-    found = []
-    size = start_cell
-    while True:
-        last = size >= 2.0
-        probe = pending.select(
-            "*",
-            F.floor(F.col("_qx") / size).alias("_bx"),
-            F.floor(F.col("_qy") / size).alias("_by"),
-            F.floor(F.col("_qz") / size).alias("_bz"),
-        ).select(
-            "*", F.explode(offsets).alias("_o")
-        ).select(
+    near, far = F.lit(0.0), F.lit(0.0)
+    for axis in "xyz":
+        low, high, own = F.col(f"_low_{axis}"), F.col(f"_high_{axis}"), F.col(f"_q{axis}")
+        near += F.pow(F.greatest(low - own, own - high, F.lit(0.0)), 2)
+        far += F.pow(F.greatest(own - low, high - own), 2)
+    inside = F.col("_cell").isNotNull()
+    best = F.min("_far").over(Window.partitionBy(lat, lon))
+    for level in range(1, deepest + 1):
+        cells = tree.where(F.col("_cell.level") == level).withColumnRenamed("_parent", "_at").drop("_leaf")
+        # a leaf has no cells below it and stays as it is
+        step = reached.join(F.broadcast(cells) if level <= SHARED_LEVELS else cells, "_at", "left")
+        reached = step.select(
             lat, lon, "_qx", "_qy", "_qz",
-            (F.col("_bx") + F.col("_o.i")).alias("_cx"),
-            (F.col("_by") + F.col("_o.j")).alias("_cy"),
-            (F.col("_bz") + F.col("_o.k")).alias("_cz"),
-        )
-        pairs = probe.join(_cells(cands, size), ["_cx", "_cy", "_cz"])
-        chord = F.sqrt(
-            F.pow(F.col("_x") - F.col("_qx"), 2) + F.pow(F.col("_y") - F.col("_qy"), 2) + F.pow(F.col("_z") - F.col("_qz"), 2)
-        )
-        dist = great_circle_km(F.col(lat), F.col(lon), F.col("_plat"), F.col("_plon"))
-        best = (
-            pairs.select(lat, lon, "place_id", "cc", chord.alias("_chord"), dist.alias("distance_km"))
-            .groupBy(lat, lon)
-            .agg(F.min(F.struct("distance_km", "place_id", "cc", "_chord")).alias("_b"))
-            .select(lat, lon, "_b.place_id", "_b.distance_km", "_b.cc", "_b._chord")
-        )
-        accepted = best if last else best.where(F.col("_chord") <= size * (1 - 1e-9))
-        accepted = cut_lineage(accepted.drop("_chord"))
-        found.append(accepted)
-        if last:
-            break
-        pending = cut_lineage(pending.join(accepted.select(lat, lon), [lat, lon], "left_anti"))
-        if pending.isEmpty():
-            break
-        size = min(2.0, size * 2)
-
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result
+            F.coalesce("_cell", "_at").alias("_at"),
+            F.when(inside, near).otherwise(F.col("_near")).alias("_near"),
+            F.when(inside, far).otherwise(F.col("_far")).alias("_far"),
+        ).withColumn("_best", best).where(F.col("_near") <= F.col("_best") * (1 + 1e-9) + 1e-15).drop("_best")
+
+    leaves = tree.where("_leaf").select(F.col("_cell").alias("_at"))
+    held = cands.select("_plat", "_plon", "_place", F.explode(F.array(*map(_cell, range(deepest + 1)))).alias("_at")).join(leaves, "_at", "left_semi")
+    distance = great_circle_km(F.col(lat), F.col(lon), F.col("_plat"), F.col("_plon")).alias("distance_km")
+    found = (
+        reached.join(held, "_at")
+        .groupBy(lat, lon)
+        .agg(F.min(F.struct(distance, "_place.place_id", "_place.cc")).alias("_b"))
+        .select(lat, lon, "_b.place_id", "_b.distance_km", "_b.cc")
+    )
+    return met.unionByName(found)

@@ -34,10 +34,25 @@ def test_nearest_places_matches_brute_force(spark):
     assert got[(10.0, -179.99)][0] == 1004 and got[(10.0, 179.99)][0] == 1003
 
 
-def test_nearest_places_small_start_cell_still_exact(spark):
+def test_nearest_places_of_dense_clusters_and_far_points(spark):
+    random.seed(12)
+    # most places within some hundred metres, one of them many times; points among them and on the other side of the world
+    places = [(i, 40 + random.gauss(0, 0.002), 9 + random.gauss(0, 0.002), "D") for i in range(3000)]
+    places += [(5000 + i, 40.0, 9.0, "SAME") for i in range(500)] + [(9000 + i, random.uniform(-60, 60), random.uniform(-30, 30), "S") for i in range(50)]
+    points = [(40 + random.gauss(0, 0.003), 9 + random.gauss(0, 0.003)) for _ in range(60)] + [(40.0, 9.0)]
+    points += [(random.uniform(-60, 60), random.uniform(150, 210) - 360) for _ in range(30)] + [(-40.0, -171.0)]
+    pdf = spark.createDataFrame(places, "place_id long, latitude double, longitude double, cc string")
+    found = nearest_places(spark.createDataFrame(points, "latitude double, longitude double"), pdf, leaf_places=8).collect()
+    got = {(r.latitude, r.longitude): r for r in found}
+    assert len(found) == len(set(points)) and got[(40.0, 9.0)].place_id == 5000
+    for point, row in got.items():
+        assert abs(row.distance_km - min(_haversine(*point, *place[1:3]) for place in places)) < 1e-6
+
+
+def test_nearest_places_small_leaves_still_exact(spark):
     pdf = spark.createDataFrame([(1, 0.0, 0.0, "A"), (2, 50.0, 50.0, "B")], "place_id long, latitude double, longitude double, cc string")
     qdf = spark.createDataFrame([(49.0, 49.0), (-60.0, -170.0)], "latitude double, longitude double")
-    got = {(r.latitude, r.longitude): r.place_id for r in nearest_places(qdf, pdf, start_cell=1e-4).collect()}
+    got = {(r.latitude, r.longitude): r.place_id for r in nearest_places(qdf, pdf, leaf_places=1).collect()}
     assert got == {(49.0, 49.0): 2, (-60.0, -170.0): 1}
 
 
@@ -68,9 +83,9 @@ def test_airport_dimension_rules(spark, sf001):
     assert dim.where(F.col("alpha2code").isNull()).count() == 0
 
 
-def test_nearest_places_rejects_a_non_positive_cell(spark):
+def test_nearest_places_rejects_empty_leaves(spark):
     import pytest
 
     pdf = spark.createDataFrame([(1, 0.0, 0.0, "A")], "place_id long, latitude double, longitude double, cc string")
     with pytest.raises(ValueError):
-        nearest_places(pdf.select("latitude", "longitude"), pdf, start_cell=0.0)
+        nearest_places(pdf.select("latitude", "longitude"), pdf, leaf_places=0)
