@@ -14,7 +14,7 @@ from starlane.plans import flights as fl
 from starlane.plans import warehouse as wh
 from starlane.plans.inputs import read_gazetteer, read_legs
 from starlane.plans.loads import laid_out
-from starlane.plans.movements import current_versions
+from starlane.plans.movements import current_legs, current_versions
 from starlane.sources.storage import scratch_path
 from starlane.sources.tables import read_table, write_table
 
@@ -61,10 +61,10 @@ def with_recovered_figures(legs: DataFrame) -> DataFrame:
 
 def repair_missing_figures_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact with recovered figures in place of zeros; return the figures that were missing."""
-    raw, root = read_legs(spark, folder), scratch_path(spark, "repaired")
-    legs = wh.normalize_legs(with_recovered_figures(current_versions(raw)))
+    current, root = current_legs(spark, folder), scratch_path(spark, "repaired")
+    legs = wh.normalize_legs(with_recovered_figures(current))
     write_table(laid_out(wh.flight_fact(legs, wh.calendar_dimension(spark))), f"{root}/fact_voos")
-    write_table(missing_figures(current_versions(raw.select("id_basica", "nm_arquivo", "id_arquivo", *recovered_figures()))), f"{root}/figuras")
+    write_table(missing_figures(current), f"{root}/figuras")
     return read_table(spark, f"{root}/figuras")
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starlane.operators.partitioning import spread
 from starlane.plans import flights as fl
 
 
-def read_legs(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw feed with its 110 columns in the feed's order."""
-    return spread(spark.read.parquet(f"{folder}/legs_raw.parquet").select(*fl.RAW_COLUMNS))
+def read_legs(spark: SparkSession, folder: str, *more: Column) -> DataFrame:
+    """The raw feed with its 110 columns in the feed's order, then ``more``, such as fields of Spark's ``_metadata``."""
+    return spread(spark.read.parquet(f"{folder}/legs_raw.parquet").select(*fl.RAW_COLUMNS, *more))
 
 
 def read_gazetteer(spark: SparkSession, folder: str) -> DataFrame:

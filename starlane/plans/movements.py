@@ -7,18 +7,28 @@ from pyspark.sql import functions as F
 
 from starlane.functions.parsing import parse_date
 from starlane.operators.columns import normalize, typed_expr
+from starlane.operators.keys import broadcast_if_small
 from starlane.operators.network import page_rank
 from starlane.plans import flights as fl
 from starlane.plans.inputs import read_gazetteer, read_legs
 from starlane.plans.loads import write_calendar, write_dimensions, write_fact
 from starlane.plans.quality import FILE_MONTH
 from starlane.plans.warehouse import calendar_dimension, kept_legs
-from starlane.sources.storage import scratch_path
+from starlane.sources.storage import cut_lineage, scratch_path
 from starlane.sources.tables import read_table, write_table
 
+#: Bitmaps of 4 KB, each for 32,768 rows of a file, that may be sent to every task.
+MARKS_TO_SEND = 25_000
 EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
+def _version_order() -> Column:
+    """What grows from one version of a leg to the next."""
+    month = F.concat(F.regexp_extract("nm_arquivo", FILE_MONTH, 1), F.regexp_extract("nm_arquivo", FILE_MONTH, 2))
+    restated = (month != "") & F.col("nm_arquivo").contains("_retificado")
+    return F.struct(F.coalesce(month, F.lit("")), F.coalesce(restated, F.lit(False)), F.expr(typed_expr("id_arquivo", fl.CONVENTION, fill=True)), "id_arquivo")
+
+
 def current_versions(raw: DataFrame) -> DataFrame:
     """One row for each leg id: the version from the latest file.
 
@@ -26,12 +36,25 @@ def current_versions(raw: DataFrame) -> DataFrame:
     file, then by number and text of their id; names without a month come
     first.  Copies within a file count once.  ``raw`` needs ``id_basica``,
     ``nm_arquivo`` and ``id_arquivo``; select what else is wanted before, since
-    whole rows are shuffled.
+    whole rows are shuffled.  For all columns of a stored feed there is ``current_legs``.
     """
-    month = F.concat(F.regexp_extract("nm_arquivo", FILE_MONTH, 1), F.regexp_extract("nm_arquivo", FILE_MONTH, 2))
-    restated = (month != "") & F.col("nm_arquivo").contains("_retificado")
-    order = F.struct(F.coalesce(month, F.lit("")), F.coalesce(restated, F.lit(False)), F.expr(typed_expr("id_arquivo", fl.CONVENTION, fill=True)), "id_arquivo")
-    return raw.groupBy("id_basica").agg(F.max_by(F.struct(*raw.columns), order).alias("_leg")).select("_leg.*")
+    return raw.groupBy("id_basica").agg(F.max_by(F.struct(*raw.columns), _version_order()).alias("_leg")).select("_leg.*")
+
+
+def current_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the stored feed that ``current_versions`` would choose, with all their columns.
+
+    The choice shuffles only ids, versions and each row's place in its file.  It
+    is kept as one bit a row, which every later pass over the feed looks up
+    where it reads the row.
+    """
+    placed = read_legs(spark, folder, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    chosen = placed.groupBy("id_basica").agg(F.max_by(F.struct("_file", "_row"), _version_order()).alias("_place")).select("_place.*")
+    stretch, bit = F.bitmap_bucket_number("_row").alias("_stretch"), F.bitmap_bit_position("_row")
+    marks = cut_lineage(chosen.groupBy("_file", stretch).agg(F.bitmap_construct_agg(bit).alias("_marks")))
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    rows = placed.select("*", stretch).join(broadcast_if_small(marks, MARKS_TO_SEND), ["_file", "_stretch"])
+    return rows.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*fl.RAW_COLUMNS)
 
 
 def _minute(end: str) -> Column:
