@@ -147,7 +147,7 @@ def airport_network_rank_job(spark: SparkSession, folder: str) -> DataFrame:
 def build_current_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Write the warehouse from the current version of each leg; return the fact."""
     root = scratch_path(spark, "current")
-    write_table(current_versions(read_legs(spark, folder)), f"{root}/legs")
+    write_table(current_legs(spark, folder), f"{root}/legs")
     legs = read_table(spark, f"{root}/legs")
     dims = write_dimensions(spark, legs, read_gazetteer(spark, folder), root)
     return write_fact(spark, legs, root, dims, write_calendar(spark, root))
