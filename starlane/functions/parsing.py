@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from starlane.spec import DATE, DOUBLE, INT, STRING
 
+# ``(?!.)`` is the very end, where ``$`` would let a line break follow.
+WHOLE_TEXT = "(?s)^[-+0-9]+(?!.)"
 INT_TEXT = "^([+-]?[0-9]+)([.][0-9]*)?$"
 DATE_PREFIX = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
@@ -38,8 +40,7 @@ def parse_int_sql(name: str) -> str:
     the cast refuses, goes through the pattern that drops the fraction."""
     text = f"trim({quote(name)})"
     whole = f"regexp_extract({text}, '{INT_TEXT}', 1)"
-    slow = f"CASE WHEN contains({text}, '.') AND {whole} != '' THEN try_cast({whole} AS INT) END"
-    return f"coalesce(CASE WHEN translate({text}, '0123456789+-', '') = '' THEN try_cast({text} AS INT) END, {slow})"
+    return f"try_cast(CASE WHEN {text} RLIKE '{WHOLE_TEXT}' THEN {text} WHEN contains({text}, '.') THEN {whole} END AS INT)"
 
 
 def parse_double_sql(name: str, decimal_separator: str = ".") -> str:
@@ -63,8 +64,7 @@ def parse_double_sql(name: str, decimal_separator: str = ".") -> str:
 
 
 def parse_date_sql(name: str) -> str:
-    head = f"regexp_extract({quote(name)}, '{DATE_PREFIX}', 0)"
-    return f"try_to_date(CASE WHEN {head} != '' THEN {head} END, 'yyyy-M-d')"
+    return f"try_cast(regexp_extract({quote(name)}, '{DATE_PREFIX}', 0) AS DATE)"
 
 
 def parse_typed_sql(name: str, kind: str, decimal_separator: str = ".") -> str:

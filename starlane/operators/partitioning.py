@@ -59,7 +59,8 @@ def cluster_by(df: DataFrame, columns: Sequence[str], rows_per_file: int = 1_000
     rows = seen.get["rows"]
     files = max(1, -(-rows // rows_per_file), min(spark.sparkContext.defaultParallelism, rows // 5000))
     if files == 1 or sample.empty:
-        return df.coalesce(1)
+        # the few rows may come from a large table, which one task alone would read if they were coalesced
+        return df.repartition(1)
     places, terms = np.zeros(len(sample), np.int64), []
     for n, column in enumerate(columns):
         cuts = _cuts(sample[column].to_numpy(), 1 << bits)

@@ -37,3 +37,10 @@ def test_small_and_empty_tables_have_one_file(spark, scratch):
     for n, table in enumerate((rows, rows.limit(0))):
         cluster_by(table, ("a", "b")).write.parquet(f"{scratch}/{n}")
         assert sorted(map(repr, spark.read.schema(rows.schema).parquet(f"{scratch}/{n}").collect())) == sorted(map(repr, table.collect()))
+
+
+def test_few_rows_of_a_large_table_are_found_by_many_tasks(spark):
+    rows = spark.range(0, 80_000, 1, 8).where("id % 1000 = 0").select("id", F.spark_partition_id().alias("task"))
+    laid = cluster_by(rows, ("id",))
+    assert laid.rdd.getNumPartitions() == 1
+    assert {r.task for r in laid.collect()} == set(range(8))

@@ -77,3 +77,10 @@ def test_parsing_does_not_depend_on_ansi(spark, ansi):
         assert [tuple(r) for r in got] == [(None, None, None), (None, 3e9, None), (None, None, None)]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_only_whole_text_is_a_figure(spark):
+    # made-up text that a cast alone would take for a number
+    values = ["12\n", "\t12", "0x1p3", "1f", "5.", ".5", ".", "5-", " "]
+    got = [tuple(r) for r in _one_col(spark, values).select(parse_int("v"), parse_double("v")).collect()]
+    assert got == [(None, None)] * 4 + [(5, 5.0), (None, 0.5)] + [(None, None)] * 3
