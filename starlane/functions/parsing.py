@@ -27,6 +27,7 @@ from starlane.spec import DATE, DOUBLE, INT, STRING
 # ``(?!.)`` is the very end, where ``$`` would let a line break follow.
 WHOLE_TEXT = "(?s)^[-+0-9]+(?!.)"
 INT_TEXT = "^([+-]?[0-9]+)([.][0-9]*)?$"
+NOT_IN_FIGURES = "[^-+.0-9eE ]"
 DATE_PREFIX = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
 
@@ -43,24 +44,30 @@ def parse_int_sql(name: str) -> str:
     return f"try_cast(CASE WHEN {text} RLIKE '{WHOLE_TEXT}' THEN {text} WHEN contains({text}, '.') THEN {whole} END AS INT)"
 
 
+def _cast_double_sql(name: str, decimal_separator: str) -> str:
+    """The double a decimal text stands for, infinite if its exponent is too large."""
+    text = quote(name)
+    if decimal_separator == ",":
+        text = f"CASE WHEN contains({text}, ',') AND NOT contains({text}, '.') THEN replace({text}, ',', '.') ELSE {text} END"
+    return f"CASE WHEN NOT {text} RLIKE '{NOT_IN_FIGURES}' THEN try_cast({text} AS DOUBLE) END"
+
+
 def parse_double_sql(name: str, decimal_separator: str = ".") -> str:
     """Decimal or scientific text only.
 
-    Text made only of digits, signs, points and exponent letters is handed to
-    the cast, which accepts exactly the decimal forms among such text; what it
-    would also accept beyond the rule (``NaN``, ``Infinity``, type suffixes,
-    hexadecimal) always holds another character, so a character check replaces
-    a regular expression per value.
+    Text made only of digits, signs, points, exponent letters and blanks is
+    handed to the cast, which accepts exactly the decimal forms among such
+    text; what it would also accept beyond the rule (``NaN``, ``Infinity``,
+    type suffixes, hexadecimal) always holds another character.
+
+    Java never compiles a method of over 8000 bytes, and Spark puts a whole
+    projection into one.  A value that is used twice gets a method of its own,
+    and is computed once, so ``value`` stands outside of any condition.
     """
-    text = f"trim({quote(name)})"
-    if decimal_separator == ",":
-        text = f"CASE WHEN contains({text}, ',') AND NOT contains({text}, '.') THEN replace({text}, ',', '.') ELSE {text} END"
-    value = f"try_cast({text} AS DOUBLE)"
-    # an exponent too large for a double casts to infinity, which is not a figure
-    return (
-        f"CASE WHEN translate({text}, '0123456789+-.eE', '') = '' AND abs({value}) < CAST('Infinity' AS DOUBLE) "
-        f"THEN {value} END"
-    )
+    value = _cast_double_sql(name, decimal_separator)
+    # an exponent too large for a double casts to infinity, which is not a figure:
+    # less itself it is NaN, where any other number is zero
+    return f"nanvl({value} - ({value} - {value}), CAST(NULL AS DOUBLE))"
 
 
 def parse_date_sql(name: str) -> str:
@@ -91,9 +98,12 @@ def typed_sql(name: str, kind: str, fill: bool = True, decimal_separator: str =
 def value_status_sql(name: str, kind: str, decimal_separator: str = ".") -> str:
     """'null', 'blank' (empty after trimming), 'failure' or 'parsed'."""
     c = quote(name)
+    parsed = f"({parse_typed_sql(name, kind, decimal_separator)}) IS NOT NULL"
+    if kind == DOUBLE:
+        parsed = f"abs({_cast_double_sql(name, decimal_separator)}) < CAST('Infinity' AS DOUBLE)"
     return (
         f"CASE WHEN {c} IS NULL THEN 'null' WHEN trim({c}) = '' THEN 'blank' "
-        f"WHEN ({parse_typed_sql(name, kind, decimal_separator)}) IS NULL THEN 'failure' ELSE 'parsed' END"
+        f"WHEN {parsed} THEN 'parsed' ELSE 'failure' END"
     )
 
 

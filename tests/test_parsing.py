@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 
@@ -84,3 +85,17 @@ def test_only_whole_text_is_a_figure(spark):
     values = ["12\n", "\t12", "0x1p3", "1f", "5.", ".5", ".", "5-", " "]
     got = [tuple(r) for r in _one_col(spark, values).select(parse_int("v"), parse_double("v")).collect()]
     assert got == [(None, None)] * 4 + [(5, 5.0), (None, 0.5)] + [(None, None)] * 3
+
+
+def test_many_figures_are_parsed_by_compiled_code(spark, capsys):
+    # Java leaves methods of over 8000 bytes to its slow interpreter
+    texts = spark.range(9).selectExpr(*[f"CAST(id + {n} AS STRING) AS c{n}" for n in range(30)])
+    texts.select(*[parse_double(c) for c in texts.columns]).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8000
+
+
+def test_figures_keep_their_sign_and_size(spark):
+    values = ["-0.0", "1.7976931348623157e308", "-1e400", " 12 ", "1 2"]
+    got = [r[0] for r in _one_col(spark, values).select(parse_double("v")).collect()]
+    assert list(map(str, got)) == ["-0.0", "1.7976931348623157e+308", "None", "12.0", "None"]
