revise_published_traffic: store the sums of all deliveries in few files

Symptom: The cost of a run grew faster than its archives. With 10 times as many, CPU time rose 12-fold and the tasks 14-fold.
Evidence: Each write task made a file of its own for each delivery, and the two steps after it opened all of them. With 2,640 archives that took 1,875 tasks each and most of the run.
Fix: The sums are stored sorted by delivery instead of in a folder each. A later run reads them with a filter on the deliveries that it replaces.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 956 -> 301 s, shuffle 0.08 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 64 -> 6 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 6678 -> 553 s, shuffle 0.64 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.16 GB, longest task 396 -> 14 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 920 -> 310 s, shuffle 0.08 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 61 -> 7 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -57,13 +57,16 @@ def revise_traffic(spark: SparkSession, archives: DataFrame, root: str) -> None:
 
     places = F.broadcast(spark.createDataFrame([(d["path"], n) for n, d in parts.items()], "path string, part int"))
     sums = _sums(rows_of(lines, places).join(places, "path").select(*fl.RAW_COLUMNS, "part"), "part")
-    sums.write.partitionBy("part").parquet(f"{root}/{run}/parts")
+    # few files however many deliveries there are; sorted, so that a later run skips those that it doesn't ask for
+    sums.sortWithinPartitions("part").write.parquet(f"{root}/{run}/parts")
 
     # every new delivery adds its sums and takes back those of the delivery that it replaces
-    known = None
-    for table in sorted({f"{run}/parts", *(folder.rpartition("/part=")[0] for folder, *_ in steps)}):
-        stored = _read(spark, f"{root}/{table}", f"{SUMS}, part int").withColumn("folder", F.concat(F.lit(f"{table}/part="), "part"))
-        known = stored if known is None else known.unionByName(stored)
+    known, replaced = _parts(spark, root, f"{run}/parts"), {}
+    for folder, *_ in steps:
+        table, _, part = folder.rpartition("/part=")
+        replaced.setdefault(table, []).append(int(part))
+    for table in sorted(replaced.keys() - {f"{run}/parts"}):
+        known = known.unionByName(_parts(spark, root, table).where(F.col("part").isin(replaced[table])))
     order = F.broadcast(spark.createDataFrame(steps, "folder string, step int, path string, sign int"))
     deltas = known.join(order, "folder").groupBy("step", "path", *KEYS).agg(*[F.sum(F.col(c) * F.col("sign")).alias(c) for c in FIGURES])
     before = figures(spark, root, log)
@@ -84,6 +87,11 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _parts(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The sums that one run stored, with the ``folder`` that the log names for each delivery."""
+    return _read(spark, f"{root}/{table}", f"{SUMS}, part int").withColumn("folder", F.concat(F.lit(f"{table}/part="), "part"))
+
+
 def figures(spark: SparkSession, root: str, log: list[Row] | None = None) -> DataFrame:
     """The current figures: legs and paid passengers for each month and airline."""
     log = read_log(spark, root) if log is None else log

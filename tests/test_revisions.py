@@ -1,5 +1,9 @@
 """Traffic figures that follow each delivery."""
 
+import datetime
+import glob
+import io
+import zipfile
 from collections import Counter
 
 import pytest
@@ -56,3 +60,27 @@ def test_a_month_without_lines_and_one_that_lands_late(spark, data_root, scratch
         assert bool(revisions.figures(spark, scratch).count()) == expected
     assert {r.path for r in revisions.changes(spark, scratch).select("path").distinct().collect()} == {second, "/landing/basica2001-07_009.zip"}
     assert revisions.changes(spark, f"{scratch}/new").count() == 0
+
+
+def test_sums_of_many_deliveries_lie_in_few_files(spark, data_root, scratch):
+    revisions.revise_traffic(spark, inputs.read_archives(spark, f"{data_root}/sf0.1"), scratch)
+    assert revisions.changes(spark, scratch).select("path").distinct().count() > 20
+    assert len(glob.glob(f"{scratch}/data-*/parts/**/*.parquet", recursive=True)) < 5
+
+
+def test_lines_without_airline_or_readable_passengers(spark, scratch):
+    day = dict.fromkeys(("dt_referencia", "dt_partida_real", "dt_chegada_real", "dt_sistema"), "2001-07-02")
+
+    def delivery(number, *lines):
+        # made up: legs with dates and a few other fields only
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as archive:
+            archive.writestr("basica.txt", "\n".join([archives.HEADER, *(";".join((day | line).get(c, "") for c in fl.RAW_COLUMNS) for line in lines)]))
+        return f"/landing/basica2001-07_{number:03}.zip", datetime.datetime(2001, 8, 1 + number), packed.tell(), packed.getvalue()
+
+    nameless, unread, good = {"nr_passag_pagos": "10"}, {"id_empresa": "7", "nr_passag_pagos": "1,5"}, {"id_empresa": "7", "nr_passag_pagos": "4"}
+    listing = spark.createDataFrame([delivery(0, nameless, nameless, unread), delivery(1, good), delivery(2)], "path string, modification_time timestamp, length long, content binary")
+    revisions.revise_traffic(spark, listing, scratch)
+    found = {(r.path[-7:-4], r.id_companhia): r[3:] for r in revisions.changes(spark, scratch).collect()}
+    assert found == {("000", 0): (0, 2, 0, 20), ("000", 7): (0, 1, 0, 0), ("001", 0): (2, 0, 20, 0), ("001", 7): (1, 1, 0, 4), ("002", 7): (1, 0, 4, 0)}
+    assert revisions.figures(spark, scratch).count() == 0
