revise_published_traffic: work out what each delivery changed once

Symptom: With 10 times as many archives, the data shuffled grew 12-fold, and most of it came from steps after the sums were stored.
Evidence: The changes and the new figures each repeated the same scan, sum and running totals. Each time the rows were shuffled twice, with the path of their archive.
Fix: The running totals also do the sums of a step, so the rows are shuffled once. Paths are added at the end, and the figures come from the stored changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 956 -> 301 s, shuffle 0.08 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 64 -> 6 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 6678 -> 553 s, shuffle 0.64 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.16 GB, longest task 396 -> 14 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 920 -> 310 s, shuffle 0.08 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 61 -> 7 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -35,6 +35,19 @@ def _sums(raw: DataFrame, *by: str) -> DataFrame:
     return groups.agg(F.count(F.lit(1)).alias("voos"), F.sum("numero_passag_pagos").alias("passageiros"))
 
 
+def _totals(deltas: DataFrame) -> DataFrame:
+    """For each step and the months and airlines that it touches, their figures just before and after it.
+
+    A step has a row from its delivery and one from the delivery that it replaces.
+    Both get the same totals, as rows of equal steps are summed together; one stays.
+    """
+    in_order = Window.partitionBy(*KEYS).orderBy("step")
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    before = [F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_antes") for c in FIGURES]
+    after = [F.sum(c).over(in_order).alias(f"{c}_depois") for c in FIGURES]
+    return deltas.select("step", *KEYS, *before, *after, F.lead("step").over(in_order).alias("_next")).where("_next is distinct from step").drop("_next")
+
+
 def revise_traffic(spark: SparkSession, archives: DataFrame, root: str) -> None:
     """Take the archives that are new to ``root`` into its figures, in order of landing.
 
@@ -67,16 +80,17 @@ def revise_traffic(spark: SparkSession, archives: DataFrame, root: str) -> None:
         replaced.setdefault(table, []).append(int(part))
     for table in sorted(replaced.keys() - {f"{run}/parts"}):
         known = known.unionByName(_parts(spark, root, table).where(F.col("part").isin(replaced[table])))
-    order = F.broadcast(spark.createDataFrame(steps, "folder string, step int, path string, sign int"))
-    deltas = known.join(order, "folder").groupBy("step", "path", *KEYS).agg(*[F.sum(F.col(c) * F.col("sign")).alias(c) for c in FIGURES])
-    before = figures(spark, root, log)
-    rows = deltas.unionByName(before.select(F.lit(-1).alias("step"), F.lit(None).cast("string").alias("path"), *KEYS, *FIGURES))
-    in_order = Window.partitionBy(*KEYS).orderBy("step")
-    after = rows.select("step", "path", *KEYS, *[F.sum(c).over(in_order).alias(f"{c}_depois") for c in FIGURES])
-    changes = after.select("*", *[F.coalesce(F.lag(f"{c}_depois").over(in_order), F.lit(0)).alias(f"{c}_antes") for c in FIGURES])
-    changes.where("path is not null").select(*[name.split()[0] for name in CHANGES.split(", ")]).write.parquet(f"{root}/{run}/changes")
-    last = after.groupBy(*KEYS).agg(F.max_by(F.struct(*[F.col(f"{c}_depois").alias(c) for c in FIGURES]), "step").alias("last"))
-    last.select(*KEYS, "last.*").where("voos > 0").write.parquet(f"{root}/{run}/figures")
+    order = spark.createDataFrame(steps, "folder string, step int, path string, sign int")
+    deltas = known.join(F.broadcast(order), "folder").select("step", *KEYS, *[(F.col(c) * F.col("sign")).alias(c) for c in FIGURES])
+    before = figures(spark, root, log).select(F.lit(-1).alias("step"), *KEYS, *FIGURES)
+    changed = _totals(deltas.unionByName(before))
+    paths = order.where("sign = 1").select("step", "path")
+    changed.join(F.broadcast(paths), "step").select("step", *[name.split()[0] for name in CHANGES.split(", ")]).write.parquet(f"{root}/{run}/changes")
+
+    # the figures after the last change of each month and airline; those without one stay
+    changed = _read(spark, f"{root}/{run}/changes", f"step int, {CHANGES}").select("step", *KEYS, *[F.col(f"{c}_depois").alias(c) for c in FIGURES])
+    last = changed.unionByName(before).groupBy(*KEYS).agg(*[F.max_by(c, "step").alias(c) for c in FIGURES])
+    last.where("voos > 0").write.parquet(f"{root}/{run}/figures")
 
     version = len(log) + 1
     entry = {"version": version, "tables": {t: f"{run}/{t}" for t in ("figures", "changes")}, "deliveries": list(parts.values()), "skipped": [d.asDict() for d in others]}

@@ -84,3 +84,13 @@ def test_lines_without_airline_or_readable_passengers(spark, scratch):
     found = {(r.path[-7:-4], r.id_companhia): r[3:] for r in revisions.changes(spark, scratch).collect()}
     assert found == {("000", 0): (0, 2, 0, 20), ("000", 7): (0, 1, 0, 0), ("001", 0): (2, 0, 20, 0), ("001", 7): (1, 1, 0, 4), ("002", 7): (1, 0, 4, 0)}
     assert revisions.figures(spark, scratch).count() == 0
+
+
+def test_totals_of_all_steps_take_one_shuffle(spark):
+    rows = [(-1, 1, 5, 50.0), (0, 1, 3, 30.0), (0, 1, -5, -50.0), (2, 1, 4, 1.5), (2, 2, 7, 0.0), (3, 2, -7, 0.0), (-1, None, 1, 2.0), (3, None, 0, 0.0)]
+    deltas = spark.createDataFrame(rows, "step int, id_companhia int, voos long, passageiros double").withColumn("mes", F.lit("2001-07-01").cast("date"))
+    totals = revisions._totals(deltas)
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = {(r.step, r.id_companhia): (r.voos_antes, r.voos_depois, r.passageiros_antes, r.passageiros_depois) for r in totals.collect() if r.step >= 0}
+    assert found == {(0, 1): (5, 3, 50, 30), (2, 1): (3, 7, 30, 31.5), (2, 2): (0, 7, 0, 0), (3, 2): (7, 0, 0, 0), (3, None): (1, 1, 2, 2)}
+    assert totals.count() == len(found) + 2
