unparseable_value_counts: run the parsing rules in compiled code

Symptom: Counting the values of 720,770 legs took 761 CPU seconds per GB, almost all of it in the one stage that reads and classifies them.
Evidence: The rules were written out for each of the 63 columns, which made one Java method of 36,913 bytes. Java interprets any method of over 8000 bytes instead of compiling it.
Fix: The texts are unpivoted first, so that the rules appear once for each type of value. The largest method now has 3,711 bytes.
Effect: at 1 GB of input CPU 1145 -> 471 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 88 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7696 -> 2116 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.76 GB, longest task 153 -> 49 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1455 -> 561 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 111 -> 37 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,7 +17,7 @@ from starlane.functions.parsing import parse_date, quote, value_status_sql
 from starlane.plans import flights as fl
 from starlane.plans.warehouse import airport_offers, dimension_rows
 from starlane.sources.storage import cut_lineage
-from starlane.spec import STRING
+from starlane.spec import DATE, DOUBLE, INT, STRING
 
 RAW_DATE_COLUMNS = ("dt_referencia", "dt_partida_real", "dt_chegada_real", "dt_sistema")
 
@@ -52,11 +52,17 @@ def unparseable_value_counts(raw: DataFrame) -> DataFrame:
     """Per non-string raw column: rows, nulls, blanks, parse failures and parsed values.
 
     Every cell is classified by the loader's own parsing rules, then counted
-    per (column, status) in one aggregation.
+    per (column, status) in one aggregation.  The rules apply after the texts are
+    unpivoted, once for each type: written out for every column they make a
+    method that is too large for Java to compile.
     """
     conv = fl.CONVENTION
-    typed = [c for c in fl.RAW_COLUMNS if conv.type_of(c) != STRING]
-    cells = _cells(raw, typed, lambda c: value_status_sql(c, conv.type_of(c), conv.decimal_separator))
+    kinds = {c: conv.type_of(c) for c in fl.RAW_COLUMNS if conv.type_of(c) != STRING}
+    typed = list(kinds)
+    status = {kind: value_status_sql("value", kind, conv.decimal_separator) for kind in (INT, DATE, DOUBLE)}
+    places = {kind: ", ".join(str(n) for n, c in enumerate(typed, 1) if kinds[c] == kind) for kind in (INT, DATE)}
+    by_type = " ".join(f"WHEN position IN ({at}) THEN {status[kind]}" for kind, at in places.items())
+    cells = _cells(raw, typed, quote).selectExpr("position", f"CASE {by_type} ELSE {status[DOUBLE]} END AS value")
     counts = cells.groupBy("position").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value") == "null").alias("nulls"),
@@ -64,7 +70,7 @@ def unparseable_value_counts(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("value") == "failure").alias("failures"),
         F.count_if(F.col("value") == "parsed").alias("parsed"),
     )
-    names = _catalog(raw, typed, {c: conv.type_of(c) for c in typed})
+    names = _catalog(raw, typed, kinds)
     return names.join(F.broadcast(counts), "position", "left").fillna(0).select(
         "column", "target_type", "rows", "nulls", "blanks", "failures", "parsed"
     )

@@ -1,13 +1,14 @@
 """The fact and reports over real feed tables, checked by laws and against SQL."""
 
 import math
+import re
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from starlane.plans import flights as fl
-from starlane.plans import figures, jobs, movements, reports, sql_checks
+from starlane.plans import figures, jobs, movements, quality, reports, sql_checks
 from starlane.plans import warehouse as wh
 
 
@@ -196,6 +197,26 @@ def test_quality_reports_laws(spark, sf001):
     assert rec.where("raw_rows != fact_rows + rejected_rows").count() == 0
 
 
+def test_value_counts_by_type_of_column(spark):
+    # made-up values; every column gets the same ones
+    values = [None, "", "  ", "12", " 12.7 ", "1,5", "NaN", "1e3", "3000000000", "2001-7-2 10:00", "2001-02-30"]
+    raw = spark.createDataFrame([(v,) for v in values], "v string").select(*[F.col("v").alias(c) for c in fl.RAW_COLUMNS])
+    found = {(r.target_type, r.rows, r.nulls, r.blanks, r.failures, r.parsed) for r in quality.unparseable_value_counts(raw).collect()}
+    assert found == {("int", 11, 1, 2, 6, 2), ("double", 11, 1, 2, 4, 4), ("date", 11, 1, 2, 7, 1)}
+
+
+def test_value_counts_run_in_compiled_code(spark, sf001, capsys):
+    # Java leaves methods of over 8000 bytes to its slow interpreter; the code shows before a run only without adaptive plans
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        jobs.unparseable_value_counts(spark, sf001).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8000
+
+
 def test_restated_legs_brute_force(spark, sf001):
     got = {r.id_basica: (r.versions, tuple(r.arquivos), tuple(r.changed)) for r in jobs.restated_legs(spark, sf001).collect()}
     rows = spark.read.parquet(f"{sf001}/legs_raw.parquet").collect()
