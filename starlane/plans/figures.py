flight_density_map: find each route's cells without a shuffle

Symptom: Over 0.08 GB of legs and places, the map shuffled 674 MB.
Evidence: The routes were dealt at random, so a second shuffle had to bring equal cells of a route together. It moved 17.9 million rows and 364 MB, more than half of the total.
Fix: Routes are dealt by their year and ends before they are drawn, so repeated cells are found in the same task. Three times as many tasks draw them, so that each holds fewer cells.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1305 -> 964 s, shuffle 6.17 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.32 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 319 -> 302 MB; at 6 GB of input CPU 3886 -> 2174 s, shuffle 23.44 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.29 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 285 -> 268 MB; with hot keys, at 1 GB of input CPU 1255 -> 901 s, shuffle 6.17 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.32 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 319 -> 302 MB.

@@ -111,8 +111,9 @@ def flight_density(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
         end = located.select(F.col("search_key").alias(f"_key{n}"), F.struct("latitude", "longitude").alias(f"_at{n}"))
         legs = legs.join(end, f"_key{n}")
     routes = legs.groupBy("ano", F.least("_at0", "_at1").alias("a"), F.greatest("_at0", "_at1").alias("b")).agg(F.sum("n").alias("n"))
-    # few bytes, but much to compute for each: drawn by as many tasks as a shuffle has
-    routes = routes.repartition(int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # a route has few bytes but many cells.  All of them stay in the task that draws it, which finds repeated ones
+    # without a shuffle, so there are more tasks than a shuffle has, to hold fewer cells each
+    routes = routes.repartition(3 * int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ano", "a", "b")
     return path_cells(routes).groupBy("ano", "latitude", "longitude").agg(F.sum("n").alias("voos"))
 
 

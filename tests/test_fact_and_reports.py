@@ -239,3 +239,33 @@ def test_odd_tables_run(spark, odd):
     assert jobs.dimension_attribute_conflicts(spark, odd).where("variants < 2").count() == 0
     dup = jobs.duplicate_raw_rows(spark, odd)
     assert dup.where("copies < 2").count() == 0
+
+
+def test_cells_of_a_route_are_never_shuffled(spark, sf001):
+    plan = figures.flight_density_map_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    dealt_by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert any("latitude#" in keys for keys in dealt_by)
+    assert not any("latitude#" in keys and re.search(r"\bb#", keys) for keys in dealt_by)
+
+
+def test_flight_density_of_odd_legs(spark):
+    # made-up places: two neighbours, one of them without a state, and one without coordinates
+    places = [(1, "west, ST - LAND", 0.5, 0.5), (2, "east,  - LAND", 0.5, 1.5), (3, "nowhere, ST - LAND", None, None)]
+    gazetteer = spark.createDataFrame([(*p, 1, "ll") for p in places], "place_id long, search_key string, latitude double, longitude double, match_rank int, cc string")
+    west, east, nowhere, old, new = ("West ", "ST", "LAND"), ("east", None, "LAND"), ("nowhere", "ST", "LAND"), "basica2001-01.txt", "basica2001-02.txt"
+    legs = [
+        ("1", old, "1", "2001-01-05", *west, *east),
+        ("2", old, "1", "2001-01-05", *east, *west),
+        ("2", old, "1", "2001-01-05", *east, *west),
+        ("3", old, "1", "2001-01-05", *east, *west),
+        ("3", new, "2", "2001-01-05", *west, *west),
+        ("4", old, "1", "2002-01-05", *east, *east),
+        ("5", old, "1", None, *west, *east),
+        ("6", old, "1", "2001-02-30", *west, *east),
+        ("7", old, "1", "2001-01-05", *west, *nowhere),
+        ("8", old, "1", "2001-01-05", *west, None, None, None),
+    ]
+    names = ["id_basica", "nm_arquivo", "id_arquivo", "dt_partida_real", *[f"{c}_{end}" for end in ("origem", "destino") for c in ("nm_municipio", "sg_uf", "nm_pais")]]
+    raw = spark.createDataFrame(legs, ", ".join(f"{name} string" for name in names))
+    found = sorted(map(tuple, figures.flight_density(raw, gazetteer).collect()))
+    assert found == [(2001, 0, 0, 3), (2001, 0, 1, 2), (2002, 0, 1, 1)]
