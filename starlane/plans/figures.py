flight_density_map: choose and count the legs once

Symptom: The map read the feed twice and shuffled its legs twice to choose their current versions.
Evidence: The located places are counted before they are joined, to see whether they can be sent to every task. That count ran the whole plan below it, which cost 115 MB of shuffle.
Fix: The legs, counted by year and pair of places, are stored once. The places and the routes both start from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1305 -> 964 s, shuffle 6.17 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.32 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 319 -> 302 MB; at 6 GB of input CPU 3886 -> 2174 s, shuffle 23.44 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.29 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 285 -> 268 MB; with hot keys, at 1 GB of input CPU 1255 -> 901 s, shuffle 6.17 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.32 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 319 -> 302 MB.

@@ -15,7 +15,7 @@ from starlane.plans import warehouse as wh
 from starlane.plans.inputs import read_gazetteer, read_legs
 from starlane.plans.loads import laid_out
 from starlane.plans.movements import current_legs, current_versions
-from starlane.sources.storage import scratch_path
+from starlane.sources.storage import cut_lineage, scratch_path
 from starlane.sources.tables import read_table, write_table
 
 SEATS, DISTANCE, PASSENGERS, SEAT_KM, PASSENGER_KM = "nr_assentos_ofertados", "km_distancia", "nr_passag_pagos", "nr_ask", "nr_rpk"
@@ -104,7 +104,8 @@ def flight_density(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
     text = [F.regexp_replace(F.coalesce(F.col(c), F.lit("")), r"^\s+|\s+$", "") for c in fields]
     keys = F.array_sort(F.array(place_search_key(*text[:3]), place_search_key(*text[3:])))
     legs = current_versions(raw.select(*columns)).groupBy(F.year(parse_date("dt_partida_real")).alias("ano"), keys.alias("_ends")).agg(F.count(F.lit(1)).alias("n"))
-    legs = legs.where("ano is not null").select("ano", "n", *[F.get("_ends", F.lit(n)).alias(f"_key{n}") for n in (0, 1)])
+    # stored, as the places are counted before they are joined; else the feed would be read and shuffled again
+    legs = cut_lineage(legs.where("ano is not null")).select("ano", "n", *[F.get("_ends", F.lit(n)).alias(f"_key{n}") for n in (0, 1)])
     places = legs.select(F.explode(F.array("_key0", "_key1")).alias("search_key")).distinct()
     located = broadcast_if_small(geocode(places, gazetteer, "search_key").where("latitude is not null and longitude is not null"))
     for n in (0, 1):

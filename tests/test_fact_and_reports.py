@@ -248,6 +248,12 @@ def test_cells_of_a_route_are_never_shuffled(spark, sf001):
     assert not any("latitude#" in keys and re.search(r"\bb#", keys) for keys in dealt_by)
 
 
+def test_density_reads_and_shuffles_the_feed_once(spark, sf001):
+    # what is left to run when the map is planned starts from the stored counts of legs
+    plan = figures.flight_density_map_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "id_basica" not in plan
+
+
 def test_flight_density_of_odd_legs(spark):
     # made-up places: two neighbours, one of them without a state, and one without coordinates
     places = [(1, "west, ST - LAND", 0.5, 0.5), (2, "east,  - LAND", 0.5, 1.5), (3, "nowhere, ST - LAND", None, None)]
